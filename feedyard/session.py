@@ -24,6 +24,7 @@ def build_session(master: str = "local[*]", app_name: str = "feedyard", **conf:
     builder = SparkSession.builder.master(master).appName(app_name)
     merged = dict(DEFAULT_CONF)
     merged["spark.ui.enabled"] = "false"
+    merged["spark.ui.showConsoleProgress"] = "false"
     merged.update({k.replace("__", "."): v for k, v in conf.items()})
     for key, value in merged.items():
         builder = builder.config(key, value)
