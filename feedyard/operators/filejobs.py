@@ -45,6 +45,8 @@ class NoFilesError(RuntimeError):
 def _fs(uri: str):
     import pyarrow.fs as pafs
 
+    if uri.startswith("file:"):
+        return pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
     if "://" not in uri:
         return pafs.LocalFileSystem(), uri
     return pafs.FileSystem.from_uri(uri)

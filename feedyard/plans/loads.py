@@ -175,3 +175,15 @@ def lookup_load(spark: SparkSession, tables: str, work: str | None = None) -> Da
     if counts["rows_match"] != n_match or counts["rows_no_match"] != n_no_match:
         raise RuntimeError("lookup sinks disagree with the staged rows")
     return staged
+
+
+def export_workbooks(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
+    """Directory rows to workbooks: one per region, one sheet per segment ('NONE' for NULL)."""
+    from feedyard.operators.workbook_sink import write_workbooks
+
+    work = work or new_work_dir(spark, "export_workbooks")
+    d = accounts.directory(spark, tables)
+    rows = d.withColumn("_book", F.concat("region_code", F.lit(".xlsx"))).withColumn(
+        "_sheet", F.coalesce("segment", F.lit("NONE"))
+    )
+    return write_workbooks(rows, work + "/books", work + "/report", "_book", "_sheet", ["entry_id"], d.columns)
