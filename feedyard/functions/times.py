@@ -69,7 +69,8 @@ def est_text(ts, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
 def truncate_to_second(c) -> Column:
     """Drop the fraction of a second (never rounds up); keeps the column's timestamp type."""
     col = _col(c)
-    return col - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), (F.second(col) % 1))
+    seconds = F.extract(F.lit("SECOND"), col)
+    return col - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds - F.floor(seconds))
 
 
 # strftime directives and the Java date-time pattern letters that print the same text.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.text import encode_text, format_and_truncate, is_blank, lenient_int, strip_ws
+from feedyard.functions.text import WHITE_SPACE, encode_text, format_and_truncate, is_blank, lenient_int, strip_ws
 from feedyard.functions.times import truncate_to_second
 from feedyard.functions.udf import row_function
 from feedyard.operators import lookup as lk
@@ -92,7 +92,7 @@ def filter_active_positive(spark: SparkSession, tables: str) -> DataFrame:
 
 def account_tier(row: dict) -> str:
     """Example row function: classify an account from several fields of its row."""
-    number = (row.get("account_number") or "").strip()
+    number = (row.get("account_number") or "").strip(WHITE_SPACE)
     if number.startswith("9"):
         return "master"
     if row.get("billing_cycle") is None or row.get("status") is None:
@@ -242,3 +242,110 @@ def query_records(spark: SparkSession, tables: str, region: str = "NE", max_seq:
 def cycle_as_int(df: DataFrame, column: str = "Cycle") -> DataFrame:
     """Lenient numeric cast of one column: blanks and non-numbers become NULL."""
     return df.withColumn(column, lenient_int(column))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the jobs above return; tests compare each job with its statement.
+
+_WS = "'" + WHITE_SPACE + "'"
+
+FIRST_MATCH_SQL = """
+WITH best AS (
+  SELECT account_number, entry_id, seq, customer_name, segment, region_code,
+         row_number() OVER (PARTITION BY account_number ORDER BY seq, entry_id) AS rn
+  FROM account_directory WHERE account_number IS NOT NULL)
+SELECT r.record_id, r.account_number, b.entry_id, b.seq, b.customer_name, b.segment, b.region_code
+FROM account_records r JOIN best b ON r.account_number = b.account_number AND b.rn = 1
+"""
+
+NO_MATCH_SQL = """
+SELECT r.* FROM account_records r
+WHERE NOT EXISTS (SELECT 1 FROM account_directory d WHERE d.account_number = r.account_number)
+"""
+
+LOOKUP_LOAD_SQL = """
+WITH best AS (
+  SELECT account_number, entry_id, customer_name, segment, region_code,
+         row_number() OVER (PARTITION BY account_number ORDER BY seq, entry_id) AS rn
+  FROM account_directory WHERE account_number IS NOT NULL)
+SELECT r.*, b.entry_id, b.customer_name, b.segment, b.region_code, b.account_number IS NOT NULL AS matched
+FROM account_records r LEFT JOIN best b ON r.account_number = b.account_number AND b.rn = 1
+"""
+
+LOOKUP_COUNTS_SQL = """
+WITH m AS (SELECT EXISTS (SELECT 1 FROM account_directory d WHERE d.account_number = r.account_number) AS hit
+           FROM account_records r)
+SELECT count(*) AS rows_total, count(*) FILTER (WHERE hit) AS rows_match,
+       count(*) FILTER (WHERE NOT hit) AS rows_no_match FROM m
+"""
+
+AS_OF_SQL = """
+WITH s AS (SELECT record_id, account_number, updated_at, row_number() OVER () AS rid FROM account_records),
+c AS (
+  SELECT s.rid, s.record_id, s.account_number, s.updated_at, d.entry_id, d.valid_from,
+         row_number() OVER (PARTITION BY s.rid ORDER BY d.valid_from DESC, d.seq, d.entry_id) AS rn
+  FROM s JOIN account_directory d ON d.account_number = s.account_number AND d.valid_from <= s.updated_at)
+SELECT record_id, account_number, updated_at, entry_id, valid_from FROM c WHERE rn = 1
+"""
+
+DUPLICATE_KEYS_SQL = """
+WITH g AS (
+  SELECT account_number, count(*) AS n_entries, min(seq) AS min_seq
+  FROM account_directory WHERE account_number IS NOT NULL GROUP BY account_number HAVING count(*) > 1)
+SELECT g.account_number, g.n_entries, g.min_seq,
+       (SELECT count(DISTINCT d.entry_id) FROM account_directory d
+        WHERE d.account_number = g.account_number AND d.seq = g.min_seq) > 1 AS tied
+FROM g
+"""
+
+LATEST_STATE_SQL = f"""
+WITH k AS (SELECT trim(account_number, {_WS}) AS account_number, record_id, updated_at, balance, status
+           FROM account_records),
+r AS (SELECT *, row_number() OVER (PARTITION BY account_number ORDER BY updated_at DESC, record_id DESC) AS rn
+      FROM k WHERE account_number <> '')
+SELECT account_number, record_id, updated_at, balance, status FROM r WHERE rn = 1
+"""
+
+FIRST_RECORD_SQL = "SELECT * FROM account_records ORDER BY updated_at DESC, record_id DESC LIMIT 1"
+
+ACTIVE_POSITIVE_SQL = f"""
+SELECT * FROM account_records WHERE lower(trim(status, {_WS})) = 'active' AND balance > 0
+"""
+
+RENAME_SQL = """
+SELECT record_id, account_number, billing_cycle AS cycle, first_name, last_name, address, balance, status,
+       updated_at AS changed_at FROM account_records
+"""
+
+CONSTANTS_SQL = """
+SELECT record_id, 'LOADED' AS status, DATE '2024-04-10' AS load_date, 'ACCT' AS source_system FROM account_records
+"""
+
+DERIVE_SQL = """
+SELECT record_id, CAST(trunc(balance * 100) AS BIGINT) AS balance_cents, CAST(length(last_name) AS INTEGER)
+       AS last_name_chars FROM account_records
+"""
+
+STRIP_SQL = f"""
+SELECT record_id, trim(account_number, {_WS}) AS account_number, trim(account_number, {_WS}) = '' AS is_blank
+FROM account_records
+"""
+
+CUSTOMER_NAME_SQL = f"""
+SELECT record_id, coalesce(trim(first_name, {_WS}), '') || ' ' || coalesce(left(trim(last_name, {_WS}), 100), '')
+       AS customer_name FROM account_records
+"""
+
+NORMALIZE_SQL = """
+SELECT record_id, date_trunc('second', updated_at) AS updated_at,
+       CASE WHEN balance < 0 THEN NULL ELSE sqrt(CAST(balance AS DOUBLE)) END AS balance_root FROM account_records
+"""
+
+ROW_TIER_SQL = f"""
+SELECT record_id, CASE WHEN starts_with(trim(account_number, {_WS}), '9') THEN 'master'
+                       WHEN billing_cycle IS NULL OR status IS NULL THEN 'dormant' ELSE 'standard' END AS tier
+FROM account_records
+"""
+
+
+QUERY_RECORDS_SQL = "SELECT * FROM account_directory WHERE region_code = 'NE' AND seq <= 2"

@@ -110,3 +110,15 @@ def cast_cycle(spark: SparkSession, tables: str) -> DataFrame:
     """``Cycle`` of the header-first CSV files as int, leniently."""
     df = read_delimited(spark, tables)
     return df.select("file_name", "AccountNumber", lenient_int("Cycle").alias("Cycle"))
+
+
+# Reference SQL (DuckDB dialect) stating what the fixed-width reader returns.
+FIXED_WIDTH_SQL = r"""
+WITH l AS (
+  SELECT file_name, line_no,
+         CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END AS line
+  FROM extract_lines WHERE regexp_matches(file_name, '^MTR_FW_.*\.dat$'))
+SELECT file_name, line_no, substring(line, 1, 12) AS AccountNumber, substring(line, 13, 3) AS Cycle,
+       substring(line, 16, 15) AS FirstName, substring(line, 31, 20) AS LastName,
+       substring(line, 51, 40) AS Address
+FROM l WHERE line <> ''"""

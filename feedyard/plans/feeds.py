@@ -279,3 +279,209 @@ def readiness_check(spark: SparkSession, tables: str, job: str = "ingest_feed:re
         log=run_log(spark, tables),
     )
     return checks.readiness(query)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the jobs above return; tests compare each job with its statement.
+
+# A listed entry's time: mtime, else the compact FTP time read as UTC.
+_ENTRY_TIME = r"""coalesce(mtime, CASE WHEN regexp_full_match(modify, '[0-9]{14}(\.[0-9]{1,6})?')
+  THEN timezone('UTC', try_strptime(substr(modify, 1, 14), '%Y%m%d%H%M%S'))
+       + to_microseconds(CAST(rpad(substr(modify, 16), 6, '0') AS BIGINT)) END)"""
+
+# One row per file (feed, path) with the facts every listing job uses.
+_FILES = f"""
+rows_ AS (SELECT feed, path, name, size, listed_at, {_ENTRY_TIME} AS t FROM inbound_listing WHERE kind = 'file'),
+cur_ AS (SELECT feed, path, name, size,
+                row_number() OVER (PARTITION BY feed, path ORDER BY listed_at DESC, size DESC NULLS LAST) AS rn
+         FROM rows_),
+files AS (
+  SELECT r.feed, r.path, c.name, c.size, arg_max(r.t, r.listed_at) FILTER (WHERE r.t IS NOT NULL) AS file_time,
+         min(r.listed_at) AS first_listed_at, max(r.listed_at) AS last_listed_at,
+         count(DISTINCT r.listed_at) AS n_polls, count(DISTINCT r.size) AS n_sizes
+  FROM rows_ r JOIN cur_ c ON c.feed = r.feed AND c.path = r.path AND c.rn = 1
+  GROUP BY r.feed, r.path, c.name, c.size)"""
+
+# Start of the daily (12:00, 12:00] UTC interval holding t.
+_START = "to_timestamp(((epoch_us({t}) - 43200000001) // 86400000000) * 86400 + 43200)"
+
+LATEST_LISTING_SQL = f"""WITH {_FILES}
+SELECT feed, path, name, size, file_time, first_listed_at, last_listed_at, n_polls FROM files"""
+
+INCOMPLETE_UPLOADS_SQL = f"""WITH {_FILES}
+SELECT feed, path, n_sizes, suffix(name, '.part') AS partial_name FROM files
+WHERE n_sizes > 1 OR suffix(name, '.part')"""
+
+INTERVAL_BATCHES_SQL = f"""WITH {_FILES}
+SELECT feed, path, {_START.format(t="file_time")} AS interval_start,
+       {_START.format(t="file_time")} + INTERVAL 1 DAY AS interval_end
+FROM files WHERE file_time > TIMESTAMPTZ '2024-03-01 12:00:00+00'"""
+
+FEED_DAILY_SUMMARY_SQL = f"""WITH {_FILES},
+iv AS (SELECT *, {_START.format(t="file_time")} AS interval_start FROM files
+       WHERE file_time > TIMESTAMPTZ '2024-03-01 12:00:00+00')
+SELECT feed, interval_start, count(*) AS n_files, CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE epoch_us(first_listed_at) > epoch_us(interval_start) + 86400000000) AS n_late
+FROM iv GROUP BY feed, interval_start"""
+
+LATE_ARRIVALS_SQL = f"""WITH {_FILES},
+iv AS (SELECT *, to_timestamp(epoch(({_START.format(t="file_time")}))) AS s FROM files WHERE file_time IS NOT NULL)
+SELECT feed, path, file_time, first_listed_at, s + INTERVAL 1 DAY AS interval_end,
+       (epoch_us(first_listed_at) - epoch_us(s) - 86400000000) // 1000000 AS lateness_seconds
+FROM iv WHERE epoch_us(first_listed_at) > epoch_us(s) + 86400000000"""
+
+FILTER_BY_NAME_SQL = r"""
+SELECT DISTINCT feed, path, name FROM inbound_listing
+WHERE kind = 'file' AND regexp_matches(name, 'REMIT_2024040\d')"""
+
+FILTER_BY_MTIME_SQL = f"""WITH {_FILES}
+SELECT feed, path, name, file_time FROM files
+WHERE file_time > TIMESTAMPTZ '2024-04-10 12:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-11 12:00:00+00'"""
+
+ROUTE_FILES_SQL = """
+WITH f AS (SELECT DISTINCT feed, path, name FROM inbound_listing WHERE kind = 'file')
+SELECT DISTINCT s.spec_id, s.spec, f.feed, f.path FROM f JOIN feed_specs s
+  ON s.feed = f.feed AND s.search_expr IS NOT NULL AND regexp_matches(f.name, s.search_expr)"""
+
+ROUTE_UNMATCHED_SQL = """
+WITH f AS (SELECT DISTINCT feed, path, name FROM inbound_listing WHERE kind = 'file')
+SELECT DISTINCT c.spec_id, f.path FROM f JOIN feed_specs c ON c.feed = f.feed AND c.search_expr IS NULL
+WHERE NOT EXISTS (SELECT 1 FROM feed_specs s WHERE s.feed = f.feed AND s.search_expr IS NOT NULL
+                  AND regexp_matches(f.name, s.search_expr))"""
+
+OVERLAPPING_ROUTES_SQL = """
+WITH f AS (SELECT DISTINCT feed, path, name FROM inbound_listing WHERE kind = 'file'),
+r AS (SELECT DISTINCT f.feed, f.path, s.spec_id, coalesce(s.gpg_decrypt, false) AS dec FROM f JOIN feed_specs s
+      ON s.feed = f.feed AND s.search_expr IS NOT NULL AND regexp_matches(f.name, s.search_expr))
+SELECT feed, path, count(*) AS n_specs, count(*) FILTER (WHERE dec) AS decrypting_specs
+FROM r GROUP BY feed, path HAVING count(*) >= 2"""
+
+# strftime directives used by spec date formats, rendered for one timestamp column.
+_RENDER = """replace(replace(replace(replace(replace(replace(coalesce(s.output_date_format, '%Y-%m'),
+  '%Y', strftime({t}, '%Y')), '%m', strftime({t}, '%m')), '%d', strftime({t}, '%d')),
+  '%H', strftime({t}, '%H')), '%M', strftime({t}, '%M')), '%S', strftime({t}, '%S'))"""
+
+_ROUTED = """
+routed AS (
+  SELECT f.*, s.spec_id FROM sel f JOIN feed_specs s
+    ON s.feed = f.feed AND s.search_expr IS NOT NULL AND regexp_matches(f.name, s.search_expr)
+  UNION ALL
+  SELECT f.*, c.spec_id FROM sel f JOIN feed_specs c ON c.feed = f.feed AND c.search_expr IS NULL
+  WHERE NOT EXISTS (SELECT 1 FROM feed_specs s WHERE s.feed = f.feed AND s.search_expr IS NOT NULL
+                    AND regexp_matches(f.name, s.search_expr)))"""
+
+INGEST_FEED_SQL = f"""WITH {_FILES},
+sel AS (SELECT feed, path, name FROM files
+        WHERE file_time > TIMESTAMPTZ '2024-04-10 12:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-11 12:00:00+00'),
+{_ROUTED}
+SELECT r.feed, r.spec_id, r.path, r.name,
+       replace(replace(s.directory_pattern, '<date>', {_RENDER.format(t="TIMESTAMP '2024-04-10 12:00:00'")}),
+               '<type>', 'csv') AS landing_dir,
+       coalesce(s.import_file, true) AS import_file
+FROM routed r JOIN feed_specs s ON s.spec_id = r.spec_id"""
+
+EMPTY_INPUT_OUTCOME_SQL = f"""WITH {_FILES},
+sel AS (SELECT feed, path, name FROM files
+        WHERE file_time > TIMESTAMPTZ '2024-04-10 12:00:00+00' AND file_time <= TIMESTAMPTZ '2024-04-11 12:00:00+00'),
+{_ROUTED},
+n AS (SELECT spec_id, count(*) AS n_files FROM routed GROUP BY spec_id)
+SELECT s.spec_id, coalesce(n.n_files, 0) AS n_files, CASE WHEN coalesce(n.n_files, 0) > 0 THEN 'run' ELSE 'skip' END
+       AS outcome
+FROM feed_specs s LEFT JOIN n ON n.spec_id = s.spec_id"""
+
+_BACKFILL = f"""WITH {_FILES},
+sel AS (SELECT feed, path, name, timezone('UTC', {_START.format(t="file_time")}) AS interval_start FROM files
+        WHERE file_time > TIMESTAMPTZ '2024-03-01 12:00:00+00' AND file_time <= TIMESTAMPTZ '2024-06-01 12:00:00+00'),
+{_ROUTED},
+planned AS (
+  SELECT r.*, replace(replace(s.directory_pattern, '<date>', {_RENDER.format(t="r.interval_start")}),
+                      '<type>', 'csv') AS landing_dir
+  FROM routed r JOIN feed_specs s ON s.spec_id = r.spec_id)"""
+
+BACKFILL_FEED_SQL = _BACKFILL + """
+SELECT timezone('UTC', interval_start) AS interval_start, feed, spec_id, path, landing_dir FROM planned"""
+
+LANDING_COLLISIONS_SQL = _BACKFILL + """
+SELECT landing_dir || '/' || name AS landing_key, count(DISTINCT path) AS n_paths FROM planned
+GROUP BY 1 HAVING count(DISTINCT path) >= 2"""
+
+PATH_PARTS_SQL = r"""
+WITH p AS (SELECT DISTINCT path FROM inbound_listing)
+SELECT path,
+       CASE WHEN starts_with(path, 's3://') THEN regexp_extract(path, '^s3://([^/]*)', 1) END AS bucket,
+       CASE WHEN starts_with(path, 's3://') THEN regexp_extract(path, '^s3://[^/]*/?(.*)$', 1)
+            WHEN starts_with(path, '/') THEN substr(path, 2) ELSE path END AS key,
+       regexp_extract(path, '[^/]*$') AS base_name,
+       regexp_replace(regexp_extract(path, '[^/]*$'), '\.[^.]*$', '') AS stem,
+       'landing/' || regexp_extract(path, '[^/]*$') AS landed_key
+FROM p"""
+
+RENDER_PARTITION_PATH_SQL = f"""
+SELECT s.spec_id,
+       replace(replace(s.directory_pattern, '<date>', {_RENDER.format(t="TIMESTAMP '2024-04-10 00:00:00'")}),
+               '<type>', 'csv') AS landing_dir,
+       replace(replace(s.directory_pattern, '<date>', {_RENDER.format(t="TIMESTAMP '2024-04-10 00:00:00'")}),
+               '<type>', 'csv') || '/' || replace(coalesce(s.unzipped_search_expr, s.search_expr), '.*', '*')
+       AS import_glob
+FROM feed_specs s"""
+
+PARSE_FILE_TIMES_SQL = r"""
+SELECT DISTINCT path, modify,
+  CASE WHEN regexp_full_match(modify, '[0-9]{14}(\.[0-9]{1,6})?')
+  THEN timezone('UTC', try_strptime(substr(modify, 1, 14), '%Y%m%d%H%M%S'))
+       + to_microseconds(CAST(rpad(substr(modify, 16), 6, '0') AS BIGINT)) END AS file_time
+FROM inbound_listing WHERE modify IS NOT NULL"""
+
+FIXED_OFFSET_SQL = """
+SELECT DISTINCT listed_at, strftime(timezone('UTC', listed_at) - INTERVAL 5 HOUR, '%Y-%m-%d %H:%M:%S') AS est_text
+FROM inbound_listing"""
+
+ROW_PREDICATE_SQL = """
+SELECT DISTINCT feed, name FROM inbound_listing
+WHERE kind = 'file' AND suffix(name, '.gpg') AND length(name) <= 64"""
+
+MIRROR_FILES_SQL = """
+WITH n AS (SELECT DISTINCT name FROM inbound_listing WHERE kind = 'file' AND feed = 'remit_feed'),
+t AS (SELECT DISTINCT target FROM target_listing)
+SELECT t.target, n.name, CASE WHEN EXISTS (SELECT 1 FROM target_listing h WHERE h.target = t.target
+                                           AND h.name = n.name) THEN 'skip' ELSE 'copy' END AS action
+FROM t, n"""
+
+MISSING_AT_TARGETS_SQL = """
+WITH n AS (SELECT DISTINCT name FROM inbound_listing WHERE kind = 'file'),
+t AS (SELECT DISTINCT target FROM target_listing)
+SELECT t.target, n.name FROM t, n
+WHERE NOT EXISTS (SELECT 1 FROM target_listing h WHERE h.target = t.target AND h.name = n.name)"""
+
+PENDING_FILE_COUNT_SQL = """
+WITH n AS (SELECT DISTINCT name FROM inbound_listing WHERE kind = 'file'),
+t AS (SELECT DISTINCT target FROM target_listing),
+m AS (SELECT t.target, count(n.name) AS pending FROM t LEFT JOIN n
+        ON NOT EXISTS (SELECT 1 FROM target_listing h WHERE h.target = t.target AND h.name = n.name)
+      GROUP BY t.target)
+SELECT target, pending, pending > 0 AS ready FROM m"""
+
+SINCE_LAST_RUN_SQL = """
+SELECT job_name, coalesce(max(interval_end) FILTER (WHERE status = 'success'),
+                          TIMESTAMPTZ '1900-01-01 00:00:00+00') AS lower_bound
+FROM run_log GROUP BY job_name"""
+
+MISSED_INTERVALS_SQL = """
+WITH span AS (SELECT job_name, max(interval_end) AS last_end FROM run_log GROUP BY job_name),
+e AS (SELECT job_name, to_timestamp(unnest(generate_series(1709294400, CAST(epoch(last_end) AS BIGINT) - 86400, 86400)))
+             AS interval_start
+      FROM span WHERE epoch(last_end) > 1709294400)
+SELECT e.job_name, e.interval_start,
+       (SELECT r.status FROM run_log r WHERE r.job_name = e.job_name AND r.interval_start = e.interval_start
+        ORDER BY r.started_at DESC, r.run_id DESC LIMIT 1) AS last_status
+FROM e WHERE NOT EXISTS (SELECT 1 FROM run_log r WHERE r.job_name = e.job_name
+                         AND r.interval_start = e.interval_start AND r.status = 'success')"""
+
+READINESS_SQL = """
+SELECT coalesce((SELECT CASE WHEN EXISTS (SELECT 1 FROM run_log WHERE job_name = 'ingest_feed:remit_feed'
+       AND status = 'success' AND interval_start = TIMESTAMPTZ '2024-03-05 12:00:00+00') THEN 1 ELSE 0 END) = 1,
+       false) AS ready"""
+
+APPROX_QUANTILES_EXACT_SQL = f"""WITH {_FILES}
+SELECT feed, count(*) AS n_files, quantile_disc(size, 0.5) AS p50_size, quantile_disc(size, 0.95) AS p95_size
+FROM files GROUP BY feed"""

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.functions.text import strip_ws
+from feedyard.functions.text import WHITE_SPACE, strip_ws
 from feedyard.operators import checks
 from feedyard.operators import lookup as lk
 from feedyard.operators import sinks
@@ -187,3 +187,33 @@ def export_workbooks(spark: SparkSession, tables: str, work: str | None = None)
         "_sheet", F.coalesce("segment", F.lit("NONE"))
     )
     return write_workbooks(rows, work + "/books", work + "/report", "_book", "_sheet", ["entry_id"], d.columns)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the jobs above leave in their destinations; tests compare each job with it.
+
+_WS = "'" + WHITE_SPACE + "'"
+
+COPY_TABLE_SQL = f"SELECT * FROM account_records WHERE lower(trim(status, {_WS})) = 'active'"
+
+PREPARE_THEN_LOAD_SQL = "SELECT billing_cycle, count(*) AS n_rows FROM account_records GROUP BY billing_cycle"
+
+APPEND_TABLE_COLUMNS = ["Address", "AccountNumber", "Cycle", "FirstName", "LastName", "load_note"]
+
+RUN_STATEMENTS_SQL = """
+WITH c AS (SELECT account_number, count(*) AS n FROM account_records GROUP BY account_number
+           UNION ALL SELECT '0000000000', 0)
+SELECT account_number, n FROM c WHERE n <> 1"""
+
+RECONCILE_COUNTS_SQL = "SELECT count(*) AS rows_sent, count(*) AS rows_saved, true AS ok FROM account_records"
+
+QUERY_TO_LOCATION_SQL = """
+SELECT 'SUCCEEDED' AS state, count(DISTINCT coalesce(status, chr(0))) AS row_count FROM account_records"""
+
+EXPORT_CSV_SQL = "SELECT count(*) AS rows_written FROM account_directory"
+
+INCREMENTAL_COPY_SQL = """
+SELECT * FROM account_records
+WHERE timezone('UTC', updated_at) > coalesce((SELECT max(interval_end) FROM run_log
+      WHERE job_name = 'copy_table:account_records' AND status = 'success'), TIMESTAMPTZ '1900-01-01 00:00:00+00')"""
+
