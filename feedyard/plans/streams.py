@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedyard.plans import accounts
-from feedyard.plans.feeds import FEED_START
+from feedyard.plans.feeds import FEED_DAILY_SUMMARY_SQL, FEED_START
 from feedyard.session import new_work_dir, use_utc
 from feedyard.streaming import jobs
 from feedyard.tables import read_table
@@ -45,3 +45,12 @@ def stream_lookup_load(spark: SparkSession, tables: str, work: str | None = None
         [accounts.ACCOUNT_KEY], accounts.DIRECTORY_ORDER, accounts.DIRECTORY_COLUMNS,
         work + "/checkpoint", work + "/sinks", glob=table_file("account_records"),
     )
+
+
+# Reference SQL (DuckDB dialect): what the streams hold once the whole table has streamed.
+
+NEW_FILES_SQL = """
+SELECT feed, path, arg_min(name, listed_at) AS name, min(listed_at) AS first_listed_at
+FROM inbound_listing WHERE kind = 'file' GROUP BY feed, path"""
+
+INTERVAL_COUNTS_SQL = f"SELECT feed, interval_start, n_files FROM ({FEED_DAILY_SUMMARY_SQL}) s"
