@@ -97,36 +97,70 @@ def lookup_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-def as_of_lookup(source: DataFrame, lookup: DataFrame, key: str, source_time: str, lookup_time: str,
-                 tie_order: Sequence[str], columns: Sequence[str], how: str = "inner") -> DataFrame:
-    """Give each source row the lookup row valid at its time (latest ``lookup_time`` <= ``source_time``).
-
-    Among lookup rows with the same key and time the smallest by ``tie_order``
-    wins. The lookup is turned into validity intervals ``[from, next_from)``
-    per key (a window over the lookup side only), and each source row joins
-    the one interval holding its time: an equi-join on the key with a range
-    condition, never a join of all pairs that is reduced afterwards.
+def validity_intervals(lookup: DataFrame, key: str, lookup_time: str, tie_order: Sequence[str],
+                       keep: Sequence[str]) -> DataFrame:
+    """Validity intervals ``[_from, _until)`` of lookup rows, per key.
+
+    Rows with the same key and time are reduced to the smallest by
+    ``tie_order`` (a partial aggregation). The next start time is found in two
+    levels so that no window holds all of a hot key's rows: within each
+    (key, day), then across the days of a key that have rows (one row per
+    day). ``_until`` is NULL for a key's latest row.
     """
-    keep = [c for c in columns if c not in (key, lookup_time)]
     per_time = (
         lookup.where(F.col(key).isNotNull() & F.col(lookup_time).isNotNull())
         .groupBy(key, lookup_time)
         .agg(F.min(F.struct(*tie_order, *[c for c in keep if c not in tie_order])).alias("_best"))
+        .select(F.col(key).alias("_k"), F.col(lookup_time).alias("_from"), F.to_date(lookup_time).alias("_day"),
+                *[F.col(f"_best.{c}").alias(c) for c in keep])
     )
-    w = Window.partitionBy(key).orderBy(lookup_time)
-    intervals = per_time.select(
-        F.col(key).alias("_k"),
-        F.col(lookup_time).alias("_from"),
-        F.lead(lookup_time).over(w).alias("_until"),
-        *[F.col(f"_best.{c}").alias(c) for c in keep],
+    in_day = Window.partitionBy("_k", "_day").orderBy("_from")
+    days = per_time.groupBy("_k", "_day").agg(F.min("_from").alias("_day_first"))
+    next_day = days.select(
+        "_k", "_day", F.lead("_day_first").over(Window.partitionBy("_k").orderBy("_day")).alias("_next_day_first")
+    )
+    return (
+        per_time.withColumn("_next_in_day", F.lead("_from").over(in_day))
+        .join(next_day, ["_k", "_day"])
+        .withColumn("_until", F.coalesce("_next_in_day", "_next_day_first"))
+        .drop("_next_in_day", "_next_day_first", "_day")
+    )
+
+
+def as_of_lookup(source: DataFrame, lookup: DataFrame, key: str, source_time: str, lookup_time: str,
+                 tie_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Give each source row the lookup row valid at its time (latest ``lookup_time`` <= ``source_time``).
+
+    Among lookup rows with the same key and time the smallest by
+    ``tie_order`` wins; source rows with no such lookup row are dropped.
+    Each source row meets only the intervals that can hold it, and no pair
+    of all rows per key is ever formed:
+
+    * closed intervals are listed once per calendar month they cover and
+      joined on ``(key, month)`` with a range condition, so a hot key's
+      rows are spread over its months (and split further by adaptive
+      skew handling);
+    * each key's open interval (its latest row) joins many-to-one on the key.
+    """
+    keep = [c for c in columns if c not in (key, lookup_time)]
+    intervals = validity_intervals(lookup, key, lookup_time, tie_order, keep)
+    month = F.trunc(F.to_date(source_time), "month")
+    src = source.withColumn("_month", month)
+    closed = intervals.where(F.col("_until").isNotNull()).withColumn(
+        "_month",
+        F.explode(F.sequence(F.trunc(F.to_date("_from"), "month"), F.trunc(F.to_date("_until"), "month"),
+                             F.expr("INTERVAL 1 MONTH"))),
     )
-    cond = (
-        (source[key] == intervals["_k"])
-        & (source[source_time] >= intervals["_from"])
-        & (intervals["_until"].isNull() | (source[source_time] < intervals["_until"]))
+    in_closed = src.join(
+        closed,
+        (src[key] == closed["_k"]) & (src["_month"] == closed["_month"])
+        & (src[source_time] >= closed["_from"]) & (src[source_time] < closed["_until"]),
     )
-    joined = source.join(intervals, cond, "inner" if how == "inner" else "left")
-    out_cols = [source[c] for c in source.columns] + [F.col(c) for c in keep]
-    if lookup_time in columns:
-        out_cols.append(F.col("_from").alias(lookup_time))
-    return joined.select(*out_cols)
+    opened = intervals.where(F.col("_until").isNull())
+    in_open = src.join(opened, (src[key] == opened["_k"]) & (src[source_time] >= opened["_from"]))
+    extra = [F.col("_from").alias(lookup_time)] if lookup_time in columns else []
+
+    def shape(joined: DataFrame) -> DataFrame:
+        return joined.select(*[src[c] for c in source.columns], *[F.col(c) for c in keep], *extra)
+
+    return shape(in_closed).unionByName(shape(in_open))

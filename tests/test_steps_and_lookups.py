@@ -95,3 +95,28 @@ def test_as_of_matches_brute_force(spark):
             best = sorted(cands, key=lambda e: (-e[1].timestamp(), e[2], e[3]))[0]
             want.append((sid, best[3]))
     assert got == sorted(want)
+
+
+def test_as_of_random_rows_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(7)
+    base = dt.datetime(2023, 1, 1)
+    keys = ["hot", "k1", "k2", None]
+
+    def when():
+        return base + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 400))
+
+    entries = [(rnd.choice(keys), when() if rnd.random() > 0.1 else base + dt.timedelta(days=40), rnd.randrange(3), i)
+               for i in range(80)]
+    source = [(i, rnd.choice(keys + ["hot"] * 4), when()) for i in range(400)]
+    src = spark.createDataFrame(source, "id bigint, k string, ts timestamp_ntz")
+    lkp = spark.createDataFrame(entries, "k string, valid_from timestamp_ntz, seq int, entry_id bigint")
+    out = lk.as_of_lookup(src, lkp, "k", "ts", "valid_from", ["seq", "entry_id"], ["entry_id", "valid_from"])
+    got = sorted((r["id"], r["entry_id"]) for r in out.collect())
+    want = []
+    for sid, k, ts in source:
+        cands = [e for e in entries if k is not None and e[0] == k and e[1] <= ts]
+        if cands:
+            want.append((sid, sorted(cands, key=lambda e: (-e[1].timestamp(), e[2], e[3]))[0][3]))
+    assert got == sorted(want)
