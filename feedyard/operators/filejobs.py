@@ -495,3 +495,100 @@ def archive_of(name_col: str = "name", prefix: str = "MTR_") -> "F.Column":
 def dedupe_paths(payloads: DataFrame, columns: Sequence[str] = ("path", "name", "content")) -> DataFrame:
     """One row per path (repeated rows of a path hold the same bytes)."""
     return payloads.select(*columns).dropDuplicates(["path"])
+
+
+def land_feed_files(planned: DataFrame, landing_root: str, report_path: str,
+                    gnupg_home: str | None = None) -> DataFrame:
+    """Process routed files as their specs say and land them: unzip, then decrypt, then write.
+
+    ``planned`` holds one row per (spec, file) with ``spec_id``, ``path``,
+    ``name``, ``content``, ``landing_dir``, ``unzip``, ``gpg_decrypt`` and
+    ``member_regex`` (a pattern archive members' base names must contain).
+    Each landed file is written as ``landing_root/<landing_dir>/<base name>``,
+    replacing a file of the same name; rerunning an interval writes the same
+    bytes to the same keys. Unsafe archive members and files that cannot be
+    decrypted are reported, never landed.
+    """
+    import re
+
+    def decrypt(data: bytes) -> tuple[bytes | None, str | None]:
+        with tempfile.TemporaryDirectory() as home:
+            env = dict(os.environ, GNUPGHOME=gnupg_home or home)
+            try:
+                proc = subprocess.run(["gpg", "--batch", "--yes", "--quiet", "--decrypt"], input=data,
+                                      capture_output=True, env=env, timeout=600)
+            except (OSError, subprocess.SubprocessError) as exc:
+                return None, f"{type(exc).__name__}: {exc}"
+        if proc.returncode != 0:
+            msg = proc.stderr.decode("utf-8", "replace").strip().splitlines()
+            return None, msg[-1] if msg else "gpg failed"
+        return proc.stdout, None
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.itertuples(index=False):
+                items: list[tuple[str, bytes]] = []
+                if row.unzip:
+                    pattern = re.compile(row.member_regex) if row.member_regex else None
+                    try:
+                        zf = zipfile.ZipFile(io.BytesIO(bytes(row.content)))
+                    except zipfile.BadZipFile as exc:
+                        out.append((row.spec_id, row.path, row.name, None, None, None, "error", str(exc)))
+                        continue
+                    for info in zf.infolist():
+                        base = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
+                        if info.is_dir() or (pattern is not None and not pattern.search(base)):
+                            continue
+                        if member_is_unsafe(info.filename):
+                            out.append((row.spec_id, row.path, info.filename, None, None, None, "rejected", None))
+                            continue
+                        items.append((base, zf.read(info)))
+                else:
+                    items.append((row.name, bytes(row.content)))
+                for name, data in items:
+                    if row.gpg_decrypt:
+                        plain, err = decrypt(data)
+                        if plain is None:
+                            out.append((row.spec_id, row.path, name, None, None, None, "decrypt_failed", err))
+                            continue
+                        data, name = plain, (name.rsplit(".", 1)[0] if "." in name else name)
+                    key = row.landing_dir.strip("/") + "/" + name
+                    write_bytes(join_key(landing_root, key), data)
+                    out.append((row.spec_id, row.path, name, key, len(data), _digest(data), "landed", None))
+            yield pd.DataFrame(out, columns=["spec_id", "path", "name", "key", "n_bytes", "sha256", "status", "error"])
+
+    schema = ("spec_id bigint, path string, name string, key string, n_bytes bigint, sha256 string, "
+              "status string, error string")
+    cols = ["spec_id", "path", "name", "content", "landing_dir", "unzip", "gpg_decrypt", "member_regex"]
+    return store_report(planned.select(*cols).mapInPandas(run, schema), report_path)
+
+
+def copy_to_targets(pairs: DataFrame, payloads: DataFrame, target_roots: dict[str, str],
+                    report_path: str) -> DataFrame:
+    """Copy the bytes of ``(target, name)`` pairs to each target's root folder.
+
+    ``payloads`` gives ``(name, content)``; a name without fetched bytes is
+    reported 'not_fetched'. Writes go under a temporary name and are renamed.
+    """
+    roots = dict(target_roots)
+    data = payloads.select("name", "content").dropDuplicates(["name"])
+    todo = pairs.select("target", "name").join(data, "name", "left")
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for target, name, content in zip(batch["target"], batch["name"], batch["content"]):
+                if content is None:
+                    out.append((target, name, None, None, "not_fetched", None))
+                    continue
+                body = bytes(content)
+                try:
+                    write_bytes(join_key(roots[target], name), body)
+                    out.append((target, name, len(body), _digest(body), "copied", None))
+                except Exception as exc:  # reported per file, the job goes on
+                    out.append((target, name, None, None, "error", f"{type(exc).__name__}: {exc}"))
+            yield pd.DataFrame(out, columns=["target", "name", "n_bytes", "sha256", "status", "error"])
+
+    schema = "target string, name string, n_bytes bigint, sha256 string, status string, error string"
+    return store_report(todo.select("target", "name", "content").mapInPandas(run, schema), report_path)

@@ -16,7 +16,7 @@ from feedyard.functions.times import est_text, parse_compact_time, seconds_betwe
 from feedyard.functions.udf import value_predicate
 from feedyard.operators import checks
 from feedyard.operators import manifest as mf
-from feedyard.session import use_utc
+from feedyard.session import new_work_dir, use_utc
 from feedyard.tables import read_table
 
 UTC = dt.timezone.utc
@@ -133,8 +133,45 @@ def plan_feed_run(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO,
     return routed.withColumn("landing_dir", mf.landing_dir(F.lit(lo)))
 
 
+def run_feed_interval(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO, hi: dt.datetime = RUN_HI,
+                      work: str | None = None, gnupg_home: str | None = None) -> DataFrame:
+    """The whole feed run for one interval: select, route, fetch, unzip then decrypt, land, request imports.
+
+    Fetched bytes come from ``inbound_payloads`` (files not fetched are left
+    out of the landing). Landed files replace files of the same name, so a
+    rerun lands nothing twice. One import request is written per importing
+    spec that received files (``spec_id``, ``config_path``, ``file_date``,
+    ``glob``); specs without files request nothing. Returns the run manifest.
+    """
+    from feedyard.operators import filejobs as fj
+
+    work = work or new_work_dir(spark, "ingest_feed")
+    plan = plan_feed_run(spark, tables, lo, hi)
+    sinks_dir = work
+    plan.write.mode("overwrite").parquet(sinks_dir + "/manifest")
+    manifest = spark.read.parquet(sinks_dir + "/manifest")
+    fetched = fj.dedupe_paths(read_table(spark, tables, "inbound_payloads"), ("path", "content"))
+    planned = manifest.join(fetched, "path").withColumn(
+        "member_regex", F.when(F.col("unzip"), F.col("unzipped_search_expr"))
+    )
+    landed = fj.land_feed_files(planned, work + "/landing", work + "/landed", gnupg_home)
+    spec_rows = read_table(spark, tables, "feed_specs").select("spec_id", "config_path")
+    file_date = strftime_render(F.col("output_date_format"), F.lit(lo))
+    requests = (
+        manifest.where(F.col("import_file"))
+        .join(landed.where(F.col("status") == "landed").select("spec_id").distinct(), "spec_id", "left_semi")
+        .select("spec_id", "landing_dir", "output_date_format", "unzipped_search_expr", "search_expr").distinct()
+        .join(spec_rows, "spec_id")
+        .select("spec_id", "config_path", file_date.alias("file_date"),
+                F.concat("landing_dir", F.lit("/"), regex_to_glob(F.coalesce("unzipped_search_expr", "search_expr")))
+                .alias("glob"))
+    )
+    requests.write.mode("overwrite").parquet(work + "/import_requests")
+    return manifest
+
+
 def ingest_feed(spark: SparkSession, tables: str) -> DataFrame:
-    run = plan_feed_run(spark, tables)
+    run = run_feed_interval(spark, tables)
     return run.select("feed", "spec_id", "path", "name", "landing_dir", "import_file")
 
 
@@ -239,12 +276,33 @@ def _mirror(spark: SparkSession, tables: str, feed: str | None) -> DataFrame:
     return mf.mirror_pairs(names, mf.collect_targets(held), held)
 
 
-def mirror_files(spark: SparkSession, tables: str, feed: str = "remit_feed") -> DataFrame:
+def mirror_plan(spark: SparkSession, tables: str, feed: str = "remit_feed") -> DataFrame:
     """What a mirror run does per (target, name): 'skip' what a target holds, 'copy' the rest."""
     pairs = _mirror(spark, tables, feed)
     return pairs.select("target", "name", F.when(F.col("present"), "skip").otherwise("copy").alias("action"))
 
 
+def mirror_files(spark: SparkSession, tables: str, feed: str = "remit_feed", target_roots: dict | None = None,
+                 work: str | None = None) -> DataFrame:
+    """Bring every mirror target up to date without overwriting what it holds.
+
+    The plan is stored first; then the fetched bytes of every 'copy' pair
+    are written to the target's root (``target_roots`` maps each target URI
+    to a writable folder; by default one folder per target under the run's
+    work folder) with a status per file. Returns the stored plan.
+    """
+    from feedyard.operators import filejobs as fj
+
+    work = work or new_work_dir(spark, "mirror_files")
+    mirror_plan(spark, tables, feed).write.mode("overwrite").parquet(work + "/plan")
+    plan = spark.read.parquet(work + "/plan")
+    targets = [r[0] for r in plan.select("target").distinct().collect()]
+    roots = target_roots or {t: f"{work}/targets/{i}" for i, t in enumerate(sorted(targets))}
+    fj.copy_to_targets(plan.where(F.col("action") == "copy"), read_table(spark, tables, "inbound_payloads"),
+                       roots, work + "/copied")
+    return plan
+
+
 def missing_at_targets(spark: SparkSession, tables: str) -> DataFrame:
     return _mirror(spark, tables, None).where(~F.col("present")).select("target", "name")
 

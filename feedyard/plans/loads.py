@@ -217,3 +217,49 @@ SELECT * FROM account_records
 WHERE timezone('UTC', updated_at) > coalesce((SELECT max(interval_end) FROM run_log
       WHERE job_name = 'copy_table:account_records' AND status = 'success'), TIMESTAMPTZ '1900-01-01 00:00:00+00')"""
 
+
+
+LOADED_COLUMNS = ["file_name", "AccountNumber", "RenamedBillingCycle", "FirstName", "LastName", "Address", "ID",
+                  "CustomerName"]
+
+
+def load_extract_files(spark: SparkSession, tables: str, dest: str | None = None, quarantine: str | None = None,
+                       runs: int = 1) -> DataFrame:
+    """Load the plain account CSV extracts into a table through the ordered steps.
+
+    The destination is partitioned by file; each run replaces the partitions
+    of the files it loads (the pre-step), appending new files, so a rerun
+    replaces its own rows. Records with more fields than their header, or a
+    quote left open, go to the quarantine table with their text. Returns the
+    destination's rows; the rows written are logged by the write's observer.
+    """
+    from feedyard.plans.extracts import ACCOUNT_COLUMNS, PLAIN_ACCOUNT_CSV, extract_lines, extract_steps
+    from feedyard.operators.steps import apply_steps
+    from feedyard.sources import lines as ln
+
+    work = new_work_dir(spark, "load_file")
+    dest = dest or work + "/dest"
+    quarantine = quarantine or work + "/quarantine"
+    parsed = ln.delimited_rows(extract_lines(spark, tables, PLAIN_ACCOUNT_CSV), ACCOUNT_COLUMNS)
+    # Parse once into a staging table; both sinks read it instead of parsing again.
+    sinks.overwrite(parsed, work + "/parsed")
+    rows = spark.read.parquet(work + "/parsed")
+    good = apply_steps(rows.where(F.col("reason").isNull()).select(F.col("file").alias("file_name"), *ACCOUNT_COLUMNS),
+                       extract_steps())
+    bad = rows.where(F.col("reason").isNotNull()).select(
+        F.col("file").alias("file_name"), F.col("record_line_no").alias("line_no"), "reason", F.col("text").alias("raw_text")
+    )
+    for _ in range(runs):
+        sinks.replace_partitions(good, dest, ["file_name"])
+        sinks.replace_partitions(bad, quarantine, ["file_name"])
+    return spark.read.schema(good.schema).parquet(dest).select(*LOADED_COLUMNS)
+
+
+def load_fixed_width_files(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Load the fixed-width meter extracts through the same steps, replacing each file's partition."""
+    from feedyard.plans.extracts import load_fixed_width_rows
+
+    dest = dest or new_work_dir(spark, "load_fixed_width_file") + "/dest"
+    rows = load_fixed_width_rows(spark, tables)
+    sinks.replace_partitions(rows, dest, ["file_name"])
+    return spark.read.schema(rows.schema).parquet(dest).select(*rows.columns)

@@ -140,3 +140,24 @@ def test_workbook_sheets_split_at_the_row_limit(spark, work):
     df = spark.createDataFrame([("w.xlsx", "s", i) for i in range(7)], "w string, s string, i int")
     rep = write_workbooks(df, work + "/books", work + "/r", "w", "s", ["i"], ["i"], max_rows=3)
     assert sorted(tuple(r) for r in rep.collect()) == [("w.xlsx", "s", 3), ("w.xlsx", "s_2", 3), ("w.xlsx", "s_3", 1)]
+
+
+def test_feed_landing_unzips_then_decrypts_and_reruns_cleanly(spark, work):
+    # Made-up fetched files: an archive with a matching member, an unsafe member and
+    # a non-matching one, a plain file, and an "encrypted" file no key opens.
+    archive = make_zip([("R1_REMIT.CSV", b"a,b\n"), ("../R2_REMIT.CSV", b"x"), ("notes.txt", b"n")])
+    rows = [
+        (11, "/r/R1_REMIT.ZIP", "R1_REMIT.ZIP", archive, "landing/remit/a/date=2024-04", True, False, "R.*REMIT.*\\.CSV"),
+        (13, "/r/other.txt", "other.txt", b"plain", "landing/remit/other/date=2024-04", False, False, None),
+        (21, "/g/LEDGER_1.csv.gpg", "LEDGER_1.csv.gpg", b"not really pgp", "landing/ledger", False, True, None),
+    ]
+    planned = spark.createDataFrame(rows, "spec_id bigint, path string, name string, content binary, "
+                                          "landing_dir string, unzip boolean, gpg_decrypt boolean, member_regex string")
+    for run in range(2):
+        rep = {(r["spec_id"], r["name"]): r["status"] for r in
+               fj.land_feed_files(planned, work + "/landing", work + f"/r{run}").collect()}
+        assert rep == {(11, "R1_REMIT.CSV"): "landed", (11, "../R2_REMIT.CSV"): "rejected",
+                       (13, "other.txt"): "landed", (21, "LEDGER_1.csv.gpg"): "decrypt_failed"}
+    landed = sorted(os.path.relpath(os.path.join(d, f), work + "/landing")
+                    for d, _, fs in os.walk(work + "/landing") for f in fs)
+    assert landed == ["landing/remit/a/date=2024-04/R1_REMIT.CSV", "landing/remit/other/date=2024-04/other.txt"]
