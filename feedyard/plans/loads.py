@@ -156,25 +156,27 @@ def incremental_copy(spark: SparkSession, tables: str, dest: str | None = None,
 def lookup_load(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
     """Enrich account rows with their first directory entry and load two sinks.
 
-    The enriched rows are written once to a staging table (which also cuts
-    the lineage), then matched rows (source and lookup columns) go to the
-    match table and unmatched rows (source columns) to the no-match table,
-    each replaced as a whole so that a rerun duplicates nothing. Returns the
-    staged rows with their ``matched`` flag.
+    Matched rows (source, then lookup columns) go to the match table and
+    unmatched rows (source columns only) to the no-match table. Each sink is
+    replaced as a whole (its pre-step), so a rerun duplicates nothing. Both
+    writes evaluate the same deterministic plan (a scan joined with the
+    broadcast or shuffled reduced lookup), and their observed counts add up
+    to the source total, which is checked. Returns both sinks read back, with
+    ``matched``.
     """
     work = work or new_work_dir(spark, "lookup_load")
     src = accounts.records(spark, tables)
     enriched = accounts.enrich_accounts(spark, tables, "left")
-    sinks.overwrite(enriched, work + "/staged")
-    staged = spark.read.parquet(work + "/staged")
-    matched = staged.where(F.col(lk.MATCHED)).drop(lk.MATCHED)
-    unmatched = staged.where(~F.col(lk.MATCHED)).select(*src.columns)
-    n_match = sinks.overwrite(matched, work + "/match")
-    n_no_match = sinks.overwrite(unmatched, work + "/no_match")
-    counts = lk.lookup_counts(staged).first()
-    if counts["rows_match"] != n_match or counts["rows_no_match"] != n_no_match:
-        raise RuntimeError("lookup sinks disagree with the staged rows")
-    return staged
+    n_match = sinks.overwrite(enriched.where(F.col(lk.MATCHED)).drop(lk.MATCHED), work + "/match")
+    n_no_match = sinks.overwrite(enriched.where(~F.col(lk.MATCHED)).select(*src.columns), work + "/no_match")
+    n_total = src.count()
+    if n_match + n_no_match != n_total:
+        raise RuntimeError(f"lookup sinks hold {n_match} + {n_no_match} rows, the source {n_total}")
+    matched = spark.read.parquet(work + "/match").withColumn(lk.MATCHED, F.lit(True))
+    unmatched = spark.read.parquet(work + "/no_match")
+    for c in accounts.DIRECTORY_COLUMNS:
+        unmatched = unmatched.withColumn(c, F.lit(None).cast(enriched.schema[c].dataType))
+    return matched.unionByName(unmatched.withColumn(lk.MATCHED, F.lit(False))).select(*enriched.columns)
 
 
 def export_workbooks(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
