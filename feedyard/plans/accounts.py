@@ -244,7 +244,7 @@ def cycle_as_int(df: DataFrame, column: str = "Cycle") -> DataFrame:
     return df.withColumn(column, lenient_int(column))
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return; tests compare each job with its statement.
 
 _WS = "'" + WHITE_SPACE + "'"

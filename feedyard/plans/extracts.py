@@ -112,7 +112,7 @@ def cast_cycle(spark: SparkSession, tables: str) -> DataFrame:
     return df.select("file_name", "AccountNumber", lenient_int("Cycle").alias("Cycle"))
 
 
-# Reference SQL (DuckDB dialect) stating what the fixed-width reader returns.
+# Expected-result SQL (DuckDB dialect) stating what the fixed-width reader returns.
 FIXED_WIDTH_SQL = r"""
 WITH l AS (
   SELECT file_name, line_no,

@@ -339,7 +339,7 @@ def readiness_check(spark: SparkSession, tables: str, job: str = "ingest_feed:re
     return checks.readiness(query)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return; tests compare each job with its statement.
 
 # A listed entry's time: mtime, else the compact FTP time read as UTC.

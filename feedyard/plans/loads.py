@@ -191,7 +191,7 @@ def export_workbooks(spark: SparkSession, tables: str, work: str | None = None)
     return write_workbooks(rows, work + "/books", work + "/report", "_book", "_sheet", ["entry_id"], d.columns)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# Expected-result SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above leave in their destinations; tests compare each job with it.
 
 _WS = "'" + WHITE_SPACE + "'"

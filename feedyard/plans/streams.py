@@ -47,7 +47,7 @@ def stream_lookup_load(spark: SparkSession, tables: str, work: str | None = None
     )
 
 
-# Reference SQL (DuckDB dialect): what the streams hold once the whole table has streamed.
+# Expected-result SQL (DuckDB dialect): what the streams hold once the whole table has streamed.
 
 NEW_FILES_SQL = """
 SELECT feed, path, arg_min(name, listed_at) AS name, min(listed_at) AS first_listed_at
