@@ -164,3 +164,46 @@ def as_of_lookup(source: DataFrame, lookup: DataFrame, key: str, source_time: st
         return joined.select(*[src[c] for c in source.columns], *[F.col(c) for c in keep], *extra)
 
     return shape(in_closed).unionByName(shape(in_open))
+
+
+def _order_key(col, dtype, descending: bool):
+    """A sort key for ``min(struct(...))``: descending numbers and times are negated."""
+    if not descending:
+        return col
+    name = dtype.typeName()
+    if name in ("timestamp", "timestamp_ntz", "date"):
+        return -F.unix_micros(col.cast("timestamp"))
+    if name in ("byte", "short", "integer", "long", "float", "double") or name.startswith("decimal"):
+        return -col
+    raise ValueError(f"descending order needs a number or a time, not {name}")
+
+
+def first_match_where(source: DataFrame, lookup: DataFrame, keys, condition, param_cols: Sequence[str],
+                      order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """First lookup row per source row under an equality on ``keys`` plus any extra ``condition``.
+
+    ``condition(p, l)`` gets two accessors, ``p(name)`` for source columns
+    (only ``keys`` and ``param_cols`` may be used) and ``l(name)`` for lookup
+    columns, and returns a boolean Column: a range, a threshold, any theta
+    predicate. The join runs once per *distinct* parameter tuple, the first
+    match per tuple (``order_by`` names, ``-name`` for descending numbers or
+    times) is kept with a ``min(struct(...))`` reduction, and the result joins
+    back to every source row, so repeated source rows never repeat the work.
+    Source rows without a match get NULLs and ``matched = false``.
+    """
+    pairs = _key_pairs(keys)
+    names = list(dict.fromkeys([sk for sk, _ in pairs] + list(param_cols)))
+    params = source.select(*names).distinct()
+    renamed = lookup.select(*[F.col(c).alias(f"_l_{c}") for c in lookup.columns])
+    cond = condition(lambda c: params[c], lambda c: renamed[f"_l_{c}"])
+    for sk, lkc in pairs:
+        cond = cond & (params[sk] == renamed[f"_l_{lkc}"])
+    joined = params.join(renamed, cond)
+    order = [(o[1:], True) if o.startswith("-") else (o, False) for o in order_by]
+    sort_cols = [_order_key(F.col(f"_l_{name}"), lookup.schema[name].dataType, desc).alias(f"_o{i}")
+                 for i, (name, desc) in enumerate(order)]
+    best = joined.groupBy(*names).agg(
+        F.min(F.struct(*sort_cols, *[F.col(f"_l_{c}").alias(c) for c in columns])).alias("_best")
+    ).select(*names, *[F.col(f"_best.{c}").alias(c) for c in columns], F.lit(True).alias("_hit"))
+    out = source.join(best, names, "left")
+    return out.select(*source.columns, *columns, F.coalesce("_hit", F.lit(False)).alias(MATCHED))

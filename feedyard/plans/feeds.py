@@ -201,6 +201,28 @@ def plan_backfill(spark: SparkSession, tables: str, start: dt.datetime = FEED_ST
     return routed.withColumn("landing_dir", mf.landing_dir(F.col("interval_start")))
 
 
+def spec_interval_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Files and bytes each spec receives per run interval over the backfill span.
+
+    Shows which branch of a feed carries the load, interval by interval,
+    before a catch-up run is scheduled.
+    """
+    spec_list = specs(spark, tables)
+    files = timed_files(spark, tables).where(mf.in_interval(F.col("file_time"), FEED_START, FEED_END))
+    files = mf.with_interval(files).select("feed", "path", "name", "size", "interval_start")
+    routed = mf.route(files, spec_list)
+    return routed.groupBy("spec_id", "interval_start").agg(
+        F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes")
+    )
+
+
+def stale_target_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Files a mirror target holds whose name no feed lists any more (exact names), for clean-up."""
+    held = read_table(spark, tables, "target_listing").select("target", "name", "size", "mtime").distinct()
+    listed = listing(spark, tables).where(F.col("kind") == "file").select("name").distinct()
+    return held.join(listed, "name", "left_anti").select("target", "name", "size", "mtime")
+
+
 def backfill_feed(spark: SparkSession, tables: str) -> DataFrame:
     return plan_backfill(spark, tables).select("interval_start", "feed", "spec_id", "path", "landing_dir")
 
@@ -543,3 +565,14 @@ SELECT coalesce((SELECT CASE WHEN EXISTS (SELECT 1 FROM run_log WHERE job_name =
 APPROX_QUANTILES_EXACT_SQL = f"""WITH {_FILES}
 SELECT feed, count(*) AS n_files, quantile_disc(size, 0.5) AS p50_size, quantile_disc(size, 0.95) AS p95_size
 FROM files GROUP BY feed"""
+
+SPEC_INTERVAL_COUNTS_SQL = _BACKFILL.replace(
+    "sel AS (SELECT feed, path, name,", "sel AS (SELECT feed, path, name, size,"
+) + """
+SELECT spec_id, timezone('UTC', interval_start) AS interval_start, count(*) AS n_files,
+       CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes
+FROM planned GROUP BY spec_id, interval_start"""
+
+STALE_TARGET_FILES_SQL = """
+SELECT DISTINCT target, name, size, mtime FROM target_listing t
+WHERE NOT EXISTS (SELECT 1 FROM inbound_listing l WHERE l.kind = 'file' AND l.name = t.name)"""

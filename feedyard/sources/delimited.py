@@ -52,3 +52,25 @@ def read_delimited_files(spark: SparkSession, root: str, columns: Sequence[str],
     if partition_key:
         out.append(F.regexp_extract(path, rf"/{partition_key}=([^/]*)/[^/]*$", 1).alias(f"file_{partition_key}"))
     return df.select(*out)
+
+
+def text_file_lines(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
+    """Physical lines of the text files under ``root`` as ``(file_name, line_no, line)``.
+
+    The result feeds the line-table parsers (``feedyard.sources.lines``), which
+    handle banners, trailers, fixed widths and quoted newlines without
+    grouping a file into one task. Line numbers need each file read in order,
+    so each file is read whole by one task (Spark's ``wholetext`` mode, up to
+    2 GB per file) and its lines are then spread out again; a file ending in
+    a newline has no empty last line.
+    """
+    reader = spark.read.option("recursiveFileLookup", "true")
+    if glob:
+        reader = reader.option("pathGlobFilter", glob)
+    files = reader.text(root, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
+    body = F.regexp_replace("value", r"\n\z", "")
+    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
+    nonempty = files.where(F.col("value") != "").select("file_name")
+    return lines.join(nonempty, "file_name", "left_semi").select(
+        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    )

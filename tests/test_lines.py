@@ -139,3 +139,15 @@ def test_fixed_width_keeps_padding_and_short_lines(spark):
     df = ln.normalise_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
     out = sorted(tuple(r) for r in ln.fixed_width_rows(df, [4, 5], ["a", "b"]).collect())
     assert out == [("MTR_FW_1.dat", 1, "0042", " ab  "), ("MTR_FW_1.dat", 2, "12", "")]
+
+
+def test_text_files_feed_the_line_parser(spark, tmp_path):
+    from feedyard.sources.delimited import text_file_lines
+
+    # Made-up bannered extract files on disk, one with CRLF line ends.
+    (tmp_path / "acctx_1.csv").write_bytes(b"H|banner\n" + HEADER.encode() + b"\n1,2,a,b,\"x\ny\"\nT|00000001\n")
+    (tmp_path / "acctx_2.csv").write_bytes(b"H|b\r\n" + HEADER.encode() + b"\r\n3,4,c,d,e\r\nT|00000001\r\n")
+    lines = ln.skip_edges(ln.normalise_lines(text_file_lines(spark, str(tmp_path), "acctx_*.csv")), 1, 1)
+    out = ln.delimited_rows(lines, COLUMNS).where("reason IS NULL").select("file", *COLUMNS)
+    assert sorted(tuple(r) for r in out.collect()) == [("acctx_1.csv", "1", "2", "a", "b", "x\ny"),
+                                                       ("acctx_2.csv", "3", "4", "c", "d", "e")]

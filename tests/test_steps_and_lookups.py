@@ -120,3 +120,21 @@ def test_as_of_random_rows_against_brute_force(spark):
         if cands:
             want.append((sid, sorted(cands, key=lambda e: (-e[1].timestamp(), e[2], e[3]))[0][3]))
     assert got == sorted(want)
+
+
+def test_conditional_first_match_agrees_with_as_of(spark):
+    import random
+
+    rnd = random.Random(3)
+    base = dt.datetime(2024, 1, 1)
+    entries = [(rnd.choice(["a", "b"]), base + dt.timedelta(hours=rnd.randrange(2000)), rnd.randrange(3), i)
+               for i in range(50)]
+    rows = [(i, rnd.choice(["a", "b", "c"]), base + dt.timedelta(hours=rnd.randrange(2200))) for i in range(150)]
+    src = spark.createDataFrame(rows + rows[:5], "id bigint, k string, ts timestamp_ntz")
+    lkp = spark.createDataFrame(entries, "k string, valid_from timestamp_ntz, seq int, entry_id bigint")
+    general = lk.first_match_where(src, lkp, ["k"], lambda p, l: l("valid_from") <= p("ts"), ["ts"],
+                                   ["-valid_from", "seq", "entry_id"], ["entry_id"])
+    got = sorted((r["id"], r["entry_id"]) for r in general.where("matched").collect())
+    as_of = lk.as_of_lookup(src, lkp, "k", "ts", "valid_from", ["seq", "entry_id"], ["entry_id"])
+    assert got == sorted((r["id"], r["entry_id"]) for r in as_of.collect())
+    assert general.count() == src.count()
