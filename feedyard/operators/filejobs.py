@@ -33,8 +33,6 @@ from feedyard.session import ship_code
 
 ship_code()
 
-COPY_CHUNK = 8 << 20
-
 REPORT_SCHEMA = "key string, n_bytes bigint, sha256 string, status string, error string"
 
 

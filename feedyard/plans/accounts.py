@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedyard.functions.text import WHITE_SPACE, encode_text, format_and_truncate, is_blank, lenient_int, strip_ws
+from feedyard.functions.text import WHITE_SPACE, encode_text, format_and_truncate, is_blank, strip_ws
 from feedyard.functions.times import truncate_to_second
 from feedyard.functions.udf import row_function
 from feedyard.operators import lookup as lk
@@ -239,11 +239,6 @@ def query_records(spark: SparkSession, tables: str, region: str = "NE", max_seq:
     )
 
 
-def cycle_as_int(df: DataFrame, column: str = "Cycle") -> DataFrame:
-    """Lenient numeric cast of one column: blanks and non-numbers become NULL."""
-    return df.withColumn(column, lenient_int(column))
-
-
 # Expected-result SQL (DuckDB dialect, tables as views under their names) stating what
 # the jobs above return; tests compare each job with its statement.
 

@@ -200,8 +200,6 @@ COPY_TABLE_SQL = f"SELECT * FROM account_records WHERE lower(trim(status, {_WS})
 
 PREPARE_THEN_LOAD_SQL = "SELECT billing_cycle, count(*) AS n_rows FROM account_records GROUP BY billing_cycle"
 
-APPEND_TABLE_COLUMNS = ["Address", "AccountNumber", "Cycle", "FirstName", "LastName", "load_note"]
-
 RUN_STATEMENTS_SQL = """
 WITH c AS (SELECT account_number, count(*) AS n FROM account_records GROUP BY account_number
            UNION ALL SELECT '0000000000', 0)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -64,19 +63,6 @@ def new_work_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/feedyard-work/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so that Python file APIs can use the path."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
-
-
-def ensure_parent(path: str) -> None:
-    os.makedirs(os.path.dirname(path), exist_ok=True)
-
-
 def ship_code() -> None:
     """Send this package's Python functions to executors by value.
 
