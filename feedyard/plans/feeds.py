@@ -133,40 +133,59 @@ def plan_feed_run(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO,
     return routed.withColumn("landing_dir", mf.landing_dir(F.lit(lo)))
 
 
-def run_feed_interval(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO, hi: dt.datetime = RUN_HI,
-                      work: str | None = None, gnupg_home: str | None = None) -> DataFrame:
-    """The whole feed run for one interval: select, route, fetch, unzip then decrypt, land, request imports.
+def land_and_request_imports(spark: SparkSession, tables: str, manifest: DataFrame, date_col: str, work: str,
+                              gnupg_home: str | None = None) -> DataFrame:
+    """Fetch, unzip then decrypt, and land the manifest's files; write import requests.
 
     Fetched bytes come from ``inbound_payloads`` (files not fetched are left
-    out of the landing). Landed files replace files of the same name, so a
-    rerun lands nothing twice. One import request is written per importing
-    spec that received files (``spec_id``, ``config_path``, ``file_date``,
-    ``glob``); specs without files request nothing. Returns the run manifest.
+    out). When two rows of the manifest land on the same folder and name, the
+    one with the latest ``date_col`` wins, as if the runs had gone in order.
+    One import request is written per importing spec and run date that
+    received files (``spec_id``, ``config_path``, ``file_date``, ``glob``);
+    specs without files request nothing. Returns the landing report.
     """
     from feedyard.operators import filejobs as fj
 
-    work = work or new_work_dir(spark, "ingest_feed")
-    plan = plan_feed_run(spark, tables, lo, hi)
-    sinks_dir = work
-    plan.write.mode("overwrite").parquet(sinks_dir + "/manifest")
-    manifest = spark.read.parquet(sinks_dir + "/manifest")
     fetched = fj.dedupe_paths(read_table(spark, tables, "inbound_payloads"), ("path", "content"))
-    planned = manifest.join(fetched, "path").withColumn(
-        "member_regex", F.when(F.col("unzip"), F.col("unzipped_search_expr"))
+    latest = manifest.groupBy("landing_dir", "name").agg(F.max(F.struct(date_col, "path")).alias("_w")).select(
+        "landing_dir", "name", F.col(f"_w.{date_col}").alias(date_col), F.col("_w.path").alias("path")
+    )
+    planned = (
+        manifest.join(latest, ["landing_dir", "name", date_col, "path"], "left_semi")
+        .join(fetched, "path")
+        .withColumn("member_regex", F.when(F.col("unzip"), F.col("unzipped_search_expr")))
     )
     landed = fj.land_feed_files(planned, work + "/landing", work + "/landed", gnupg_home)
     spec_rows = read_table(spark, tables, "feed_specs").select("spec_id", "config_path")
-    file_date = strftime_render(F.col("output_date_format"), F.lit(lo))
+    got_files = landed.where(F.col("status") == "landed").select("spec_id", "path").distinct()
     requests = (
         manifest.where(F.col("import_file"))
-        .join(landed.where(F.col("status") == "landed").select("spec_id").distinct(), "spec_id", "left_semi")
-        .select("spec_id", "landing_dir", "output_date_format", "unzipped_search_expr", "search_expr").distinct()
+        .join(got_files, ["spec_id", "path"], "left_semi")
+        .select("spec_id", date_col, "landing_dir", "output_date_format", "unzipped_search_expr", "search_expr")
+        .distinct()
         .join(spec_rows, "spec_id")
-        .select("spec_id", "config_path", file_date.alias("file_date"),
+        .select("spec_id", "config_path",
+                strftime_render(F.col("output_date_format"), F.col(date_col)).alias("file_date"),
                 F.concat("landing_dir", F.lit("/"), regex_to_glob(F.coalesce("unzipped_search_expr", "search_expr")))
                 .alias("glob"))
+        .distinct()
     )
     requests.write.mode("overwrite").parquet(work + "/import_requests")
+    return landed
+
+
+def run_feed_interval(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO, hi: dt.datetime = RUN_HI,
+                      work: str | None = None, gnupg_home: str | None = None) -> DataFrame:
+    """The whole feed run for one interval: select, route, fetch, unzip then decrypt, land, request imports.
+
+    Landed files replace files of the same name, so a rerun lands nothing
+    twice. Returns the run manifest, stored before the landing.
+    """
+    work = work or new_work_dir(spark, "ingest_feed")
+    plan_feed_run(spark, tables, lo, hi).withColumn("run_date", F.lit(lo)).write.mode("overwrite").parquet(
+        work + "/manifest")
+    manifest = spark.read.parquet(work + "/manifest")
+    land_and_request_imports(spark, tables, manifest, "run_date", work, gnupg_home)
     return manifest
 
 
@@ -223,8 +242,28 @@ def stale_target_files(spark: SparkSession, tables: str) -> DataFrame:
     return held.join(listed, "name", "left_anti").select("target", "name", "size", "mtime")
 
 
+def run_backfill(spark: SparkSession, tables: str, work: str | None = None,
+                 gnupg_home: str | None = None) -> DataFrame:
+    """Catch up the feed over its whole span in one job: plan every interval, land, request imports.
+
+    Each file falls in exactly one interval, so all intervals are planned and
+    landed together; where two intervals land the same folder and name the
+    later interval wins, exactly as runs in interval order would leave it.
+    Rerunning leaves the landing unchanged. Returns the stored plan.
+    """
+    work = work or new_work_dir(spark, "backfill_feed")
+    spec_cols = ["unzip", "gpg_decrypt", "import_file", "search_expr", "unzipped_search_expr"]
+    spec_list = specs(spark, tables)
+    plan = plan_backfill(spark, tables)
+    plan = mf.with_spec(plan, spark, spec_list, spec_cols)
+    plan.write.mode("overwrite").parquet(work + "/plan")
+    stored = spark.read.parquet(work + "/plan")
+    land_and_request_imports(spark, tables, stored, "interval_start", work, gnupg_home)
+    return stored
+
+
 def backfill_feed(spark: SparkSession, tables: str) -> DataFrame:
-    return plan_backfill(spark, tables).select("interval_start", "feed", "spec_id", "path", "landing_dir")
+    return run_backfill(spark, tables).select("interval_start", "feed", "spec_id", "path", "landing_dir")
 
 
 def landing_collisions(spark: SparkSession, tables: str) -> DataFrame:

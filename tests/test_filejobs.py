@@ -161,3 +161,30 @@ def test_feed_landing_unzips_then_decrypts_and_reruns_cleanly(spark, work):
     landed = sorted(os.path.relpath(os.path.join(d, f), work + "/landing")
                     for d, _, fs in os.walk(work + "/landing") for f in fs)
     assert landed == ["landing/remit/a/date=2024-04/R1_REMIT.CSV", "landing/remit/other/date=2024-04/other.txt"]
+
+
+def test_backfill_landing_keeps_the_later_interval_and_requests_imports(spark, work):
+    from feedyard.plans.feeds import land_and_request_imports
+
+    tables = os.path.join(work, "tables")
+    utc = dt.timezone.utc
+    # Made-up fetched files: two intervals deliver the same name to the same folder.
+    payload_rows = [("/m/a/MTR_1.csv", "MTR_1.csv", dt.datetime(2024, 3, 2, tzinfo=utc), b"first"),
+                    ("/m/b/MTR_1.csv", "MTR_1.csv", dt.datetime(2024, 3, 3, tzinfo=utc), b"second")]
+    spark.createDataFrame(payload_rows, "path string, name string, fetched_at timestamp, content binary") \
+        .write.parquet(os.path.join(tables, "inbound_payloads.parquet"))
+    spark.createDataFrame([(41, "/conf/meter.json"), (42, "/conf/fw.json")], "spec_id bigint, config_path string") \
+        .write.parquet(os.path.join(tables, "feed_specs.parquet"))
+    manifest = spark.createDataFrame(
+        [(41, "/m/a/MTR_1.csv", "MTR_1.csv", "landing/meter", dt.datetime(2024, 3, 1, 12, tzinfo=utc)),
+         (41, "/m/b/MTR_1.csv", "MTR_1.csv", "landing/meter", dt.datetime(2024, 3, 2, 12, tzinfo=utc)),
+         (42, "/m/c/MTR_FW_9.dat", "MTR_FW_9.dat", "landing/fw", dt.datetime(2024, 3, 2, 12, tzinfo=utc))],
+        "spec_id bigint, path string, name string, landing_dir string, interval_start timestamp",
+    ).selectExpr("*", "false AS unzip", "false AS gpg_decrypt", "true AS import_file", "'%Y%m%d' AS output_date_format",
+                 "CAST(NULL AS string) AS unzipped_search_expr", "'MTR_.*' AS search_expr")
+    for _ in range(2):
+        landed = land_and_request_imports(spark, tables, manifest, "interval_start", work + "/run")
+        assert [(r["path"], r["status"]) for r in landed.collect()] == [("/m/b/MTR_1.csv", "landed")]
+        assert open(os.path.join(work, "run", "landing", "landing", "meter", "MTR_1.csv"), "rb").read() == b"second"
+    requests = spark.read.parquet(work + "/run/import_requests").collect()
+    assert [(r["spec_id"], r["file_date"], r["glob"]) for r in requests] == [(41, "20240302", "landing/meter/MTR_*")]
