@@ -357,8 +357,8 @@ def mirror_files(spark: SparkSession, tables: str, feed: str = "remit_feed", tar
     work = work or new_work_dir(spark, "mirror_files")
     mirror_plan(spark, tables, feed).write.mode("overwrite").parquet(work + "/plan")
     plan = spark.read.parquet(work + "/plan")
-    targets = [r[0] for r in plan.select("target").distinct().collect()]
-    roots = target_roots or {t: f"{work}/targets/{i}" for i, t in enumerate(sorted(targets))}
+    targets = mf.collect_targets(plan)
+    roots = target_roots or {t: f"{work}/targets/{i}" for i, t in enumerate(targets)}
     fj.copy_to_targets(plan.where(F.col("action") == "copy"), read_table(spark, tables, "inbound_payloads"),
                        roots, work + "/copied")
     return plan

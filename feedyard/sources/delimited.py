@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # A null marker no real field holds, so that blank fields stay '' rather than NULL.
@@ -59,18 +59,31 @@ def text_file_lines(spark: SparkSession, root: str, glob: str | None = None) ->
 
     The result feeds the line-table parsers (``feedyard.sources.lines``), which
     handle banners, trailers, fixed widths and quoted newlines without
-    grouping a file into one task. Line numbers need each file read in order,
-    so each file is read whole by one task (Spark's ``wholetext`` mode, up to
-    2 GB per file) and its lines are then spread out again; a file ending in
-    a newline has no empty last line.
+    grouping a file into one task. Files are read split by split like any
+    text source, so a huge file is spread over many tasks. A line's number
+    is its split's offset plus its position inside the split: rows of one
+    split are read in order by one task and get consecutive row ids, so a
+    small table of splits (first row id and row count per split, summed in
+    split order per file) numbers every line without regrouping the lines.
+    Lines end at '\\n' only (a CR stays for ``normalise_lines``); a file ending
+    in a newline has no empty last line, and an empty file has no lines.
     """
-    reader = spark.read.option("recursiveFileLookup", "true")
+    reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
-    files = reader.text(root, wholetext=True).select(F.col("_metadata.file_name").alias("file_name"), F.col("value"))
-    body = F.regexp_replace("value", r"\n\z", "")
-    lines = files.select("file_name", F.posexplode(F.split(body, "\n")).alias("_pos", "line"))
-    nonempty = files.where(F.col("value") != "").select("file_name")
-    return lines.join(nonempty, "file_name", "left_semi").select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
+    raw = reader.text(root).select(
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("_path", "_split").agg(F.min("_id").alias("_first_id"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select(
+        "_path", "_split", "_first_id", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    numbered = raw.join(offsets, ["_path", "_split"])
+    return numbered.select(
+        "file_name", (F.col("_offset") + F.col("_id") - F.col("_first_id") + 1).cast("bigint").alias("line_no"), "line"
     )

@@ -151,3 +151,31 @@ def test_text_files_feed_the_line_parser(spark, tmp_path):
     out = ln.delimited_rows(lines, COLUMNS).where("reason IS NULL").select("file", *COLUMNS)
     assert sorted(tuple(r) for r in out.collect()) == [("acctx_1.csv", "1", "2", "a", "b", "x\ny"),
                                                        ("acctx_2.csv", "3", "4", "c", "d", "e")]
+
+
+def test_text_file_lines_number_lines_across_splits(spark, tmp_path):
+    from feedyard.sources.delimited import text_file_lines
+
+    # Made-up files: one large enough to be cut into many splits, with blank,
+    # CRLF-ended and long lines; a small one; an empty one.
+    big = [("x" * (i % 97)) + f",{i}" + ("\r" if i % 5 == 0 else "") for i in range(4000)]
+    big[10] = ""
+    big[11] = '"open'
+    big[12] = 'close"'
+    (tmp_path / "big.txt").write_text("\n".join(big) + "\n")
+    (tmp_path / "small.txt").write_text("a\n\nb")
+    (tmp_path / "empty.txt").write_text("")
+    expected = {("big.txt", i + 1, v) for i, v in enumerate(big)}
+    expected |= {("small.txt", 1, "a"), ("small.txt", 2, ""), ("small.txt", 3, "b")}
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = text_file_lines(spark, str(tmp_path), "*.txt")
+        assert lines.rdd.getNumPartitions() > 20
+        got = [tuple(r) for r in lines.collect()]
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert len(got) == len(expected)
+    assert set(got) == expected
