@@ -459,7 +459,10 @@ def land_latest(payloads: DataFrame, landing_root: str, report_path: str, key: s
         F.col("_w.sha256").alias("sha256"),
     )
     chosen = hashed.join(winners, [key, "fetched_at", "path", "sha256"], "left_semi")
-    written = write_blobs(chosen.dropDuplicates([key]), landing_root, key)
+    # Winners hold one row per key, so the chosen rows of a key agree on all four
+    # columns (repeats are the same bytes); de-duplicating on the join keys reuses
+    # the join's partitioning instead of shuffling the bytes again.
+    written = write_blobs(chosen.dropDuplicates([key, "fetched_at", "path", "sha256"]), landing_root, key)
     report = winners.join(written.select(F.col("key").alias(key), "status", "error"), key)
     return store_report(report, report_path)
 
