@@ -235,6 +235,22 @@ def spec_interval_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def fetch_backlog(spark: SparkSession, tables: str) -> DataFrame:
+    """Routed files of the backfill span whose bytes were never fetched, per feed and interval.
+
+    A path counts as fetched when the payload table holds any row for it, so
+    only the payloads' path column is read, never their bytes. The anti join
+    is keyed by path; ``n_specs`` is how many specs route the file. A rerun of
+    the fetch step reads exactly these paths.
+    """
+    plan = plan_backfill(spark, tables)
+    fetched = read_table(spark, tables, "inbound_payloads").select("path")
+    missing = plan.join(fetched, "path", "left_anti")
+    return missing.groupBy("feed", "interval_start", "path", "name").agg(
+        F.count_distinct("spec_id").alias("n_specs")
+    )
+
+
 def stale_target_files(spark: SparkSession, tables: str) -> DataFrame:
     """Files a mirror target holds whose name no feed lists any more (exact names), for clean-up."""
     held = read_table(spark, tables, "target_listing").select("target", "name", "size", "mtime").distinct()
@@ -612,6 +628,11 @@ SELECT spec_id, timezone('UTC', interval_start) AS interval_start, count(*) AS n
        CAST(coalesce(sum(size), 0) AS BIGINT) AS total_bytes
 FROM planned GROUP BY spec_id, interval_start"""
 
+FETCH_BACKLOG_SQL = _BACKFILL + """
+SELECT feed, timezone('UTC', interval_start) AS interval_start, path, name, count(DISTINCT spec_id) AS n_specs
+FROM planned p WHERE NOT EXISTS (SELECT 1 FROM inbound_payloads f WHERE f.path = p.path)
+GROUP BY feed, interval_start, path, name"""
+
 STALE_TARGET_FILES_SQL = """
 SELECT DISTINCT target, name, size, mtime FROM target_listing t
 WHERE NOT EXISTS (SELECT 1 FROM inbound_listing l WHERE l.kind = 'file' AND l.name = t.name)"""
