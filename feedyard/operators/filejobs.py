@@ -244,15 +244,22 @@ def unzip_files(archives: DataFrame, target: str, report_path: str) -> DataFrame
     return store_report(report, report_path)
 
 
+# Most lines of archive members a Python task holds before handing them to Spark.
+MEMBER_LINE_BATCH = 65536
+
+
 def member_lines(archives: DataFrame, member_filter: str | None = None) -> DataFrame:
     """Lines of the safe text members of ``(path, content)`` archives, as ``(path, member, line_no, line)``.
 
     Lets archived CSV files flow into the same distributed line parser as
-    any other extract.
+    any other extract. Lines are yielded in batches of at most
+    ``MEMBER_LINE_BATCH``, so a task holds one member's bytes and one batch
+    of its lines at a time.
     """
     import re
 
     pattern = re.compile(member_filter) if member_filter else None
+    columns = ["path", "member", "line_no", "line"]
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -271,7 +278,11 @@ def member_lines(archives: DataFrame, member_filter: str | None = None) -> DataF
                     text = zf.read(info).decode("utf-8")
                     for i, line in enumerate(text.split("\n"), start=1):
                         rows.append((path, name, i, line))
-            yield pd.DataFrame(rows, columns=["path", "member", "line_no", "line"])
+                        if len(rows) >= MEMBER_LINE_BATCH:
+                            yield pd.DataFrame(rows, columns=columns)
+                            rows = []
+            if rows:
+                yield pd.DataFrame(rows, columns=columns)
 
     return archives.select("path", "content").mapInPandas(
         run, "path string, member string, line_no bigint, line string"

@@ -188,3 +188,22 @@ def test_backfill_landing_keeps_the_later_interval_and_requests_imports(spark, w
         assert open(os.path.join(work, "run", "landing", "landing", "meter", "MTR_1.csv"), "rb").read() == b"second"
     requests = spark.read.parquet(work + "/run/import_requests").collect()
     assert [(r["spec_id"], r["file_date"], r["glob"]) for r in requests] == [(41, "20240302", "landing/meter/MTR_*")]
+
+
+def test_member_lines_keep_every_line_of_a_long_member(spark):
+    # A made-up archive: one member longer than a line batch, one short member
+    # with a CRLF line, and a member path that escapes the archive folder.
+    n = fj.MEMBER_LINE_BATCH + 4000
+    long_text = "\n".join(f"{i},x" for i in range(n))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        zf.writestr("big.csv", long_text)
+        zf.writestr("small.csv", "a\r\nb\n")
+        zf.writestr("../escape.csv", "no")
+    df = spark.createDataFrame([("in/a.zip", buf.getvalue())], "path string, content binary")
+    lines = fj.member_lines(df)
+    got = lines.groupBy("member").agg(F.count(F.lit(1)).alias("n"), F.min("line_no").alias("lo"),
+                                      F.max("line_no").alias("hi"), F.count_distinct("line_no").alias("k"))
+    assert sorted(tuple(r) for r in got.collect()) == [("big.csv", n, 1, n, n), ("small.csv", 3, 1, 3, 3)]
+    tail = lines.where((F.col("member") == "big.csv") & (F.col("line_no") == n)).select("line").first()[0]
+    assert tail == f"{n - 1},x"
