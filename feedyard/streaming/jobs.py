@@ -41,11 +41,18 @@ def _read_stream(spark: SparkSession, source: str, schema: T.StructType,
     return reader.parquet(source)
 
 
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the Hadoop file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def _existing(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    """The sink's rows so far; an empty frame with ``schema`` before any batch wrote."""
+    if not _path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path)
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -128,7 +135,6 @@ def lookup_load_stream(spark: SparkSession, source: str, schema: T.StructType, l
 
 def _read_sink(spark: SparkSession, path: str, schema: T.StructType, drop) -> DataFrame:
     fields = [f for f in schema.fields if f.name not in drop]
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:  # nothing written yet
+    if not _path_exists(spark, path):
         return spark.createDataFrame([], T.StructType(fields))
+    return spark.read.parquet(path).drop("batch_id")
