@@ -104,26 +104,27 @@ def validity_intervals(lookup: DataFrame, key: str, lookup_time: str, tie_order:
     Rows with the same key and time are reduced to the smallest by
     ``tie_order`` (a partial aggregation). The next start time is found in two
     levels so that no window holds all of a hot key's rows: within each
-    (key, day), then across the days of a key that have rows (one row per
-    day). ``_until`` is NULL for a key's latest row.
+    (key, hour), then across the hours of a key that have rows (one row per
+    hour, so even decades of one key are a small window). ``_until`` is NULL
+    for a key's latest row.
     """
     per_time = (
         lookup.where(F.col(key).isNotNull() & F.col(lookup_time).isNotNull())
         .groupBy(key, lookup_time)
         .agg(F.min(F.struct(*tie_order, *[c for c in keep if c not in tie_order])).alias("_best"))
-        .select(F.col(key).alias("_k"), F.col(lookup_time).alias("_from"), F.to_date(lookup_time).alias("_day"),
-                *[F.col(f"_best.{c}").alias(c) for c in keep])
+        .select(F.col(key).alias("_k"), F.col(lookup_time).alias("_from"),
+                F.date_trunc("hour", lookup_time).alias("_hour"), *[F.col(f"_best.{c}").alias(c) for c in keep])
     )
-    in_day = Window.partitionBy("_k", "_day").orderBy("_from")
-    days = per_time.groupBy("_k", "_day").agg(F.min("_from").alias("_day_first"))
-    next_day = days.select(
-        "_k", "_day", F.lead("_day_first").over(Window.partitionBy("_k").orderBy("_day")).alias("_next_day_first")
+    in_hour = Window.partitionBy("_k", "_hour").orderBy("_from")
+    hours = per_time.groupBy("_k", "_hour").agg(F.min("_from").alias("_hour_first"))
+    next_hour = hours.select(
+        "_k", "_hour", F.lead("_hour_first").over(Window.partitionBy("_k").orderBy("_hour")).alias("_next_hour_first")
     )
     return (
-        per_time.withColumn("_next_in_day", F.lead("_from").over(in_day))
-        .join(next_day, ["_k", "_day"])
-        .withColumn("_until", F.coalesce("_next_in_day", "_next_day_first"))
-        .drop("_next_in_day", "_next_day_first", "_day")
+        per_time.withColumn("_next_in_hour", F.lead("_from").over(in_hour))
+        .join(next_hour, ["_k", "_hour"])
+        .withColumn("_until", F.coalesce("_next_in_hour", "_next_hour_first"))
+        .drop("_next_in_hour", "_next_hour_first", "_hour")
     )
 
 

@@ -122,6 +122,32 @@ def test_as_of_random_rows_against_brute_force(spark):
     assert got == sorted(want)
 
 
+def test_as_of_dense_hours_against_brute_force(spark):
+    import random
+
+    rnd = random.Random(11)
+    base = dt.datetime(2023, 3, 31, 21)
+    keys = ["hot", "k1", None]
+
+    def when():
+        # Six hours across a day and a month end; some times fall exactly on the hour.
+        minutes = rnd.choice([rnd.randrange(0, 360), 60 * rnd.randrange(0, 6)])
+        return base + dt.timedelta(minutes=minutes, seconds=rnd.choice([0, 0, 30]))
+
+    entries = [(rnd.choice(keys), when(), rnd.randrange(2), i) for i in range(80)]
+    source = [(i, rnd.choice(keys + ["hot"] * 3), when()) for i in range(300)]
+    src = spark.createDataFrame(source, "id bigint, k string, ts timestamp_ntz")
+    lkp = spark.createDataFrame(entries, "k string, valid_from timestamp_ntz, seq int, entry_id bigint")
+    out = lk.as_of_lookup(src, lkp, "k", "ts", "valid_from", ["seq", "entry_id"], ["entry_id", "valid_from"])
+    got = sorted((r["id"], r["entry_id"]) for r in out.collect())
+    want = []
+    for sid, k, ts in source:
+        cands = [e for e in entries if k is not None and e[0] == k and e[1] <= ts]
+        if cands:
+            want.append((sid, sorted(cands, key=lambda e: (-e[1].timestamp(), e[2], e[3]))[0][3]))
+    assert got == sorted(want)
+
+
 def test_conditional_first_match_agrees_with_as_of(spark):
     import random
 
