@@ -83,6 +83,14 @@ def exists(uri: str) -> bool:
     return fs.get_file_info(path).type == pafs.FileType.File
 
 
+def within(uri: str, root: str) -> bool:
+    """Whether ``uri`` lies inside the folder ``root`` (same file system, normalised paths)."""
+    fs_u, path_u = _fs(uri)
+    fs_r, path_r = _fs(root)
+    return fs_u.type_name == fs_r.type_name and posixpath.normpath(path_u).startswith(
+        posixpath.normpath(path_r).rstrip("/") + "/")
+
+
 def _digest(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
@@ -154,11 +162,13 @@ def copy_files(files: DataFrame, target: str, report_path: str, existing_names:
     return report
 
 
-def move_files(files: DataFrame, target: str, report_path: str) -> DataFrame:
+def move_files(files: DataFrame, target: str, report_path: str, owned_root: str) -> DataFrame:
     """Move files: copy ``source_uri`` to ``target/<name>``, then delete the source.
 
-    ``files`` holds ``(path, name, source_uri)``. A source is deleted only
-    after its copy is complete and has the source's length; a retried task
+    ``files`` holds ``(path, name, source_uri)``. Only sources inside
+    ``owned_root``, a folder the calling run created (its staging area), are
+    deleted, and only after the copy is complete and has the source's length;
+    any other source is copied, kept and reported 'copied'. A retried task
     whose source is already gone reports the copy that exists.
     """
 
@@ -168,15 +178,19 @@ def move_files(files: DataFrame, target: str, report_path: str) -> DataFrame:
             for path, name, src in zip(batch["path"], batch["name"], batch["source_uri"]):
                 dest = join_key(target, name)
                 try:
+                    status = "moved"
                     if exists(src):
                         data = read_bytes(src)
                         write_bytes(dest, data)
                         if len(read_bytes(dest)) != len(data):
                             raise OSError("copy incomplete")
-                        delete_file(src)
+                        if within(src, owned_root):
+                            delete_file(src)
+                        else:
+                            status = "copied"
                     else:
                         data = read_bytes(dest)
-                    out.append((path, name, len(data), _digest(data), "moved", None))
+                    out.append((path, name, len(data), _digest(data), status, None))
                 except Exception as exc:
                     out.append((path, name, None, None, "error", f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["path", "name", "n_bytes", "sha256", "status", "error"])
@@ -349,14 +363,16 @@ def read_files(spark: SparkSession, root: str, name_regex: str | None = None) ->
 
 
 def encrypt_files(files: DataFrame, target: str, key: bytes, report_path: str, suffix: str = ".enc",
-                  remove_plaintext: bool = False) -> DataFrame:
+                  remove_plaintext: bool = False, owned_root: str | None = None) -> DataFrame:
     """AES-GCM encrypt ``(path, name, content)`` rows to ``target/<name><suffix>``.
 
     Encryption runs inside Spark (``aes_encrypt``, a random IV per value), so
     two runs give different ciphertext that both decrypt to the plaintext.
-    With ``remove_plaintext``, sources (``path`` URIs) are deleted after
-    their ciphertext is written; pass only files this job's run created.
+    With ``remove_plaintext``, sources (``path`` URIs) inside ``owned_root``
+    (a folder the calling run created) are deleted after their ciphertext is
+    written; sources elsewhere are kept.
     """
+    root = _required_root(owned_root) if remove_plaintext else None
     enc = files.select(
         "path", "name",
         F.concat("name", F.lit(suffix)).alias("encrypted_name"),
@@ -371,17 +387,19 @@ def encrypt_files(files: DataFrame, target: str, key: bytes, report_path: str, s
         report_path,
     )
     if remove_plaintext:
-        _delete_after_success(report, "path")
+        _delete_after_success(report, "path", root)
     return report
 
 
 def decrypt_files(files: DataFrame, target: str, key: bytes, report_path: str,
-                  remove_sources: bool = False) -> DataFrame:
+                  remove_sources: bool = False, owned_root: str | None = None) -> DataFrame:
     """Decrypt AES-GCM ``(path, name, content)`` rows to ``target/<name minus last extension>``.
 
     A wrong key fails that file only (status 'failed'); with
-    ``remove_sources`` a source is deleted after its plaintext is written.
+    ``remove_sources`` a source inside ``owned_root`` (a folder the calling
+    run created) is deleted after its plaintext is written.
     """
+    root = _required_root(owned_root) if remove_sources else None
     dec = files.select(
         "path",
         F.regexp_replace("name", r"\.[^.]*$", "").alias("plain_name"),
@@ -400,20 +418,26 @@ def decrypt_files(files: DataFrame, target: str, key: bytes, report_path: str,
     )
     report = store_report(done.unionByName(failed), report_path)
     if remove_sources:
-        _delete_after_success(report.where(F.col("status") == "decrypted"), "path")
+        _delete_after_success(report.where(F.col("status") == "decrypted"), "path", root)
     return report
 
 
-def _delete_after_success(report: DataFrame, uri_col: str) -> None:
-    """Delete the sources of successful rows, on executors, after the report is stored."""
+def _required_root(owned_root: str | None) -> str:
+    if not owned_root:
+        raise ValueError("removing sources needs owned_root, the folder this run created them in")
+    return owned_root
+
+
+def _delete_after_success(report: DataFrame, uri_col: str, owned_root: str) -> None:
+    """Delete the sources of successful rows inside ``owned_root``, on executors, after the report is stored."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             gone = []
             for uri in batch["_uri"]:
-                if exists(uri):
+                if within(uri, owned_root) and exists(uri):
                     delete_file(uri)
-                gone.append(uri)
+                    gone.append(uri)
             yield pd.DataFrame({"_uri": gone})
 
     ok = report.where(F.col("status").isin("written", "copied", "decrypted", "moved"))

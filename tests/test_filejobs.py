@@ -74,7 +74,9 @@ def test_encrypt_then_decrypt_and_wrong_key(spark, work):
     files = fj.read_files(spark, work + "/enc", r"\.enc$")
     bad = fj.decrypt_files(files, work + "/bad", bytes(32), work + "/r2")
     assert {r["status"] for r in bad.collect()} == {"failed"}
-    good = fj.decrypt_files(files, work + "/plain", key, work + "/r3", remove_sources=True)
+    with pytest.raises(ValueError):
+        fj.decrypt_files(files, work + "/plain", key, work + "/r3", remove_sources=True)
+    good = fj.decrypt_files(files, work + "/plain", key, work + "/r3", remove_sources=True, owned_root=work + "/enc")
     assert sorted((r["name"], r["n_bytes"]) for r in good.collect()) == [("MTR_1.csv", 12), ("MTR_2.csv", 0)]
     assert open(os.path.join(work, "plain", "MTR_1.csv"), "rb").read() == b"secret rows\n"
     assert not os.listdir(os.path.join(work, "enc")) or all(n.startswith(".") for n in os.listdir(work + "/enc"))
@@ -95,12 +97,24 @@ def test_move_deletes_source_only_after_copy(spark, work):
     with open(src, "wb") as f:
         f.write(b"abc")
     manifest = spark.createDataFrame([("/in/x.csv", "x.csv", src)], "path string, name string, source_uri string")
-    rep = fj.move_files(manifest, work + "/archive", work + "/r").first()
+    rep = fj.move_files(manifest, work + "/archive", work + "/r", owned_root=work + "/staging").first()
     assert rep["status"] == "moved" and rep["n_bytes"] == 3
     assert not os.path.exists(src)
     assert open(os.path.join(work, "archive", "x.csv"), "rb").read() == b"abc"
 
 
+def test_move_keeps_sources_outside_the_runs_own_folder(spark, work):
+    src = os.path.join(work, "elsewhere", "y.csv")
+    os.makedirs(os.path.dirname(src))
+    with open(src, "wb") as f:
+        f.write(b"kept")
+    manifest = spark.createDataFrame([("/in/y.csv", "y.csv", "file:" + src)], "path string, name string, source_uri string")
+    rep = fj.move_files(manifest, work + "/archive2", work + "/r2", owned_root=work + "/staging").first()
+    assert rep["status"] == "copied" and rep["n_bytes"] == 4
+    assert open(src, "rb").read() == b"kept"
+    assert open(os.path.join(work, "archive2", "y.csv"), "rb").read() == b"kept"
+
+
 def test_land_latest_wins_and_rerun_changes_nothing(spark, work):
     def t(hour):
         return dt.datetime(2024, 3, 1, hour, tzinfo=dt.timezone.utc)
