@@ -221,3 +221,12 @@ def test_member_lines_keep_every_line_of_a_long_member(spark):
     assert sorted(tuple(r) for r in got.collect()) == [("big.csv", n, 1, n, n), ("small.csv", 3, 1, 3, 3)]
     tail = lines.where((F.col("member") == "big.csv") & (F.col("line_no") == n)).select("line").first()[0]
     assert tail == f"{n - 1},x"
+
+
+def test_within_matches_whole_folders_only():
+    assert fj.within("/w/staging/a.csv", "/w/staging")
+    assert fj.within("file:/w/staging/sub/a.csv", "/w/staging/")
+    assert fj.within("/w/staging/a.csv", "file:///w/staging")
+    assert not fj.within("/w/staging2/a.csv", "/w/staging")
+    assert not fj.within("/w/staging", "/w/staging")
+    assert not fj.within("/w/staging/../other/a.csv", "/w/staging")
