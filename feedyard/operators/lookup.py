@@ -191,6 +191,11 @@ def first_match_where(source: DataFrame, lookup: DataFrame, keys, condition, par
     times) is kept with a ``min(struct(...))`` reduction, and the result joins
     back to every source row, so repeated source rows never repeat the work.
     Source rows without a match get NULLs and ``matched = false``.
+
+    The join forms every (parameter tuple, lookup row) pair of a key that
+    meets ``condition``, so its cost follows how selective the condition is.
+    For "valid at time t" matches use ``as_of_lookup``, which meets each row
+    with only the one interval that holds it.
     """
     pairs = _key_pairs(keys)
     names = list(dict.fromkeys([sk for sk, _ in pairs] + list(param_cols)))
