@@ -67,6 +67,9 @@ def text_file_lines(spark: SparkSession, root: str, glob: str | None = None) ->
     split order per file) numbers every line without regrouping the lines.
     Lines end at '\\n' only (a CR stays for ``normalise_lines``); a file ending
     in a newline has no empty last line, and an empty file has no lines.
+    The files must not change while the job runs: both uses of the scan (the
+    split table and the lines) must see the same splits, as a recomputed task
+    after an executor loss does.
     """
     reader = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if glob:
