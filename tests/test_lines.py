@@ -179,3 +179,33 @@ def test_text_file_lines_number_lines_across_splits(spark, tmp_path):
             spark.conf.set(k, v)
     assert len(got) == len(expected)
     assert set(got) == expected
+
+
+def test_split_text_files_parse_like_python_csv(spark, tmp_path):
+    import csv
+    import io
+
+    from feedyard.sources.delimited import text_file_lines
+
+    # A made-up extract cut into many splits; some quoted fields hold newlines,
+    # doubled quotes and commas, so records cross split boundaries.
+    out = io.StringIO()
+    writer = csv.writer(out, lineterminator="\n")
+    writer.writerow(COLUMNS)
+    rows = []
+    for i in range(1500):
+        last = f"line {i}\nnext \"q\", part" if i % 7 == 0 else f"plain {i}"
+        rows.append([str(i), str(i % 5), "a" * (i % 13), "", last])
+    writer.writerows(rows)
+    (tmp_path / "acct_big.csv").write_text(out.getvalue())
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        lines = ln.normalise_lines(text_file_lines(spark, str(tmp_path), "*.csv"))
+        parsed = ln.delimited_rows(lines, COLUMNS).where("reason IS NULL").select(*COLUMNS)
+        got = sorted(tuple(r) for r in parsed.collect())
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert got == sorted(tuple(r) for r in rows)
