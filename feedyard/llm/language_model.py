@@ -32,6 +32,8 @@ from feedyard.tables import read_table
 CONTEXTS = 8
 #: Bytes of text in a shard, about; a shard is scored in one task's memory.
 SHARD_BYTES = 24 << 20
+#: Discount and strength of the restaurants below the parent. The parent's discount follows from the counts.
+DISCOUNT, STRENGTH = 0.8, 100.0
 #: Gibbs sweeps, and how many of the first are left out of the average.
 SWEEPS, BURN_IN = 5, 2
 
@@ -59,7 +61,6 @@ class Totals:
     discount: float
     tables: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
     root_tables: float = 0.0
-    strength: float = 1.0
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seed: np.ndarray) -> np.ndarray:
@@ -90,22 +91,21 @@ def sweep(words: np.ndarray, counts: np.ndarray, history: list[Totals], collect:
     tables, root = (counts > 0).astype(np.float64), np.minimum(counts.sum(axis=1), 1).astype(np.float64)
     parent, own, kept = np.zeros(len(words)), np.zeros(counts.shape), 0
     for number, known in enumerate(history):
-        s, d = known.strength, known.discount
-        inner = d / 2
+        d = known.discount
         if number:  # the first totals only say how many customers there are
             at_root = tables.sum(axis=1)
-            base = (at_root - d * root + (s + d * known.root_tables) * uniform) / (s + known.tables.sum())
+            base = (at_root - d * root + (1 + d * known.root_tables) * uniform) / (1 + known.tables.sum())
             if number > collect:
                 parent += base
-                own += (counts - inner * tables) / (s + known.customers)
+                own += (counts - DISCOUNT * tables) / (STRENGTH + known.customers)
                 kept += 1
         else:
-            base = np.full(len(words), uniform) + counts.sum(axis=1) / (s + known.customers.sum())
+            base = uniform + counts.sum(axis=1) / (1 + known.customers.sum())
         for k in range(CONTEXTS):
             seed = mix(words + np.uint64(1 + number * 64 + k))
-            tables[:, k] = seat(counts[:, k], (s + inner * known.tables[k]) * base, inner, seed)
+            tables[:, k] = seat(counts[:, k], (STRENGTH + DISCOUNT * known.tables[k]) * base, DISCOUNT, seed)
         seed = mix(words + np.uint64(33 + number * 64))
-        root = seat(tables.sum(axis=1).astype(np.int64), np.full(len(words), (s + d * known.root_tables) * uniform), d, seed)
+        root = seat(tables.sum(axis=1).astype(np.int64), np.full(len(words), (1 + d * known.root_tables) * uniform), d, seed)
     return tables, root, parent / max(kept, 1), own / max(kept, 1)
 
 
@@ -175,9 +175,9 @@ def language_model_scores(docs: DataFrame, held_out: F.Column, shard_bytes: int
     word_counts(shards.select("text", "shard", (~F.col("held_out")).cast("int").alias("training"))).write.parquet(f"{folder}/words")
     words = spark.read.parquet(f"{folder}/words")
     history = train(words, sweeps)
-    customers, known_words, discount = history[0].customers, history[0].words, history[0].discount
+    customers, known_words = history[0].customers, history[0].words
     kept = history[burn_in + 1 :]
-    fall_back = np.mean([(h.strength + discount / 2 * h.tables) / (h.strength + customers) for h in kept], axis=0)
+    fall_back = np.mean([(STRENGTH + DISCOUNT * h.tables) / (STRENGTH + customers) for h in kept], axis=0)
     uniform = 1.0 / (known_words + 1)
 
     def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ to that library whole.
 from __future__ import annotations
 
 import sys
+import types
 import unicodedata
 
 import numpy as np
@@ -27,8 +28,6 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 #: Distinct pieces that a worker remembers before it starts afresh (about 40 bytes each).
 REMEMBERED = 2_000_000
 
-_LOADED: dict = {}
-
 
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
@@ -306,7 +305,11 @@ class PieceEncoder:
 
 
 def encoder(path: str) -> PieceEncoder:
-    """The encoder of a tokenizer file, loaded once per Python worker."""
-    if path not in _LOADED:
-        _LOADED[path] = PieceEncoder(path)
-    return _LOADED[path]
+    """The encoder of a tokenizer file, loaded once per Python worker.
+
+    It is kept in a module entry of the process, which outlives the functions that a task unpickles.
+    """
+    kept = sys.modules.setdefault("feedyard_encoders", types.ModuleType("feedyard_encoders")).__dict__
+    if path not in kept:
+        kept[path] = PieceEncoder(path)
+    return kept[path]
