@@ -25,8 +25,8 @@ SPACE, LETTER, NUMBER, OTHER, UNKNOWN = range(5)
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Endings that the split rule cuts off after an apostrophe.
 ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
-#: Distinct pieces that a worker remembers before it starts afresh (about 40 bytes each).
-REMEMBERED = 2_000_000
+#: Distinct pieces, and pairs of tokens, that a worker remembers before it starts afresh.
+REMEMBERED, PAIRS = 1_000_000, 300_000
 
 
 def _kinds() -> np.ndarray:
@@ -75,7 +75,7 @@ class Remembered:
     def clear(self) -> None:
         self.entry = np.full(1 << 16, -1, dtype=np.int32)
         self.keys = np.empty(0, dtype=np.uint64)
-        self.at = self.size = np.empty(0, dtype=np.int64)
+        self.at = self.size = np.empty(0, dtype=np.int32)
         self.flat = np.empty(0, dtype=np.uint16)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
@@ -104,20 +104,20 @@ class Remembered:
     def add(self, keys: np.ndarray, values: list) -> None:
         """Add distinct keys that are not known yet."""
         size = np.fromiter(map(len, values), dtype=np.int64, count=len(values))
-        at = len(self.flat) + np.cumsum(size) - size
+        at = (len(self.flat) + np.cumsum(size) - size).astype(np.int32)
         flat = np.fromiter((x for v in values for x in v), dtype=np.uint32, count=int(size.sum()))
         if len(flat) and flat.max() > 0xFFFF:
             self.flat = self.flat.astype(np.uint32)
         self.flat = np.concatenate([self.flat, flat.astype(self.flat.dtype)])
         first = len(self.keys)
-        self.keys, self.at, self.size = (np.concatenate(x) for x in ((self.keys, keys), (self.at, at), (self.size, size)))
+        self.keys, self.at, self.size = (np.concatenate(x) for x in ((self.keys, keys), (self.at, at), (self.size, size.astype(np.int32))))
         if 2 * len(self.keys) > len(self.entry):
             self.entry, first = np.full(4 << int(len(self.keys)).bit_length(), -1, dtype=np.int32), 0
         self._place(np.arange(first, len(self.keys), dtype=np.int32))
 
     def gather(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The arrays of all entries in one, and the length of each."""
-        size = self.size[entries]
+        size = self.size[entries].astype(np.int64)
         ends = np.cumsum(size)
         steps = np.repeat(self.at[entries] - (ends - size), size)
         steps += np.arange(len(steps))
@@ -246,7 +246,7 @@ class PieceEncoder:
             out[i] = self._odd_counts(texts[i])
         if not owner:
             return out
-        if len(self.fits) > REMEMBERED:
+        if len(self.fits) > PAIRS:
             self.fits.clear()
         entries = self._learn(self.counts, hashes, owner, spans, texts, self._piece_counts)
         flat, size = self.counts.gather(entries)

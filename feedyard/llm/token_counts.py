@@ -20,7 +20,7 @@ from feedyard.llm.words import as_bytes
 from feedyard.tables import read_table
 
 #: Characters of text that are worked on at a time in a Python worker.
-CHARACTERS = 4 << 20
+CHARACTERS = 1 << 20
 
 
 def slices(texts: list[str], limit: int = CHARACTERS) -> list[slice]:

@@ -104,7 +104,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
         codec = Codec(lengths)
         for batch in batches:
             sizes = batch.column(2).to_numpy()
-            part = np.cumsum(sizes) // (4 << 20)
+            part = np.cumsum(sizes) // (1 << 20)
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 ids = codec.decode(batch.column(3)[a:b].to_pylist(), batch.column(4)[a:b].to_pylist(), sizes[a:b].tolist())
