@@ -100,10 +100,14 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     spark = pages.sparkSession
     html = F.coalesce("html", F.lit(""))
     known = pages.select("page_id", "url", html.alias("html"), F.sha2(html, 256).alias("digest"), F.octet_length(html).alias("size"))
-    firsts = known.where(F.col("size") >= LEAST_SHARED).groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
-    rows = known.join(firsts, "digest", "left").withColumn("first", F.when(F.col("first") < F.col("page_id"), F.col("first")))
-    stored = F.when(F.col("first").isNull(), F.col("size")).otherwise(0) + 500
-    total = rows.agg(F.sum(stored)).first()[0] or 0
+    total = pages.agg(F.sum(F.octet_length("html")), F.count("*")).first()
+    large = known.where(F.col("size") >= LEAST_SHARED).select("page_id", "digest")
+    firsts = large.groupBy("digest").agg(F.min("page_id").alias("first"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    revisits = large.join(firsts, "digest").where("first < page_id").groupBy("page_id").agg(
+        F.map_from_entries(F.collect_set(F.struct("digest", "first"))).alias("firsts"))
+    # The pages themselves are shuffled once, by the key that also deals them to archives.
+    dealt = known.repartition(((total[0] or 0) + 500 * total[1]) // (8 * ARCHIVE_BYTES) + 4, "page_id").join(revisits, "page_id", "left")
+    dealt = dealt.withColumn("first", F.col("firsts")[F.col("digest")])
     body = F.when(F.col("first").isNull(), F.col("html").cast("binary"))  # a revisit has none
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +136,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in done], pa.string()), pa.array([x[1] for x in done], pa.int64())], ["archive", "n_records"])
 
     # Sorted rows make a repeated task write the same archives again.
-    dealt = rows.select("page_id", "url", "digest", "first", body.alias("body")).repartition(int(total // (8 * ARCHIVE_BYTES)) + 4, "page_id")
-    dealt.sortWithinPartitions("page_id", "digest", "url").mapInArrow(write, "archive string, n_records long").write.parquet(f"{folder}-written")
+    dealt.select("page_id", "url", "digest", "first", body.alias("body")).sortWithinPartitions("page_id", "digest", "url").mapInArrow(write, "archive string, n_records long").write.parquet(f"{folder}-written")
     return spark.read.parquet(f"{folder}-written")
 
 
