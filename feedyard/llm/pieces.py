@@ -134,13 +134,15 @@ class PieceEncoder:
         import tiktoken
         from tokenizers import Tokenizer
 
-        self.library = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.path, self.library = path, None  # loaded again when an odd text needs it
+        library = Tokenizer.from_file(path)
+        self.size = library.get_vocab_size()
+        self.special = [t.content for t in library.get_added_tokens_decoder().values()]
         # The vocabulary writes each byte as a printable character: itself, or one from U+0100 on.
         plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 172 or b >= 174]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(plain)))}
         ranks = {bytes(byte[c] for c in token): i
-                 for token, i in self.library.get_vocab(with_added_tokens=False).items() if token not in self.special}
+                 for token, i in library.get_vocab(with_added_tokens=False).items() if token not in self.special}
         self.fast = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
         self.ranks = ranks
         self.tokens = {i: t for t, i in ranks.items()}
@@ -152,6 +154,10 @@ class PieceEncoder:
 
     def whole(self, text: str) -> list[int]:
         """Ids as the library gives them."""
+        if self.library is None:
+            from tokenizers import Tokenizer
+
+            self.library = Tokenizer.from_file(self.path)
         return self.library.encode(text, add_special_tokens=False).ids
 
     def is_plain(self, text: str, kinds: np.ndarray) -> bool:

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from feedyard.llm.huffman import Codec, code_lengths
 from feedyard.llm.pieces import encoder
 from feedyard.llm.token_counts import slices
+from feedyard.llm.words import small_batches
 from feedyard.session import new_work_dir
 from feedyard.tables import read_table
 
@@ -38,8 +39,8 @@ def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
-        totals = np.zeros(max(end_id + 1, encode.library.get_vocab_size()), dtype=np.int64)
-        for batch in batches:
+        totals = np.zeros(max(end_id + 1, encode.size), dtype=np.int64)
+        for batch in small_batches(batches, "text"):
             texts = [t or "" for t in batch.column(0).to_pylist()]
             totals[end_id] += len(texts)
             for part in slices(texts):
@@ -53,7 +54,7 @@ def id_counts(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 def _coded(docs: DataFrame, tokenizer: str, end_id: int, lengths: np.ndarray) -> DataFrame:
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, codec = encoder(tokenizer), Codec(lengths)
-        for batch in batches:
+        for batch in small_batches(batches, "text"):
             texts = [t or "" for t in batch.column(2).to_pylist()]
             for part in slices(texts):
                 ids = [np.append(x, end_id) for x in encode.encode(texts[part])]
@@ -93,9 +94,9 @@ def stored_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("part int, doc_id long, n_tokens long, bits binary, checkpoints binary").parquet(f"{folder}/documents")
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Decode the files of ``folder``: ``part``, ``doc_id`` and ``ids`` (little-endian 32-bit integers) per document."""
-    stored = spark.read.parquet(f"{folder}/code").collect()
+def _decoded(spark: SparkSession, folder: str, name: str, kind: str, use: Callable[[np.ndarray], object]) -> DataFrame:
+    """Decode the files of ``folder``: ``part``, ``doc_id``, ``n_tokens``, and ``use(ids)`` as column ``name`` per document."""
+    stored = spark.read.parquet(f"{folder}/code").collect()  # a row for each id of the vocabulary at most
     lengths = np.zeros(max((r["id"] for r in stored), default=0) + 1, dtype=np.uint8)
     for row in stored:
         lengths[row["id"]] = row["bits"]
@@ -108,20 +109,21 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
             cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 ids = codec.decode(batch.column(3)[a:b].to_pylist(), batch.column(4)[a:b].to_pylist(), sizes[a:b].tolist())
-                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array([x.astype("<u4").tobytes() for x in ids], pa.binary())],
-                                                 ["part", "doc_id", "ids"])
+                yield pa.RecordBatch.from_arrays([batch.column(0)[a:b], batch.column(1)[a:b], pa.array([len(x) for x in ids], pa.int64()), pa.array([use(x) for x in ids])],
+                                                 ["part", "doc_id", "n_tokens", name])
 
-    return stored_documents(spark, folder).select("part", "doc_id", "n_tokens", "bits", "checkpoints").mapInArrow(decode, "part int, doc_id long, ids binary")
+    return stored_documents(spark, folder).select("part", "doc_id", "n_tokens", "bits", "checkpoints").mapInArrow(
+        decode, f"part int, doc_id long, n_tokens long, {name} {kind}")
 
 
-def token_index(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``folder`` back: where each document's ids start in the whole sequence, how many they are, their checksum."""
+def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents of ``folder`` with their ``ids`` as little-endian 32-bit integers."""
+    return _decoded(spark, folder, "ids", "binary", lambda ids: ids.astype("<u4").tobytes())
 
-    def checksum(column: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(x) for x in column.to_pylist()], pa.int64())
 
-    docs = read_token_files(spark, folder).select(
-        "part", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.arrow_udf(checksum, "long")("ids").alias("ids_crc32"))
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Read ``folder`` back: where each document's ids start in the whole sequence, how many they are, their checksum."""
+    docs = _decoded(spark, folder, "ids_crc32", "long", lambda ids: zlib.crc32(ids.astype("<u4").tobytes()))
     docs = docs.withColumn("_upto", F.expr("sum(n_tokens) OVER (PARTITION BY part ORDER BY doc_id, n_tokens, ids_crc32 ROWS UNBOUNDED PRECEDING)"))
     parts = stored_documents(spark, folder).groupBy("part").agg(F.sum("n_tokens").alias("_n"))  # a row for each part
     before = parts.select(F.col("part").alias("_part"), F.expr("sum(_n) OVER (ORDER BY part) - _n").alias("_before"))
