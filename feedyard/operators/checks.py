@@ -49,7 +49,7 @@ def missed_intervals(run_log: DataFrame, first_start: dt.datetime) -> DataFrame:
     """
     span = run_log.groupBy("job_name").agg(F.max("interval_end").alias("_last_end"))
     step = F.expr(f"make_dt_interval(0, 0, 0, {MICROS_PER_DAY // 1_000_000})")
-    expected = span.where(F.col("_last_end") > F.lit(first_start)).select(
+    expected = span.where(F.col("_last_end") >= F.lit(first_start) + step).select(
         "job_name",
         F.explode(
             F.sequence(F.lit(first_start), F.col("_last_end") - step, step)

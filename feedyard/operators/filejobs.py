@@ -462,7 +462,7 @@ def gpg_decrypt_files(files: DataFrame, target: str, report_path: str, gnupg_hom
                     try:
                         proc = subprocess.run(
                             ["gpg", "--batch", "--yes", "--quiet", "--decrypt"],
-                            input=bytes(content), capture_output=True, env=env, timeout=600,
+                            input=bytes(content), capture_output=True, env=env,
                         )
                     except (OSError, subprocess.SubprocessError) as exc:
                         out.append((path, plain_name, None, None, "failed", f"{type(exc).__name__}: {exc}"))
@@ -552,7 +552,7 @@ def land_feed_files(planned: DataFrame, landing_root: str, report_path: str,
             env = dict(os.environ, GNUPGHOME=gnupg_home or home)
             try:
                 proc = subprocess.run(["gpg", "--batch", "--yes", "--quiet", "--decrypt"], input=data,
-                                      capture_output=True, env=env, timeout=600)
+                                      capture_output=True, env=env)
             except (OSError, subprocess.SubprocessError) as exc:
                 return None, f"{type(exc).__name__}: {exc}"
         if proc.returncode != 0:

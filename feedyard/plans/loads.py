@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import WHITE_SPACE, strip_ws
@@ -161,17 +161,16 @@ def lookup_load(spark: SparkSession, tables: str, work: str | None = None) -> Da
     replaced as a whole (its pre-step), so a rerun duplicates nothing. Both
     writes evaluate the same deterministic plan (a scan joined with the
     broadcast or shuffled reduced lookup), and their observed counts add up
-    to the source total, which is checked. The source total is observed on
-    the source side of the first write's join, so no extra pass counts it.
+    to the source total, which is checked. The total comes from the source's
+    own row count, so it also holds when the lookup table is empty.
     Returns both sinks read back, with ``matched``.
     """
     work = work or new_work_dir(spark, "lookup_load")
-    seen = Observation("lookup_load_source")
-    src = accounts.records(spark, tables).observe(seen, F.count(F.lit(1)).alias("rows"))
+    src = accounts.records(spark, tables)
     enriched = lk.enrich_first_match(src, accounts.directory(spark, tables), [accounts.ACCOUNT_KEY],
                                      accounts.DIRECTORY_ORDER, accounts.DIRECTORY_COLUMNS, how="left")
     n_match = sinks.overwrite(enriched.where(F.col(lk.MATCHED)).drop(lk.MATCHED), work + "/match")
-    n_total = int(seen.get["rows"])
+    n_total = src.count()
     n_no_match = sinks.overwrite(enriched.where(~F.col(lk.MATCHED)).select(*src.columns), work + "/no_match")
     if n_match + n_no_match != n_total:
         raise RuntimeError(f"lookup sinks hold {n_match} + {n_no_match} rows, the source {n_total}")
