@@ -63,12 +63,16 @@ def profiled(docs: DataFrame, model: np.ndarray) -> DataFrame:
     return docs.withColumns({"n_tokens": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")).cast("long"), "domains": domain_posteriors(F.col("text"), model)})
 
 
-def _rate(steps: list[np.ndarray], least: float) -> Column:
-    """The rate after all steps taken so far, as one expression."""
-    rate = F.lit(1.0)
-    for step in steps:
-        rate = F.greatest(F.lit(least), rate - sum((F.col("domains")[i] * float(s) for i, s in enumerate(step)), F.lit(0.0)))
-    return rate
+def _rate(domains: Column, steps: list[np.ndarray], least: float) -> Column:
+    """The rate after all steps taken so far, as one expression that works ``domains`` out once."""
+
+    def after(p: Column) -> Column:
+        rate = F.lit(1.0)
+        for step in steps:
+            rate = F.greatest(F.lit(least), rate - sum((p[i] * float(s) for i, s in enumerate(step)), F.lit(0.0)))
+        return rate
+
+    return F.transform(F.array(domains), after)[0]
 
 
 def fit_rates(profiles: DataFrame, targets: list[float], least: float = 0.0, budget: float | None = None, most_steps: int = 40, tolerance: float = 1e-6) -> list[np.ndarray]:
@@ -89,7 +93,7 @@ def fit_rates(profiles: DataFrame, targets: list[float], least: float = 0.0, bud
     steps, now = [], sums[:n]
     while len(steps) < most_steps and np.abs(now - goal).max() > tolerance * goal.sum():
         steps.append(np.linalg.solve(overlap, now - goal))
-        now = np.array(profiles.select("n_tokens", "domains", _rate(steps, least).alias("r")).agg(*(F.sum(F.col("r") * F.col("n_tokens") * d[i]) for i in range(n))).first(), dtype=float)
+        now = np.array(profiles.select("n_tokens", "domains", _rate(d, steps, least).alias("r")).agg(*(F.sum(F.col("r") * F.col("n_tokens") * d[i]) for i in range(n))).first(), dtype=float)
     return steps
 
 
@@ -108,7 +112,7 @@ def document_rates(spark: SparkSession, tables: str) -> DataFrame:
     profiled(docs, model).select("doc_id", "source", "n_tokens", "domains").write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")
     steps = fit_rates(profiles, list(LANGUAGE_TARGETS.values()))
-    return profiles.select("doc_id", "source", "n_tokens", *(F.col("domains")[i].alias(f"p_{name}") for i, name in enumerate(names)), _rate(steps, 0.0).alias("rate"))
+    return profiles.select("doc_id", "source", "n_tokens", *(F.col("domains")[i].alias(f"p_{name}") for i, name in enumerate(names)), _rate(F.col("domains"), steps, 0.0).alias("rate"))
 
 
 def mixed(docs: DataFrame, targets: dict[str, float]) -> DataFrame:
@@ -119,10 +123,13 @@ def mixed(docs: DataFrame, targets: dict[str, float]) -> DataFrame:
     spark, names = docs.sparkSession, list(targets)
     model = fit_domains(labelled_languages(docs), names)
     folder = new_work_dir(spark, "mixing")
-    profiled(docs, model).select("n_tokens", "domains").write.parquet(f"{folder}/profiles")
-    steps = fit_rates(spark.read.parquet(f"{folder}/profiles"), list(targets.values()), least=1.0)
-    rate = profiled(docs.withColumnsRenamed({c: f"_doc_{c}" for c in ("n_tokens", "domains") if c in docs.columns}), model).withColumn("_rate", _rate(steps, 1.0))
+    profiled(docs.select("text"), model).select("n_tokens", "domains").write.parquet(f"{folder}/profiles")
+    steps = fit_rates(spark.read.parquet(f"{folder}/profiles"), list(targets.values()), least=1.0, tolerance=1e-3)
     part = F.pmod(F.xxhash64("doc_id", F.lit("copies")), F.lit(1 << 20)) / float(1 << 20)
-    copies = (F.floor("_rate") + (part < F.col("_rate") - F.floor("_rate")).cast("int")).cast("int")
-    return (rate.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy", "_rate", "n_tokens", "domains")
-            .withColumnsRenamed({f"_doc_{c}": c for c in ("n_tokens", "domains")}).select(*docs.columns))
+
+    def copies(rate: Column) -> Column:
+        return (F.floor(rate) + (part < rate - F.floor(rate)).cast("int")).cast("int")
+
+    rate = _rate(domain_posteriors(F.col("text"), model), steps, 1.0)
+    copy = F.explode(F.sequence(F.lit(1), F.transform(F.array(rate), copies)[0]))
+    return docs.select("*", copy.alias("_copy")).select(*docs.columns)
