@@ -101,11 +101,13 @@ def store_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.parquet(path)
 
 
-def write_blobs(df: DataFrame, root: str, key_col: str, content_col: str = "content") -> DataFrame:
-    """Write each row's bytes to ``root/<key>``; returns ``REPORT_SCHEMA`` rows (lazy).
+def write_blobs(df: DataFrame, root: str, key_col: str, content_col: str = "content",
+                carry: Sequence[str] = ()) -> DataFrame:
+    """Write each row's bytes to ``root/<key>``; returns ``REPORT_SCHEMA`` rows with the ``carry`` columns (lazy).
 
     Rows with the same key must carry the same bytes (writes are idempotent).
     """
+    carry = list(carry)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,11 +119,29 @@ def write_blobs(df: DataFrame, root: str, key_col: str, content_col: str = "cont
                     out.append((key, len(data), _digest(data), "written", None))
                 except Exception as exc:  # reported per file, the job goes on
                     out.append((key, None, None, "error", f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame(out, columns=["key", "n_bytes", "sha256", "status", "error"])
+            report = pd.DataFrame(out, columns=["key", "n_bytes", "sha256", "status", "error"])
+            yield report.assign(**{c: batch[c].to_numpy() for c in carry})
+
+    schema = ", ".join([REPORT_SCHEMA, *(f"{c} {df.schema[c].dataType.simpleString()}" for c in carry)])
+    return df.select(F.col(key_col).alias("_key"), F.col(content_col).alias("_content"), *carry).mapInPandas(run, schema)
+
+
+def with_name_taken(files: DataFrame, name: str = "name") -> DataFrame:
+    """Add ``taken_by``: the first path (by order) of a name that several paths share, null for that path itself.
+
+    Files land under their names, so only one path of a name can be written;
+    the others are reported and their sources kept. Only names and paths are shuffled to find them.
+    """
+    shared = files.groupBy(name).agg(F.min("path").alias("_first"), F.max("path").alias("_last")).where("_first != _last")
+    joined = files.join(shared.select(name, "_first"), name, "left")
+    return joined.withColumn("taken_by", F.when(F.col("path") != F.col("_first"), F.col("_first"))).drop("_first")
 
-    return df.select(F.col(key_col).alias("_key"), F.col(content_col).alias("_content")).mapInPandas(
-        run, REPORT_SCHEMA
-    )
+
+def _not_written(files: DataFrame, name: str = "name") -> DataFrame:
+    """Report rows of the files whose name another path has taken."""
+    return files.where("taken_by IS NOT NULL").select(
+        "path", F.col(name).alias("name"), F.lit("error").alias("status"), F.lit(None).cast("bigint").alias("n_bytes"),
+        F.lit(None).cast("string").alias("sha256"), F.concat(F.lit("name taken by "), "taken_by").alias("error"))
 
 
 def stage_payloads(payloads: DataFrame, root: str) -> DataFrame:
@@ -135,7 +155,8 @@ def copy_files(files: DataFrame, target: str, report_path: str, existing_names:
     """Copy ``(path, name, content)`` rows to ``target/<name>``, skipping names the target holds.
 
     Returns ``(path, name, status, n_bytes, sha256, error)`` with status
-    'copied', 'skipped' or 'error'. When nothing is copied the outcome is
+    'copied', 'skipped' or 'error'; of several paths with one name the first is
+    copied and the others are errors. When nothing is copied the outcome is
     'no files': an error under the 'fail' policy.
     """
     sel = files.select("path", "name", "content")
@@ -144,14 +165,13 @@ def copy_files(files: DataFrame, target: str, report_path: str, existing_names:
         sel = sel.join(held, sel["name"] == held["_held"], "left").withColumn("_skip", F.col("_held").isNotNull())
     else:
         sel = sel.withColumn("_skip", F.lit(False))
-    todo = sel.where(~F.col("_skip"))
-    written = write_blobs(todo.withColumn("_key", F.col("name")), target, "_key")
-    names = todo.select("path", "name").distinct()
-    done = written.distinct().join(names, written["key"] == names["name"]).select(
+    todo = with_name_taken(sel.where(~F.col("_skip")))
+    written = write_blobs(todo.where("taken_by IS NULL"), target, "name", carry=["path", "name"])
+    done = written.select(
         "path", "name",
         F.when(F.col("status") == "written", "copied").otherwise(F.col("status")).alias("status"),
         "n_bytes", "sha256", "error",
-    )
+    ).unionByName(_not_written(todo))
     skipped = sel.where(F.col("_skip")).select(
         "path", "name", F.lit("skipped").alias("status"), F.lit(None).cast("bigint").alias("n_bytes"),
         F.lit(None).cast("string").alias("sha256"), F.lit(None).cast("string").alias("error"),
@@ -169,7 +189,8 @@ def move_files(files: DataFrame, target: str, report_path: str, owned_root: str)
     ``owned_root``, a folder the calling run created (its staging area), are
     deleted, and only after the copy is complete and has the source's length;
     any other source is copied, kept and reported 'copied'. A retried task
-    whose source is already gone reports the copy that exists.
+    whose source is already gone reports the copy that exists. Of several
+    paths with one name the first is moved; the others stay and are errors.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -196,8 +217,9 @@ def move_files(files: DataFrame, target: str, report_path: str, owned_root: str)
             yield pd.DataFrame(out, columns=["path", "name", "n_bytes", "sha256", "status", "error"])
 
     schema = "path string, name string, n_bytes bigint, sha256 string, status string, error string"
-    report = files.select("path", "name", "source_uri").distinct().mapInPandas(run, schema)
-    return store_report(report, report_path)
+    todo = with_name_taken(files.select("path", "name", "source_uri").distinct())
+    report = todo.where("taken_by IS NULL").select("path", "name", "source_uri").mapInPandas(run, schema)
+    return store_report(report.unionByName(_not_written(todo)), report_path)
 
 
 def member_is_unsafe(member: str) -> bool:
@@ -209,8 +231,8 @@ def member_is_unsafe(member: str) -> bool:
 
 
 def _archive_folder(path: str) -> str:
-    base = path.rstrip("/").rsplit("/", 1)[-1]
-    return base.rsplit(".", 1)[0] if "." in base else base
+    """An archive's own folder below the target: its whole path, so that archives of one name stay apart."""
+    return posixpath.normpath("/" + path.split("://", 1)[-1]).lstrip("/")
 
 
 def zip_members(archives: DataFrame, target: str | None = None, member_filter: str | None = None) -> DataFrame:
@@ -218,7 +240,7 @@ def zip_members(archives: DataFrame, target: str | None = None, member_filter: s
 
     Members are streamed out of the archive (stored or deflated) while being
     hashed; with ``target`` set, safe members are written to
-    ``target/<archive stem>/<member>``. Unsafe members (absolute, or with a
+    ``target/<archive path>/<member>``. Unsafe members (absolute, or with a
     '..' segment) are reported as 'rejected' and never written.
     """
     import re
@@ -373,19 +395,16 @@ def encrypt_files(files: DataFrame, target: str, key: bytes, report_path: str, s
     written; sources elsewhere are kept.
     """
     root = _required_root(owned_root) if remove_plaintext else None
-    enc = files.select(
-        "path", "name",
+    enc = with_name_taken(files.select("path", "name", "content")).select(
+        "path", "name", "taken_by",
         F.concat("name", F.lit(suffix)).alias("encrypted_name"),
         F.length("content").cast("bigint").alias("plain_bytes"),
         F.aes_encrypt("content", F.lit(key), F.lit("GCM")).alias("content"),
     )
-    written = write_blobs(enc, target, "encrypted_name")
-    joined = written.join(enc.select("path", "name", "encrypted_name", "plain_bytes"),
-                          written["key"] == F.col("encrypted_name"))
-    report = store_report(
-        joined.select("path", "name", "encrypted_name", F.col("plain_bytes").alias("n_bytes"), "status", "error"),
-        report_path,
-    )
+    written = write_blobs(enc.where("taken_by IS NULL"), target, "encrypted_name", carry=["path", "name", "plain_bytes"])
+    done = written.select("path", "name", F.col("key").alias("encrypted_name"), F.col("plain_bytes").alias("n_bytes"), "status", "error")
+    taken = _not_written(enc).withColumn("encrypted_name", F.concat("name", F.lit(suffix))).drop("sha256")
+    report = store_report(done.unionByName(taken), report_path)
     if remove_plaintext:
         _delete_after_success(report, "path", root)
     return report
@@ -405,12 +424,12 @@ def decrypt_files(files: DataFrame, target: str, key: bytes, report_path: str,
         F.regexp_replace("name", r"\.[^.]*$", "").alias("plain_name"),
         F.try_aes_decrypt("content", F.lit(key), F.lit("GCM")).alias("content"),
     )
-    ok = dec.where(F.col("content").isNotNull())
-    written = write_blobs(ok, target, "plain_name")
-    done = written.join(ok.select("path", "plain_name"), written["key"] == F.col("plain_name")).select(
-        "path", F.col("plain_name").alias("name"), "n_bytes", "sha256",
+    ok = with_name_taken(dec.where(F.col("content").isNotNull()), "plain_name")
+    written = write_blobs(ok.where("taken_by IS NULL"), target, "plain_name", carry=["path"])
+    done = written.select(
+        "path", F.col("key").alias("name"), "n_bytes", "sha256",
         F.when(F.col("status") == "written", "decrypted").otherwise(F.col("status")).alias("status"), "error",
-    )
+    ).unionByName(_not_written(ok, "plain_name"))
     failed = dec.where(F.col("content").isNull()).select(
         "path", F.col("plain_name").alias("name"), F.lit(None).cast("bigint").alias("n_bytes"),
         F.lit(None).cast("string").alias("sha256"), F.lit("failed").alias("status"),
@@ -600,12 +619,14 @@ def land_feed_files(planned: DataFrame, landing_root: str, report_path: str,
     return store_report(planned.select(*cols).mapInPandas(run, schema), report_path)
 
 
-def copy_to_targets(pairs: DataFrame, payloads: DataFrame, target_roots: dict[str, str],
+def copy_to_targets(pairs: DataFrame, payloads: DataFrame, target_roots: dict[str, str], other_roots: str,
                     report_path: str) -> DataFrame:
     """Copy the bytes of ``(target, name)`` pairs to each target's root folder.
 
-    ``payloads`` gives ``(name, content)``; a name without fetched bytes is
-    reported 'not_fetched'. Writes go under a temporary name and are renamed.
+    A target that ``target_roots`` lacks gets a folder named by its digest
+    below ``other_roots``. ``payloads`` gives ``(name, content)``; a name
+    without fetched bytes is reported 'not_fetched'. Writes go under a
+    temporary name and are renamed.
     """
     roots = dict(target_roots)
     data = payloads.select("name", "content").dropDuplicates(["name"])
@@ -620,7 +641,8 @@ def copy_to_targets(pairs: DataFrame, payloads: DataFrame, target_roots: dict[st
                     continue
                 body = bytes(content)
                 try:
-                    write_bytes(join_key(roots[target], name), body)
+                    root = roots.get(target) or join_key(other_roots, _digest(target.encode()))
+                    write_bytes(join_key(root, name), body)
                     out.append((target, name, len(body), _digest(body), "copied", None))
                 except Exception as exc:  # reported per file, the job goes on
                     out.append((target, name, None, None, "error", f"{type(exc).__name__}: {exc}"))

@@ -6,18 +6,15 @@ raw listing holds one row per file per poll; ``file_facts`` collapses it with
 one aggregation keyed by ``(feed, path)``.
 
 Routing gives each file to every spec of its feed whose regex it matches.
-Specs are configuration (a handful of rows per feed), so they are collected
-once, after a size check, and compiled into literal expressions: each file is
-tested against every spec's pattern in one projection, with no join and no
-per-row pattern compilation. A spec without a regex is the feed's catch-all
-and takes the files no other spec of its feed claims.
+Files are joined with the specs of their feed and kept where the pattern
+matches. A spec without a regex is the feed's catch-all and takes the files no
+other spec of its feed claims.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,28 +28,11 @@ DEFAULT_DECRYPT = False
 DEFAULT_IMPORT = True
 DEFAULT_DATE_FORMAT = "%Y-%m"
 
-# Upper bound on the number of specs (or mirror targets) compiled into one plan.
-MAX_CONFIG_ROWS = 10_000
-
 # The lower bound used when a job has never run, and the default upper bound.
 EARLIEST = dt.datetime(1900, 1, 1, tzinfo=dt.timezone.utc)
 LATEST = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
 
 
-@dataclass(frozen=True)
-class FeedSpec:
-    spec_id: int
-    feed: str
-    spec: str
-    search_expr: str | None
-    unzipped_search_expr: str | None
-    directory_pattern: str
-    unzip: bool
-    gpg_decrypt: bool
-    import_file: bool
-    output_date_format: str
-
-
 def effective_specs(specs: DataFrame) -> DataFrame:
     """Specs with NULL flags and formats replaced by the feed defaults."""
     return specs.select(
@@ -64,14 +44,6 @@ def effective_specs(specs: DataFrame) -> DataFrame:
     )
 
 
-def collect_specs(specs: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[FeedSpec]:
-    """Collect the (small) spec table to compile it into expressions; refuses oversized tables."""
-    rows = effective_specs(specs).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} feed specs; routing compiles specs into the plan")
-    return [FeedSpec(**r.asDict()) for r in rows]
-
-
 def file_time(mtime: str = "mtime", modify: str = "modify") -> Column:
     """A listed entry's time: its mtime, else the parsed compact ``modify`` fact."""
     return F.coalesce(F.col(mtime), parse_compact_time(modify))
@@ -119,64 +91,27 @@ def with_interval(files: DataFrame, anchor_hour: int = 12, time_col: str = "file
     )
 
 
-def _matching_spec_ids(specs: Sequence[FeedSpec]) -> Column:
-    hits = [
-        F.when((F.col("feed") == F.lit(s.feed)) & F.col("name").rlike(s.search_expr), F.lit(s.spec_id))
-        for s in specs
-        if s.search_expr is not None
-    ]
-    if not hits:
-        return F.array().cast("array<bigint>")
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
-
-
-def _catch_all_ids(specs: Sequence[FeedSpec]) -> Column:
-    by_feed: dict[str, list[int]] = {}
-    for s in specs:
-        if s.search_expr is None:
-            by_feed.setdefault(s.feed, []).append(s.spec_id)
-    expr = F.array().cast("array<bigint>")
-    for feed, ids in by_feed.items():
-        expr = F.when(F.col("feed") == F.lit(feed), F.array(*[F.lit(i) for i in ids])).otherwise(expr)
-    return expr
-
-
-def route(files: DataFrame, specs: Sequence[FeedSpec], catch_all: bool = True,
-          only_catch_all: bool = False) -> DataFrame:
+def route(files: DataFrame, specs: DataFrame, catch_all: bool = True, only_catch_all: bool = False) -> DataFrame:
     """One row per (file, spec) the file is routed to, with ``spec_id`` added.
 
     A file goes to every regex spec of its feed whose pattern it contains a
     match of (Java regex, case-sensitive, unanchored). With ``catch_all``,
     files no regex spec claims go to the feed's catch-all spec(s), if any.
     """
-    matched = _matching_spec_ids(specs)
-    if only_catch_all:
-        ids = F.when(F.size(matched) == 0, _catch_all_ids(specs)).otherwise(F.array().cast("array<bigint>"))
-    elif catch_all:
-        ids = F.when(F.size(matched) > 0, matched).otherwise(_catch_all_ids(specs))
-    else:
-        ids = matched
-    return files.withColumn("spec_id", F.explode(ids))
-
-
-def spec_frame(spark, specs: Sequence[FeedSpec]) -> DataFrame:
-    """The collected specs as a DataFrame again (small by construction, safe to broadcast)."""
-    schema = (
-        "spec_id bigint, feed string, spec string, search_expr string, unzipped_search_expr string, "
-        "directory_pattern string, unzip boolean, gpg_decrypt boolean, import_file boolean, "
-        "output_date_format string"
-    )
-    rows = [tuple(getattr(s, f) for f in FeedSpec.__dataclass_fields__) for s in specs]
-    return spark.createDataFrame(rows, schema)
+    patterns = specs.where("search_expr IS NOT NULL").select(F.col("feed").alias("_feed"), "spec_id", F.col("search_expr").alias("_expr"))
+    match = (F.col("feed") == F.col("_feed")) & F.rlike(F.col("name"), F.col("_expr"))
+    claimed = files.join(patterns, match).select(*files.columns, "spec_id")
+    if not catch_all and not only_catch_all:
+        return claimed
+    rest = specs.where("search_expr IS NULL").select("feed", "spec_id")
+    left = files.join(patterns.drop("spec_id"), match, "left_anti").join(rest, "feed").select(*files.columns, "spec_id")
+    return left if only_catch_all else claimed.unionByName(left)
 
 
-def with_spec(routed: DataFrame, spark, specs: Sequence[FeedSpec], columns: Sequence[str]) -> DataFrame:
-    """Attach spec attributes to routed files by a broadcast join on ``spec_id``."""
-    frame = spec_frame(spark, specs).select("spec_id", *[c for c in columns if c != "spec_id"])
-    clash = [c for c in columns if c in routed.columns and c != "spec_id"]
-    frame = frame.select("spec_id", *[F.col(c).alias(f"spec_{c}") if c in clash else F.col(c)
-                                      for c in columns if c != "spec_id"])
-    return routed.join(F.broadcast(frame), "spec_id")
+def with_spec(routed: DataFrame, specs: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Attach spec attributes to routed files; a name that ``routed`` has already gets the prefix ``spec_``."""
+    named = [F.col(c).alias(f"spec_{c}") if c in routed.columns else F.col(c) for c in columns if c != "spec_id"]
+    return routed.join(specs.select("spec_id", *named), "spec_id")
 
 
 def landing_dir(date_ts: Column, type_text: str = "csv") -> Column:
@@ -186,21 +121,23 @@ def landing_dir(date_ts: Column, type_text: str = "csv") -> Column:
     )
 
 
-def mirror_pairs(names: DataFrame, targets: Sequence[str], target_listing: DataFrame) -> DataFrame:
+def mirror_pairs(names: DataFrame, target_listing: DataFrame) -> DataFrame:
     """Every (target, name) pair with ``present`` = the target already lists that exact name.
 
-    Targets are a short configured list (size-checked by the caller); names are
-    paired with them by exploding a literal array, then one equi-join on
+    All targets stand in one row, which every name meets; one equi-join on
     ``(target, name)`` against the targets' listing marks what exists.
     """
-    pairs = names.select(F.explode(F.array(*[F.lit(t) for t in targets])).alias("target"), "name")
+    targets = target_listing.agg(F.collect_set("target").alias("_targets"))
+    pairs = names.select("name").crossJoin(targets).select(F.explode("_targets").alias("target"), "name")
     held = target_listing.select("target", "name").distinct().withColumn("present", F.lit(True))
     joined = pairs.join(held, ["target", "name"], "left")
     return joined.select("target", "name", F.coalesce("present", F.lit(False)).alias("present"))
 
 
-def collect_targets(target_listing: DataFrame, limit: int = MAX_CONFIG_ROWS) -> list[str]:
-    rows = target_listing.select("target").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} mirror targets")
-    return sorted(r[0] for r in rows)
+def pending_names(names: DataFrame, target_listing: DataFrame) -> DataFrame:
+    """Per target, how many of the distinct ``names`` it does not hold (``pending``): all names less those it holds."""
+    held = target_listing.select("target", "name").distinct()
+    listed = names.where(F.col("name").isNotNull()).select("name", F.lit(1).alias("_listed"))
+    per_target = held.join(listed, "name", "left").groupBy("target").agg(F.count("_listed").alias("_held"))
+    total = listed.agg(F.count(F.lit(1)).alias("_total"))
+    return per_target.crossJoin(total).select("target", (F.col("_total") - F.col("_held")).alias("pending"))

@@ -64,16 +64,34 @@ def overwrite(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int
     return write_counted(df, run)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> int:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a table (or anything else) is stored at ``path``, on any file system Spark reads."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()).exists(where)
+
+
+def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], covered: DataFrame | None = None) -> int:
+    """Replace the partitions present in ``df`` (dynamic partition overwrite); returns rows written.
 
     A rerun with the same rows leaves the table unchanged, and partitions the
-    rows do not touch are left alone.
+    rows do not touch are left alone. ``covered`` holds the partition values
+    that the run is about: those without rows in ``df`` are emptied, so a
+    reload that yields nothing keeps no old rows.
     """
     def run(d: DataFrame) -> None:
         d.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
-    return write_counted(df, run)
+    spark, keys, emptied = df.sparkSession, list(partition_by), []
+    if covered is not None and table_exists(spark, path):
+        held = spark.read.schema(df.schema).parquet(path).select(*keys).distinct()
+        emptied = held.join(covered.select(*keys), keys, "left_semi").join(df.select(*keys), keys, "left_anti").select(
+            *[F.col(k).cast("string") for k in keys]).collect()
+    written = write_counted(df, run)
+    folder_of = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    nothing = spark.createDataFrame([], df.drop(*keys).schema)
+    for row in emptied:
+        nothing.write.mode("overwrite").parquet("/".join([path, *(folder_of(k, row[k]) for k in keys)]))
+    return written
 
 
 # Writer options for comma-separated text that reads back to the same values:

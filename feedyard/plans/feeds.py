@@ -31,9 +31,9 @@ def listing(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "inbound_listing")
 
 
-def specs(spark: SparkSession, tables: str) -> list[mf.FeedSpec]:
+def specs(spark: SparkSession, tables: str) -> DataFrame:
     use_utc(spark)
-    return mf.collect_specs(read_table(spark, tables, "feed_specs"))
+    return mf.effective_specs(read_table(spark, tables, "feed_specs"))
 
 
 def latest_listing_per_path(spark: SparkSession, tables: str) -> DataFrame:
@@ -95,24 +95,24 @@ def filter_files_by_mtime(spark: SparkSession, tables: str, lo: dt.datetime = RU
 
 def route_files(spark: SparkSession, tables: str) -> DataFrame:
     """Every (spec, file) pair where the file's name matches the spec's regex, any time."""
-    spec_list = specs(spark, tables)
-    routed = mf.route(mf.distinct_files(listing(spark, tables)), spec_list, catch_all=False)
-    routed = mf.with_spec(routed, spark, spec_list, ["spec"])
+    feed_specs = specs(spark, tables)
+    routed = mf.route(mf.distinct_files(listing(spark, tables)), feed_specs, catch_all=False)
+    routed = mf.with_spec(routed, feed_specs, ["spec"])
     return routed.select("spec_id", "spec", "feed", "path").distinct()
 
 
 def route_unmatched_files(spark: SparkSession, tables: str) -> DataFrame:
     """Files no regex spec of their feed claims, given to the feed's catch-all spec."""
-    spec_list = specs(spark, tables)
-    routed = mf.route(mf.distinct_files(listing(spark, tables)), spec_list, only_catch_all=True)
+    feed_specs = specs(spark, tables)
+    routed = mf.route(mf.distinct_files(listing(spark, tables)), feed_specs, only_catch_all=True)
     return routed.select("spec_id", "path").distinct()
 
 
 def overlapping_routes(spark: SparkSession, tables: str) -> DataFrame:
     """Files that several specs claim, and how many of those specs decrypt (and so delete) them."""
-    spec_list = specs(spark, tables)
-    routed = mf.route(mf.distinct_files(listing(spark, tables)), spec_list, catch_all=False)
-    routed = mf.with_spec(routed.select("feed", "path", "spec_id").distinct(), spark, spec_list, ["gpg_decrypt"])
+    feed_specs = specs(spark, tables)
+    routed = mf.route(mf.distinct_files(listing(spark, tables)), feed_specs, catch_all=False)
+    routed = mf.with_spec(routed.select("feed", "path", "spec_id").distinct(), feed_specs, ["gpg_decrypt"])
     per_file = routed.groupBy("feed", "path").agg(
         F.count(F.lit(1)).alias("n_specs"), F.count_if(F.col("gpg_decrypt")).alias("decrypting_specs")
     )
@@ -122,11 +122,11 @@ def overlapping_routes(spark: SparkSession, tables: str) -> DataFrame:
 def plan_feed_run(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO,
                   hi: dt.datetime = RUN_HI) -> DataFrame:
     """The manifest of one interval run: each selected file with every spec it is routed to."""
-    spec_list = specs(spark, tables)
+    feed_specs = specs(spark, tables)
     files = timed_files(spark, tables).where(mf.in_interval(F.col("file_time"), lo, hi))
-    routed = mf.route(files.select("feed", "path", "name"), spec_list)
+    routed = mf.route(files.select("feed", "path", "name"), feed_specs)
     routed = mf.with_spec(
-        routed, spark, spec_list,
+        routed, feed_specs,
         ["directory_pattern", "output_date_format", "import_file", "unzip", "gpg_decrypt",
          "search_expr", "unzipped_search_expr", "spec"],
     )
@@ -213,10 +213,10 @@ def plan_backfill(spark: SparkSession, tables: str, start: dt.datetime = FEED_ST
     plan with the interval computed per file; the landing date is the
     interval's start, never the clock of the run.
     """
-    spec_list = specs(spark, tables)
+    feed_specs = specs(spark, tables)
     files = timed_files(spark, tables).where(mf.in_interval(F.col("file_time"), start, end))
     files = mf.with_interval(files).select("feed", "path", "name", "interval_start")
-    routed = mf.with_spec(mf.route(files, spec_list), spark, spec_list, ["directory_pattern", "output_date_format"])
+    routed = mf.with_spec(mf.route(files, feed_specs), feed_specs, ["directory_pattern", "output_date_format"])
     return routed.withColumn("landing_dir", mf.landing_dir(F.col("interval_start")))
 
 
@@ -226,10 +226,10 @@ def spec_interval_counts(spark: SparkSession, tables: str) -> DataFrame:
     Shows which branch of a feed carries the load, interval by interval,
     before a catch-up run is scheduled.
     """
-    spec_list = specs(spark, tables)
+    feed_specs = specs(spark, tables)
     files = timed_files(spark, tables).where(mf.in_interval(F.col("file_time"), FEED_START, FEED_END))
     files = mf.with_interval(files).select("feed", "path", "name", "size", "interval_start")
-    routed = mf.route(files, spec_list)
+    routed = mf.route(files, feed_specs)
     return routed.groupBy("spec_id", "interval_start").agg(
         F.count(F.lit(1)).alias("n_files"), F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("total_bytes")
     )
@@ -269,9 +269,9 @@ def run_backfill(spark: SparkSession, tables: str, work: str | None = None,
     """
     work = work or new_work_dir(spark, "backfill_feed")
     spec_cols = ["unzip", "gpg_decrypt", "import_file", "search_expr", "unzipped_search_expr"]
-    spec_list = specs(spark, tables)
+    feed_specs = specs(spark, tables)
     plan = plan_backfill(spark, tables)
-    plan = mf.with_spec(plan, spark, spec_list, spec_cols)
+    plan = mf.with_spec(plan, feed_specs, spec_cols)
     plan.write.mode("overwrite").parquet(work + "/plan")
     stored = spark.read.parquet(work + "/plan")
     land_and_request_imports(spark, tables, stored, "interval_start", work, gnupg_home)
@@ -350,7 +350,7 @@ def _mirror(spark: SparkSession, tables: str, feed: str | None) -> DataFrame:
         files = files.where(F.col("feed") == feed)
     names = files.select("name").distinct()
     held = read_table(spark, tables, "target_listing")
-    return mf.mirror_pairs(names, mf.collect_targets(held), held)
+    return mf.mirror_pairs(names, held)
 
 
 def mirror_plan(spark: SparkSession, tables: str, feed: str = "remit_feed") -> DataFrame:
@@ -363,20 +363,23 @@ def mirror_files(spark: SparkSession, tables: str, feed: str = "remit_feed", tar
                  work: str | None = None) -> DataFrame:
     """Bring every mirror target up to date without overwriting what it holds.
 
-    The plan is stored first; then the fetched bytes of every 'copy' pair
-    are written to the target's root (``target_roots`` maps each target URI
-    to a writable folder; by default one folder per target under the run's
-    work folder) with a status per file. Returns the stored plan.
+    The plan is stored first; then the feed's fetched bytes of every 'copy'
+    pair are written to the target's root (``target_roots`` maps target URIs
+    to writable folders; other targets get a folder each under the run's work
+    folder) with a status per file. Where the feed lists a name under several
+    paths, the first path is copied. Returns the stored plan.
     """
     from feedyard.operators import filejobs as fj
 
     work = work or new_work_dir(spark, "mirror_files")
     mirror_plan(spark, tables, feed).write.mode("overwrite").parquet(work + "/plan")
     plan = spark.read.parquet(work + "/plan")
-    targets = mf.collect_targets(plan)
-    roots = target_roots or {t: f"{work}/targets/{i}" for i, t in enumerate(targets)}
-    fj.copy_to_targets(plan.where(F.col("action") == "copy"), read_table(spark, tables, "inbound_payloads"),
-                       roots, work + "/copied")
+    files = listing(spark, tables).where((F.col("kind") == "file") & (F.col("feed") == feed))
+    fetched = read_table(spark, tables, "inbound_payloads").select("path", "content")
+    listed = files.select("path", "name").join(fetched.select("path"), "path", "left_semi")
+    sources = listed.groupBy("name").agg(F.min("path").alias("path"))
+    fj.copy_to_targets(plan.where(F.col("action") == "copy"), fetched.join(sources, "path"), target_roots or {},
+                       work + "/targets", work + "/copied")
     return plan
 
 
@@ -386,8 +389,8 @@ def missing_at_targets(spark: SparkSession, tables: str) -> DataFrame:
 
 def pending_file_count(spark: SparkSession, tables: str) -> DataFrame:
     """Per target, the names still missing there and whether a mirror run has work to do."""
-    pairs = _mirror(spark, tables, None)
-    per_target = pairs.groupBy("target").agg(F.count_if(~F.col("present")).alias("pending"))
+    names = listing(spark, tables).where(F.col("kind") == "file").select("name").distinct()
+    per_target = mf.pending_names(names, read_table(spark, tables, "target_listing"))
     return per_target.select("target", "pending", (F.col("pending") > 0).alias("ready"))
 
 

@@ -44,8 +44,9 @@ def prepare_then_load(spark: SparkSession, tables: str, dest: str | None = None,
     dest = dest or new_work_dir(spark, "prepare_then_load") + "/dest"
     src = accounts.records(spark, tables)
     sinks.overwrite(src, dest, ["billing_cycle"])
+    reloaded = spark.range(1).select(F.lit(cycle).cast(src.schema["billing_cycle"].dataType).alias("billing_cycle"))
     for _ in range(runs):
-        sinks.replace_partitions(src.where(F.col("billing_cycle") == F.lit(cycle)), dest, ["billing_cycle"])
+        sinks.replace_partitions(src.where(F.col("billing_cycle") == F.lit(cycle)), dest, ["billing_cycle"], reloaded)
     stored = spark.read.schema(src.schema).parquet(dest)
     return stored.groupBy("billing_cycle").agg(F.count(F.lit(1)).alias("n_rows"))
 
@@ -118,38 +119,34 @@ def incremental_copy(spark: SparkSession, tables: str, dest: str | None = None,
                      run_log_path: str | None = None, job: str = COPY_JOB) -> DataFrame:
     """Copy rows changed since the last successful copy, then record the run.
 
-    The bound comes from a scalar subquery over the run log (run once by
-    Spark, no driver round trip); the run log gets its new row only after the
-    append succeeded, so a failed run leaves the bound where it was.
+    The job reads and extends one run log at ``run_log_path``, which starts as
+    a copy of the ``run_log`` table. A run's ``interval_end`` is the latest
+    change it has copied, not the clock, so rows that change during a copy are
+    left to the next one, and a run without changes copies nothing. The log
+    gets its new row only after the append succeeded, so a failed run leaves
+    the bound where it was.
     """
     use_utc(spark)
     work = new_work_dir(spark, "incremental_copy")
     dest = dest or work + "/dest"
     run_log_path = run_log_path or work + "/run_log"
-    log = read_table(spark, tables, "run_log")
-    src = accounts.records(spark, tables)
-    changed = spark.sql(
-        "SELECT r.* FROM {records} r WHERE r.updated_at > ("
-        " SELECT CAST(coalesce(max(interval_end), :earliest) AS TIMESTAMP_NTZ) FROM {log}"
-        " WHERE job_name = :job AND status = 'success')",
-        args={"job": job, "earliest": EARLIEST},
-        records=src,
-        log=log,
-    )
+    if not sinks.table_exists(spark, run_log_path):
+        read_table(spark, tables, "run_log").write.parquet(run_log_path)
+    log = spark.read.parquet(run_log_path)
+    bound = log.where((F.col("job_name") == job) & (F.col("status") == "success")).agg(
+        F.coalesce(F.max("interval_end"), F.lit(EARLIEST)).alias("bound"))
+    changed = spark.sql("SELECT r.* FROM {records} r WHERE r.updated_at > (SELECT CAST(bound AS TIMESTAMP_NTZ) FROM {bound})",
+                        records=accounts.records(spark, tables), bound=bound)
     started = dt.datetime.now(dt.timezone.utc)
     written = sinks.write_counted(changed, lambda d: d.write.mode("append").parquet(dest))
     finished = dt.datetime.now(dt.timezone.utc)
-    bound = spark.sql(
-        "SELECT coalesce(max(interval_end), :earliest) AS b FROM {log} WHERE job_name = :job AND status = 'success'",
-        args={"job": job, "earliest": EARLIEST}, log=log,
-    )
-    entry = bound.select(
-        F.lit(None).cast("bigint").alias("run_id"), F.lit(job).alias("job_name"),
-        F.col("b").alias("interval_start"), F.lit(finished).alias("interval_end"),
+    copied = spark.read.parquet(dest).agg(F.max("updated_at").cast("timestamp").alias("latest"))
+    entry = bound.crossJoin(copied).select(
+        F.lit(job).alias("job_name"), F.col("bound").alias("interval_start"), F.greatest("bound", "latest").alias("interval_end"),
         F.lit(started).alias("started_at"), F.lit(finished).alias("finished_at"),
-        F.lit("success").alias("status"), F.lit(written).cast("bigint").alias("rows_written"),
+        F.lit("success").alias("status"), F.lit(written).alias("rows_written"),
     )
-    log.unionByName(entry).write.mode("overwrite").parquet(run_log_path)
+    sinks.append_by_name(entry, run_log_path)
     return spark.read.parquet(dest)
 
 
@@ -251,9 +248,10 @@ def load_extract_files(spark: SparkSession, tables: str, dest: str | None = None
     bad = rows.where(F.col("reason").isNotNull()).select(
         F.col("file").alias("file_name"), F.col("record_line_no").alias("line_no"), "reason", F.col("text").alias("raw_text")
     )
+    files = extract_lines(spark, tables, PLAIN_ACCOUNT_CSV).select(F.col("file").alias("file_name")).distinct()
     for _ in range(runs):
-        sinks.replace_partitions(good, dest, ["file_name"])
-        sinks.replace_partitions(bad, quarantine, ["file_name"])
+        sinks.replace_partitions(good, dest, ["file_name"], files)
+        sinks.replace_partitions(bad, quarantine, ["file_name"], files)
     return spark.read.schema(good.schema).parquet(dest).select(*LOADED_COLUMNS)
 
 

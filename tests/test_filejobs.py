@@ -62,7 +62,7 @@ def test_unzip_refuses_members_that_escape(spark, work):
                       ("/r/A.ZIP", "/abs.csv"): "rejected", ("/r/A.ZIP", "sub/../../x.csv"): "rejected",
                       ("/r/A.ZIP", "dir/in.csv"): "extracted", ("/r/B.ZIP", "s.csv"): "extracted"}
     written = sorted(os.path.relpath(os.path.join(d, f), work + "/out") for d, _, fs in os.walk(work + "/out") for f in fs)
-    assert written == ["A/dir/in.csv", "A/ok.csv", "B/s.csv"]
+    assert written == ["r/A.ZIP/dir/in.csv", "r/A.ZIP/ok.csv", "r/B.ZIP/s.csv"]
     assert not os.path.exists(os.path.join(work, "evil.csv"))
 
 
@@ -115,6 +115,40 @@ def test_move_keeps_sources_outside_the_runs_own_folder(spark, work):
     assert open(os.path.join(work, "archive2", "y.csv"), "rb").read() == b"kept"
 
 
+def test_files_that_share_a_name_are_each_reported_and_none_is_lost(spark, work):
+    df = payloads(spark, [("/a/X", "X", b"1"), ("/b/X", "X", b"22"), ("/b/Y", "Y", b"3")])
+    want = {"/a/X": "copied", "/b/X": "error", "/b/Y": "copied"}
+    copied = fj.copy_files(df, work + "/t", work + "/copied").collect()
+    assert len(copied) == 3 and {r["path"]: r["status"] for r in copied} == want
+    assert fj.read_bytes(work + "/t/X") == b"1"
+
+    fj.store_report(fj.stage_payloads(df, work + "/staging"), work + "/staged")
+    manifest = df.select("path", "name", F.concat(F.lit(work + "/staging"), "path").alias("source_uri"))
+    moved = fj.move_files(manifest, work + "/archive", work + "/moved", owned_root=work + "/staging").collect()
+    assert {r["path"]: r["status"] for r in moved} == {"/a/X": "moved", "/b/X": "error", "/b/Y": "moved"}
+    assert fj.read_bytes(work + "/staging/b/X") == b"22" and not fj.exists(work + "/staging/a/X")
+
+    key = bytes(16)
+    sealed = fj.encrypt_files(df, work + "/sealed", key, work + "/encrypted").collect()
+    assert {r["path"]: r["status"] for r in sealed} == {"/a/X": "written", "/b/X": "error", "/b/Y": "written"}
+
+
+def test_archives_that_share_a_name_keep_their_members_apart(spark, work):
+    df = payloads(spark, [(f"/{d}/X.ZIP", "X.ZIP", make_zip([("m.csv", d.encode())])) for d in "ab"])
+    assert fj.unzip_files(df, work + "/out", work + "/r").where("status = 'extracted'").count() == 2
+    assert [fj.read_bytes(f"{work}/out/{d}/X.ZIP/m.csv") for d in "ab"] == [b"a", b"b"]
+
+
+def test_mirroring_copies_the_bytes_to_every_target(spark, work):
+    pairs = spark.createDataFrame([("t1", "X"), ("t2", "X"), ("t2", "gone")], "target string, name string")
+    data = payloads(spark, [("/a/X", "X", b"1")])
+    report = fj.copy_to_targets(pairs, data, {"t1": work + "/one"}, work + "/others", work + "/r").collect()
+    assert {(r["target"], r["name"]): r["status"] for r in report} == {
+        ("t1", "X"): "copied", ("t2", "X"): "copied", ("t2", "gone"): "not_fetched"}
+    assert fj.read_bytes(work + "/one/X") == b"1"
+    assert fj.read_files(spark, work + "/others").first()["content"] == b"1"
+
+
 def test_land_latest_wins_and_rerun_changes_nothing(spark, work):
     def t(hour):
         return dt.datetime(2024, 3, 1, hour, tzinfo=dt.timezone.utc)

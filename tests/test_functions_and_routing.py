@@ -100,9 +100,8 @@ def manifest_fixture(spark):
             ("feed", "/in/P_2.ZIP", "P_2.ZIP", dt.datetime(2024, 1, 2, 12, 0, 1))]
     files = spark.createDataFrame([(f, p, n, t.replace(tzinfo=UTC)) for f, p, n, t in rows],
                                   "feed string, path string, name string, file_time timestamp")
-    specs = [mf.FeedSpec(1, "feed", "one", "^P.*ZIP$", None, "/l/one", False, False, True, "%Y-%m"),
-             mf.FeedSpec(2, "feed", "two", "^P.*ZIP$", None, "/l/two", False, True, True, "%Y-%m"),
-             mf.FeedSpec(3, "feed", "misc", None, None, "/l/misc", False, False, False, "%Y-%m")]
+    specs = spark.createDataFrame([(1, "feed", "^P.*ZIP$"), (2, "feed", "^P.*ZIP$"), (3, "feed", None)],
+                                  "spec_id bigint, feed string, search_expr string")
     return files, specs
 
 
@@ -118,9 +117,22 @@ def test_interval_selection_and_routing(spark):
 
 def test_mirror_pairs_compare_exact_names(spark):
     files, _ = manifest_fixture(spark)
-    held = spark.createDataFrame([("t1", "P_0.ZIP"), ("t1", "p_1.zip"), ("t1", "P_0.ZIP ")], "target string, name string")
-    pairs = mf.mirror_pairs(files.select("name"), ["t1", "t2"], held)
+    held = spark.createDataFrame([("t1", "P_0.ZIP"), ("t1", "p_1.zip"), ("t1", "P_0.ZIP "), ("t2", "other")],
+                                 "target string, name string")
+    pairs = mf.mirror_pairs(files.select("name"), held)
     assert pairs.where(~F.col("present")).count() == 7
+    assert sorted(map(tuple, mf.pending_names(files.select("name"), held).collect())) == [("t1", 3), ("t2", 4)]
+
+
+def test_routing_and_mirroring_take_any_number_of_specs_and_targets(spark):
+    files, _ = manifest_fixture(spark)
+    n = 10_001
+    specs = spark.range(n).select(F.col("id").alias("spec_id"), F.lit("feed").alias("feed"),
+                                  F.format_string("^P_%d\\.ZIP$", "id").alias("search_expr"))
+    assert sorted((r["name"], r["spec_id"]) for r in mf.route(files, specs).collect()) == [
+        ("P_0.ZIP", 0), ("P_1.ZIP", 1), ("P_2.ZIP", 2)]
+    held = spark.range(n).select(F.format_string("t%d", "id").alias("target"), F.lit("P_0.ZIP").alias("name"))
+    assert mf.mirror_pairs(files.select("name"), held).where("NOT present").count() == 3 * n
 
 
 def test_readiness_is_first_cell_equal_to_one(spark):
