@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import lenient_int
+from feedyard.operators.sinks import overwrite
 from feedyard.operators.steps import apply_steps, count_steps
 from feedyard.plans.accounts import account_load_steps
-from feedyard.session import use_utc
+from feedyard.session import new_work_dir, use_utc
 from feedyard.sources import lines as ln
 from feedyard.tables import read_table
 
@@ -70,11 +71,6 @@ def extract_steps():
     return account_load_steps("AccountNumber", "Cycle", "FirstName", "LastName", "Address", "RenamedBillingCycle")
 
 
-def load_file_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """Plain account CSV extracts after the ordered load steps (rejected long rows left out)."""
-    return apply_steps(_good(_records(extract_lines(spark, tables, PLAIN_ACCOUNT_CSV))), extract_steps())
-
-
 def load_fixed_width_rows(spark: SparkSession, tables: str) -> DataFrame:
     """Fixed-width meter extracts after the same ordered load steps."""
     rows = ln.fixed_width_rows(extract_lines(spark, tables, FIXED_WIDTH_DAT), FIXED_WIDTHS, ACCOUNT_COLUMNS)
@@ -96,14 +92,20 @@ def load_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
-def quarantine_rows(spark: SparkSession, tables: str) -> DataFrame:
-    """CSV records that cannot be loaded: too many fields, or a quote open at the file's end."""
+def quarantine_rows(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
+    """Write CSV records that cannot be loaded to a quarantine table, and list them.
+
+    These have too many fields, or a quote open at the file's end. The table also
+    holds their text as written (``raw_text``).
+    """
+    dest = dest or new_work_dir(spark, "quarantine") + "/records"
     plain = extract_lines(spark, tables, ANY_CSV).where(~F.col("file").rlike(BANNERED_CSV))
     bannered = ln.skip_edges(extract_lines(spark, tables, BANNERED_CSV), first=1, last=1)
-    rows = _records(plain.unionByName(bannered))
-    return rows.where(F.col("reason").isNotNull()).select(
-        F.col("file").alias("file_name"), F.col("record_line_no").alias("line_no"), "reason"
-    )
+    rows = _records(plain.unionByName(bannered)).where(F.col("reason").isNotNull())
+    overwrite(rows.select(
+        F.col("file").alias("file_name"), F.col("record_line_no").alias("line_no"), "reason", F.col("text").alias("raw_text")
+    ), dest)
+    return spark.read.parquet(dest).drop("raw_text")
 
 
 def cast_cycle(spark: SparkSession, tables: str) -> DataFrame:

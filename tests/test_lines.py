@@ -1,5 +1,7 @@
 """The line-table CSV parser against a brute-force whole-file parser, on made-up extract lines."""
 
+import random
+
 import pytest
 
 from feedyard.sources import lines as ln
@@ -59,7 +61,7 @@ def brute_force(text: str):
             field, quoted = "", False
         elif c == "\n":
             fields.append(field)
-            if fields != [""]:
+            if fields != [""] or quoted:
                 records.append((start, fields, True))
             fields, field, quoted = [], "", False
             line_no += 1
@@ -70,7 +72,7 @@ def brute_force(text: str):
     fields.append(field)
     if in_quotes:
         records.append((start, None, False))
-    elif fields != [""]:
+    elif fields != [""] or quoted:
         records.append((start, fields, True))
     return records
 
@@ -127,11 +129,45 @@ def test_skip_edges_drops_first_and_last_line_per_file(spark):
     assert kept == [("f1", 2), ("f1", 3), ("f1", 4), ("f2", 2)]
 
 
-def test_prefix_rank_is_a_dense_position(spark):
-    rows = [("a", n) for n in (5, 1, 9, 100, 7)] + [("b", n) for n in (3, 2)]
-    df = spark.createDataFrame(rows, "file string, line_no bigint")
-    ranked = {(r["file"], r["line_no"]): r["rank"] for r in ln.prefix_rank(df, ["file"], "line_no", chunk=4).collect()}
-    assert ranked == {("a", 1): 1, ("a", 5): 2, ("a", 7): 3, ("a", 9): 4, ("a", 100): 5, ("b", 2): 1, ("b", 3): 2}
+def records_of(spark, files, columns, chunk=ln.CHUNK_LINES, **options):
+    rows = [(name, i, line) for name, text in files.items() for i, line in enumerate(text.split("\n"), start=1)]
+    lines = ln.normalise_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
+    out = ln.delimited_rows(lines, columns, chunk=chunk, **options)
+    return [tuple(r) for r in out.select("file", "record_line_no", "reason", *columns).orderBy("file", "record_line_no").collect()]
+
+
+@pytest.mark.parametrize("chunk", [1, 3, 8])
+def test_any_mix_of_quotes_matches_brute_force(spark, chunk):
+    # Made-up files of random quotes, separators and line ends.
+    draw = random.Random(chunk)
+    names = [f"c{i}" for i in range(60)]
+    files = {f"f{i:03}": "c0\n" + "".join(draw.choices('ab,"\n', [3, 1, 2, 3, 2], k=draw.randrange(40))) for i in range(300)}
+    want = []
+    for name, text in files.items():
+        for start, fields, closed in brute_force(text):
+            values = (fields + [""] * 60)[:60] if closed else None
+            want.append((name, start, None if closed else ln.OPEN_QUOTE, values))
+    got = records_of(spark, files, names, chunk, names=names)
+    assert [(f, n, reason, None if reason else v) for f, n, reason, *v in got] == want
+
+
+def test_bare_quotes_are_text(spark):
+    # Made-up part lists in which inches are written as quotes.
+    files = {"p": 'part,size\n5" pipe,x\n"6"" pipe"s,y\nbolt,"z"'}
+    assert records_of(spark, files, ["part", "size"]) == [
+        ("p", 2, None, '5" pipe', "x"), ("p", 3, None, '6" pipes', "y"), ("p", 4, None, "bolt", "z")]
+
+
+def test_other_separator_and_quote_with_given_names(spark):
+    files = {"p": "1|'a|b\nit''s'\n\n2|\"c,d"}
+    got = records_of(spark, files, ["id", "note"], dialect=ln.Dialect("|", "'"), names=["id", "note"])
+    assert got == [("p", 1, None, "1", "a|b\nit's"), ("p", 4, None, "2", '"c,d')]
+
+
+def test_very_long_lines(spark):
+    wide = ",".join(['"a""b"'] * 50_000) + ',"' + "x" * 1_000_000
+    got = records_of(spark, {"w": wide + '\ny"'}, ["f0"], names=[f"f{i}" for i in range(2)])
+    assert got == [("w", 1, ln.TOO_MANY_FIELDS, 'a"b')]
 
 
 def test_fixed_width_keeps_padding_and_short_lines(spark):
@@ -209,3 +245,17 @@ def test_split_text_files_parse_like_python_csv(spark, tmp_path):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert got == sorted(tuple(r) for r in rows)
+
+
+def test_quarantine_table_keeps_raw_text(spark, tmp_path):
+    from feedyard.plans.extracts import quarantine_rows
+
+    # Made-up extracts with one over-long record and one quote that never closes.
+    rows = [("acct_20240101_a.csv", i, line) for i, line in enumerate(["a,b", '1,"x', 'y",3', "1,2", '4,"open', "5,6"], start=1)]
+    tables = str(tmp_path / "tables")
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(tables + "/extract_lines.parquet")
+    out = quarantine_rows(spark, tables, str(tmp_path / "bad"))
+    assert sorted(tuple(r) for r in out.collect()) == [
+        ("acct_20240101_a.csv", 2, ln.TOO_MANY_FIELDS), ("acct_20240101_a.csv", 5, ln.OPEN_QUOTE)]
+    kept = spark.read.parquet(str(tmp_path / "bad"))
+    assert {r["line_no"]: r["raw_text"] for r in kept.collect()} == {2: '1,"x\ny",3', 5: '4,"open'}
