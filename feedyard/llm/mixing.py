@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from feedyard.session import new_work_dir
 from feedyard.tables import read_table
 
-#: Characters whose frequencies tell the domains apart.
-CHARACTERS = "abcdefghijklmnopqrstuvwxyzäöüßéèêçñóí"
+#: Characters whose frequencies tell the domains apart, roughly from frequent to rare.
+CHARACTERS = "eainrstoludcmhpgbfvqwkzyjxéäüóíñößèçê"
 #: Neighbouring characters depend on each other, so each counts as this part of an observation.
 WEIGHT = 0.1
 #: Labelled rows that the classifier is fitted on at most, chosen by a hash of their id.
@@ -28,16 +28,25 @@ FIT_ROWS = 20_000
 LANGUAGE_TARGETS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
 
 
-def _uses(text: Column, characters: str) -> list[Column]:
-    """How often each character occurs."""
-    return [F.length(text) - F.length(F.replace(text, F.lit(c), F.lit(""))) for c in characters]
+def _uses(text: Column, characters: str) -> Column:
+    """How often each character occurs, as an array.
+
+    Each character is taken out of what the ones before it left, so the later ones have little text to search.
+    """
+    start = F.struct(F.lower(F.coalesce(text, F.lit(""))).alias("rest"), F.array().cast("array<int>").alias("sizes"))
+    left = F.aggregate(
+        F.array(*(F.lit(c) for c in characters)), start,
+        lambda done, c: F.struct(F.replace(done["rest"], c, F.lit("")).alias("rest"),
+                                 F.concat(done["sizes"], F.array(F.octet_length(done["rest"]))).alias("sizes")),
+        lambda done: F.concat(done["sizes"], F.array(F.octet_length(done["rest"]))))
+    widths = [float(len(c.encode())) for c in characters]
+    return F.transform(F.array(left), lambda sizes: F.array(*((sizes[i] - sizes[i + 1]) / w for i, w in enumerate(widths))))[0]
 
 
 def fit_domains(labelled: DataFrame, domains: list[str], characters: str = CHARACTERS) -> np.ndarray:
     """Log shares of each character in each domain (one row each), from rows ``(text, domain)``; last, the domain's log share."""
-    text = F.lower(F.coalesce("text", F.lit("")))
-    counted = labelled.where(F.col("domain").isin(domains)).select("domain", *(c.alias(f"c{i}") for i, c in enumerate(_uses(text, characters))))
-    rows = {r["domain"]: r for r in counted.groupBy("domain").agg(F.count("*").alias("n"), *(F.sum(f"c{i}").alias(f"c{i}") for i in range(len(characters)))).collect()}
+    counted = labelled.where(F.col("domain").isin(domains)).select("domain", _uses(F.col("text"), characters).alias("uses"))
+    rows = {r["domain"]: r for r in counted.groupBy("domain").agg(F.count("*").alias("n"), *(F.sum(F.col("uses")[i]).alias(f"c{i}") for i in range(len(characters)))).collect()}
     counts = np.array([[(rows[d][f"c{i}"] if d in rows else 0) + 1.0 for i in range(len(characters))] for d in domains])
     sizes = np.array([(rows[d]["n"] if d in rows else 0) + 1.0 for d in domains])
     return np.column_stack([np.log(counts / counts.sum(axis=1, keepdims=True)), np.log(sizes / sizes.sum())])
@@ -45,8 +54,6 @@ def fit_domains(labelled: DataFrame, domains: list[str], characters: str = CHARA
 
 def domain_posteriors(text: Column, model: np.ndarray, characters: str = CHARACTERS) -> Column:
     """The probability of each domain for a text, as an array. Texts without such characters get the domains' shares."""
-    uses = F.array(*(u.cast("double") for u in _uses(F.lower(F.coalesce(text, F.lit(""))), characters)))
-
     def likelihood(counts: Column) -> Column:
         return F.array(*(sum((counts[i] * float(WEIGHT * w) for i, w in enumerate(row[:-1])), F.lit(float(row[-1]))) for row in model))
 
@@ -55,7 +62,7 @@ def domain_posteriors(text: Column, model: np.ndarray, characters: str = CHARACT
         return F.transform(raised, lambda e: e / F.aggregate(raised, F.lit(0.0), lambda a, b: a + b))
 
     # transform() over a one-element array computes the counts once, however often they are used.
-    return F.transform(F.transform(F.array(uses), likelihood), normal)[0]
+    return F.transform(F.transform(F.array(_uses(text, characters)), likelihood), normal)[0]
 
 
 def profiled(docs: DataFrame, model: np.ndarray) -> DataFrame:
