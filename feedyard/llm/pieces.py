@@ -205,23 +205,12 @@ class PieceEncoder:
             flat, size = self.ids.gather(used)
             totals += np.bincount(flat, weights=np.repeat(times[used], size), minlength=len(totals)).astype(np.int64)
 
-    def _merge(self, data: bytes) -> list[int]:
-        """Ids of one piece by the merge rule: join the neighbours of lowest rank until none can be joined."""
-        parts = [data[i : i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks) + 1), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if parts[at] + parts[at + 1] not in self.ranks:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
-
     def _fit(self, left: int, right: int) -> bool:
-        """Whether the two tokens stay as they are when their bytes stand side by side."""
-        key = (left, right)
-        if key not in self.fits:
-            before = b"" if left < 0 else self.tokens[left]
-            self.fits[key] = self._merge(before + self.tokens[right]) == [x for x in key if x >= 0]
-        return self.fits[key]
+        """Whether the two tokens stay as they are when their bytes stand side by side; remembered in ``fits``."""
+        before = b"" if left < 0 else self.tokens[left]
+        fits = self.fast._encode_single_piece(before + self.tokens[right]) == [x for x in (left, right) if x >= 0]
+        self.fits[left, right] = fits
+        return fits
 
     def _piece_counts(self, piece: str) -> list[int]:
         """Tokens of every prefix of one piece.
@@ -231,12 +220,15 @@ class PieceEncoder:
         """
         if piece[0] == "'" and piece[1:] in ENDINGS:  # a shorter prefix is split in another way
             return [len(self.fast.encode_ordinary(piece[:i])) for i in range(1, len(piece) + 1)]
-        data = piece.encode()
+        data, ranks, known = piece.encode(), self.ranks.get, self.fits.get
         counts, last = [0] * (len(data) + 1), [-1] * (len(data) + 1)
         for end in range(1, len(data) + 1):
             for at in range(max(0, end - self.longest), end):
-                token = self.ranks.get(data[at:end])
-                if token is not None and self._fit(last[at], token):
+                token = ranks(data[at:end])
+                if token is None:
+                    continue
+                fits = known((last[at], token))
+                if fits or fits is None and self._fit(last[at], token):
                     last[end], counts[end] = token, counts[at] + 1
                     break
         return [counts[i] for i in range(1, len(data) + 1) if i == len(data) or data[i] & 0xC0 != 0x80]
