@@ -44,14 +44,17 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a laptop or a test), a folder under the SQL
+    When a local session names none (a laptop or a test), a folder under the SQL
     warehouse is chosen and registered as the checkpoint folder, so that later
-    ``checkpoint()`` calls and streaming checkpoints land in the same place.
+    ``checkpoint()`` calls and streaming checkpoints land in the same place. On a
+    cluster that folder might not be shared, so there the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         root = warehouse.rstrip("/") + "/_feedyard_checkpoints"
         spark.sparkContext.setCheckpointDir(root)
