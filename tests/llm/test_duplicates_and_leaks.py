@@ -63,6 +63,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), want[i], want[i] == i) for i in sets}
 
 
+@pytest.mark.parametrize("members", [near_duplicates.BLOCK_MEMBERS, 7])
+def test_near_copies_made_of_common_passages(spark, monkeypatch, members):
+    monkeypatch.setattr(near_duplicates, "BLOCK_MEMBERS", members)  # the small one cuts the posting lists
+    pick = random.Random(5)  # each passage stands in about 20 earlier texts
+    pool = [words(pick, 20) for _ in range(200)]
+    texts = [sum(pick.sample(pool, 10), []) for _ in range(400)]
+    copies = [[*text[:-3], "other", "last", "words"] for text in texts[-100:]]
+    rows = [(i, " ".join(text)) for i, text in enumerate(texts + copies)]
+    got = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS), size=3, percent=85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - 100 if i >= 400 else i for i in range(500)}
+
+
 def test_near_duplicates_without_ids_or_rows(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
     got = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b c"), (None, "a b c"), (4, "a b c"), (4, "a b c")], DOCS)).collect()
