@@ -46,6 +46,12 @@ def _records(lines: DataFrame) -> DataFrame:
     return ln.delimited_rows(lines, ACCOUNT_COLUMNS)
 
 
+def quarantined(rows: DataFrame) -> DataFrame:
+    """Rows of the quarantine table, from records parsed with ``open_lines``."""
+    return rows.where(F.col("reason").isNotNull()).select(
+        F.col("file").alias("file_name"), "record_line_no", "line_no", "reason", F.col("text").alias("raw_text"))
+
+
 def _good(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("reason").isNull()).select(F.col("file").alias("file_name"), *ACCOUNT_COLUMNS)
 
@@ -96,16 +102,14 @@ def quarantine_rows(spark: SparkSession, tables: str, dest: str | None = None) -
     """Write CSV records that cannot be loaded to a quarantine table, and list them.
 
     These have too many fields, or a quote open at the file's end. The table also
-    holds their text as written (``raw_text``).
+    holds their text as written (``raw_text``). A record left open has a row there
+    for each line up to the file's end, with the record's first line in ``record_line_no``.
     """
     dest = dest or new_work_dir(spark, "quarantine") + "/records"
     plain = extract_lines(spark, tables, ANY_CSV).where(~F.col("file").rlike(BANNERED_CSV))
     bannered = ln.skip_edges(extract_lines(spark, tables, BANNERED_CSV), first=1, last=1)
-    rows = _records(plain.unionByName(bannered)).where(F.col("reason").isNotNull())
-    overwrite(rows.select(
-        F.col("file").alias("file_name"), F.col("record_line_no").alias("line_no"), "reason", F.col("text").alias("raw_text")
-    ), dest)
-    return spark.read.parquet(dest).drop("raw_text")
+    overwrite(quarantined(ln.delimited_rows(plain.unionByName(bannered), ACCOUNT_COLUMNS, open_lines=True)), dest)
+    return spark.read.parquet(dest).where("line_no = record_line_no").drop("record_line_no", "raw_text")
 
 
 def cast_cycle(spark: SparkSession, tables: str) -> DataFrame:

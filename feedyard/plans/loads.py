@@ -229,25 +229,23 @@ def load_extract_files(spark: SparkSession, tables: str, dest: str | None = None
     The destination is partitioned by file; each run replaces the partitions
     of the files it loads (the pre-step), appending new files, so a rerun
     replaces its own rows. Records with more fields than their header, or a
-    quote left open, go to the quarantine table with their text. Returns the
+    quote left open, go to the quarantine table with all their text. Returns the
     destination's rows; the rows written are logged by the write's observer.
     """
-    from feedyard.plans.extracts import ACCOUNT_COLUMNS, PLAIN_ACCOUNT_CSV, extract_lines, extract_steps
+    from feedyard.plans.extracts import ACCOUNT_COLUMNS, PLAIN_ACCOUNT_CSV, extract_lines, extract_steps, quarantined
     from feedyard.operators.steps import apply_steps
     from feedyard.sources import lines as ln
 
     work = new_work_dir(spark, "load_file")
     dest = dest or work + "/dest"
     quarantine = quarantine or work + "/quarantine"
-    parsed = ln.delimited_rows(extract_lines(spark, tables, PLAIN_ACCOUNT_CSV), ACCOUNT_COLUMNS)
+    parsed = ln.delimited_rows(extract_lines(spark, tables, PLAIN_ACCOUNT_CSV), ACCOUNT_COLUMNS, open_lines=True)
     # Parse once into a staging table; both sinks read it instead of parsing again.
     sinks.overwrite(parsed, work + "/parsed")
     rows = spark.read.parquet(work + "/parsed")
     good = apply_steps(rows.where(F.col("reason").isNull()).select(F.col("file").alias("file_name"), *ACCOUNT_COLUMNS),
                        extract_steps())
-    bad = rows.where(F.col("reason").isNotNull()).select(
-        F.col("file").alias("file_name"), F.col("record_line_no").alias("line_no"), "reason", F.col("text").alias("raw_text")
-    )
+    bad = quarantined(rows)
     files = extract_lines(spark, tables, PLAIN_ACCOUNT_CSV).select(F.col("file").alias("file_name")).distinct()
     for _ in range(runs):
         sinks.replace_partitions(good, dest, ["file_name"], files)

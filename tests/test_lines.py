@@ -258,4 +258,19 @@ def test_quarantine_table_keeps_raw_text(spark, tmp_path):
     assert sorted(tuple(r) for r in out.collect()) == [
         ("acct_20240101_a.csv", 2, ln.TOO_MANY_FIELDS), ("acct_20240101_a.csv", 5, ln.OPEN_QUOTE)]
     kept = spark.read.parquet(str(tmp_path / "bad"))
-    assert {r["line_no"]: r["raw_text"] for r in kept.collect()} == {2: '1,"x\ny",3', 5: '4,"open'}
+    assert {r["line_no"]: r["raw_text"] for r in kept.collect()} == {2: '1,"x\ny",3', 5: '4,"open', 6: "5,6"}
+
+
+@pytest.mark.parametrize("opening", [1, 2, 4])
+def test_every_line_after_an_open_quote_is_quarantined(spark, tmp_path, opening):
+    from feedyard.plans.loads import load_extract_files
+
+    # A made-up extract with a quote that never closes, in the header or a row.
+    text = [HEADER, "1,2,a,b,c", "", "3,4,d,e,f", "", "5,6,g,h,i"]
+    text[opening - 1] = '"' + text[opening - 1]
+    tables, bad = str(tmp_path / "tables"), str(tmp_path / "bad")
+    rows = [("acct_20240101_a.csv", i, line) for i, line in enumerate(text, start=1)]
+    spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.parquet(tables + "/extract_lines.parquet")
+    load_extract_files(spark, tables, str(tmp_path / "dest"), bad)
+    kept = spark.read.parquet(bad).select("record_line_no", "line_no", "reason", "raw_text").orderBy("line_no").collect()
+    assert [tuple(r) for r in kept] == [(opening, i, ln.OPEN_QUOTE, text[i - 1]) for i in range(opening, 7)]
