@@ -28,8 +28,7 @@ FORMATS = {
 }
 #: A part of an IP address: 0 to 255, leading zeros allowed.
 _PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: White-space-separated tokens that hold a digit.
-IDENTIFIER = r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++"
+TOKEN = r"\S++"
 
 SPAN = "array<struct<start:bigint,end:bigint,found:string,before:string,after:string>>"
 
@@ -79,15 +78,32 @@ def is_valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
-def _context(text: Column, end: str) -> Column:
-    """The word next to a match in the text beside it, in small letters; numbers become ``#``."""
-    near = F.substring(text, -60, 60) if end == "last" else F.substring(text, 1, 60)
-    word = F.regexp_extract(near, r"(?<!\S)(\S{1,40})\s*$" if end == "last" else r"^\s*(\S{1,40})(?!\S)", 1)
-    return F.regexp_replace(F.lower(word), "[0-9]+", "#")
+def _context(token: Column) -> Column:
+    """A token as context of the one beside it: in small letters, with ``#`` for numbers; empty if it is long."""
+    return F.when(F.length(token) > 40, "").otherwise(F.regexp_replace(F.lower(token), "[0-9]+", "#"))
+
+
+def _in_context(tokens: Column, formats: Column) -> Column:
+    """Each token with its place, its patterns, and whether a known format begins in it (``seed``) or overlaps it (``inside``)."""
+
+    def placed(near: Column, known: Column) -> Column:
+        def token(t: Column, i: Column) -> Column:
+            core = F.regexp_replace(t["found"], r"[.,;:!?)\]]+$", "")
+            begin, end = t["start"], t["start"] + F.length(core)
+            before, after = F.coalesce(F.get(near, i - 1), F.lit("")), F.coalesce(F.get(near, i + 1), F.lit(""))
+            may_be = t["found"].rlike("[0-9@().-]")  # all formats consist of tokens with these
+            return F.struct(
+                begin.alias("start"), end.alias("end"), core.alias("found"), F.array(F.concat_ws(" _ ", before, after), before).alias("patterns"),
+                (may_be & F.exists(known, lambda k: (k["start"] >= begin) & (k["start"] < end))).alias("seed"),
+                (may_be & F.exists(known, lambda k: (k["start"] < end) & (k["end"] > begin))).alias("inside"))
+
+        return F.transform(tokens, token)
+
+    return _once(formats, lambda known: _once(F.transform(tokens, lambda t: _context(t["found"])), lambda near: placed(near, known)))
 
 
 def known_formats(docs: DataFrame) -> DataFrame:
-    """``docs`` with one column of spans for each kind, and ``tokens``: other tokens with digits, and their contexts.
+    """``docs`` with one column of spans for each kind, and ``tokens``: all that stands between white space.
 
     A null text counts as empty.
     """
@@ -100,7 +116,7 @@ def known_formats(docs: DataFrame) -> DataFrame:
         return F.filter(spans(text, FORMATS[kind]), lambda s: is_valid(kind, s["found"]))
 
     out = docs.withColumns({kind: F.when(needs[kind], valid(kind)).otherwise(empty) for kind in FORMATS})
-    return out.withColumn("tokens", F.when(digit | F.contains(text, F.lit("@")), spans(text, IDENTIFIER)).otherwise(empty))
+    return out.withColumn("tokens", spans(text, TOKEN, 24))
 
 
 def trusted_patterns(tokens: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 3) -> DataFrame:
@@ -132,23 +148,19 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, see
     found = known_formats(docs.select("doc_id", "text"))
     places = {kind: F.transform(kind, lambda s: F.struct(s["start"], s["end"])) for kind in FORMATS}
 
-    def token(s: Column) -> Column:
-        core = F.regexp_replace(s["found"], r"[.,;:!?)\]]+$", "")
-        return F.struct(s["start"].alias("start"), (s["start"] + F.length(core)).alias("end"), core.alias("found"),
-                        F.concat_ws(" _ ", _context(s["before"], "last"), _context(s["after"], "first")).alias("pattern"), _context(s["before"], "last").alias("before"))
-
-    found.select(F.monotonically_increasing_id().alias("row"), "doc_id", *(p.alias(k) for k, p in places.items()), F.transform("tokens", token).alias("tokens")).write.parquet(f"{folder}/found")
+    short = F.transform("tokens", lambda t: F.struct(t["start"].cast("int").alias("start"), t["found"].alias("found")))
+    found.select(F.monotonically_increasing_id().alias("row"), "doc_id", *(p.alias(k) for k, p in places.items()), short.alias("tokens")).write.parquet(f"{folder}/found")
     found = spark.read.parquet(f"{folder}/found")
 
-    known = F.concat(*FORMATS)
-    tokens = found.where(F.size("tokens") > 0).select("row", known.alias("known"), F.explode("tokens").alias("t")).select(
-        "row", "t.start", "t.end", "t.found", F.explode(F.array("t.pattern", "t.before")).alias("pattern"),
-        F.exists("known", lambda k: k["start"] == F.col("t.start")).alias("seed"),
-        F.exists("known", lambda k: (k["start"] < F.col("t.end")) & (k["end"] > F.col("t.start"))).alias("inside"))
-    tokens = tokens.where("(seed OR NOT inside) AND pattern != ''")
+    # A context is judged by all its tokens, and once more by those with digits or an @ alone: among these, identifiers are less rare.
+    among = F.when(F.col("t.found").rlike("[0-9@]"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+    # explode_outer works the tokens out once; explode would do so again to leave out rows without any.
+    tokens = found.select("row", F.explode_outer(_in_context(F.col("tokens"), F.concat(*FORMATS))).alias("t")).where("t.found != '' AND (t.seed OR NOT t.inside)").select(
+        "row", "t", F.explode_outer(among).alias("among")).select("row", "t", "among", F.explode_outer("t.patterns").alias("pattern")).where("pattern != ''").select(
+        "row", "t.start", "t.end", "t.seed", "t.inside", F.xxhash64("among", "t.found").alias("found"), F.xxhash64("among", "pattern").alias("pattern"))
     trusted = trusted_patterns(tokens, rounds, confidence, seeds)
     more = (tokens.where("NOT inside").join(trusted, "pattern", "left_semi").groupBy("row")
-            .agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("context")))
+            .agg(F.array_sort(F.collect_set(F.struct(F.col("start").cast("bigint").alias("start"), F.col("end").cast("bigint").alias("end")))).alias("context")))
     return found.join(more, "row", "left").select("doc_id", *FORMATS, F.coalesce("context", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("context"))
 
 

@@ -80,6 +80,14 @@ def test_contexts_give_away_other_identifiers(spark):
     assert personal_data.personal_data(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_contexts_of_identifiers_without_digits(spark):
+    # The addresses and the login are made up for the test.
+    names = ["jane.doe", "ann", "li", "omar", "eva.k", "tom", "<ida", "max", "zoe"]
+    rows = [(i, f"please write to {name}@mail.example now") for i, name in enumerate(names)] + [(50, "please write to blue-heron now"), (51, "the room is free")]
+    got = {r.doc_id: [(s.start, s.end) for s in r.context] for r in personal_data.personal_data(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {**{i: [] for i in range(9)}, 50: [(16, 26)], 51: []}
+
+
 def test_language_model_beats_single_words_on_held_out_texts(spark, data_root):
     docs = read_table(spark, f"{data_root}/sf0.01", "documents").select("doc_id", "text")
     got = language_model.language_model_scores(docs, F.col("doc_id") % 5 == 0).where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
