@@ -26,9 +26,7 @@ from feedyard.tables import read_table
 #: The split rule that public rank files are used with.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces that a worker remembers before it starts afresh, and the characters of the longest one it remembers.
-REMEMBERED, SHORT = 700_000, 64
-#: Characters of text that are split and merged together.
-TOGETHER = 4 << 20
+REMEMBERED, SHORT = 500_000, 64
 #: A word of the bitmaps has 2 to the power of this many bits.
 WORD = 8
 LOW = (1 << WORD) - 1
@@ -186,7 +184,7 @@ def token_ids(text: Column, ranks: str) -> Column:
 
     def encode(column: pa.Array) -> pa.Array:
         pairs, texts = _loaded(ranks), [text or "" for text in column.to_pylist()]
-        found = [ids for part in slices(texts, TOGETHER) for ids in pairs.encode(texts[part])]
+        found = [ids for part in slices(texts) for ids in pairs.encode(texts[part])]
         ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
         return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *found])))
 
