@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import chain
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.llm.token_counts import slices
+from feedyard.llm.words import small_batches
 from feedyard.tables import read_table
 
 #: The split rule that public rank files are used with.
@@ -176,6 +178,11 @@ def _loaded(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+def _lists(found: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *found])))
+
+
 def token_ids(text: Column, ranks: str) -> Column:
     """Token ids of a text as an array of integers; a null text has none, like an empty one.
 
@@ -185,8 +192,7 @@ def token_ids(text: Column, ranks: str) -> Column:
     def encode(column: pa.Array) -> pa.Array:
         pairs, texts = _loaded(ranks), [text or "" for text in column.to_pylist()]
         found = [ids for part in slices(texts) for ids in pairs.encode(texts[part])]
-        ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, dtype=np.int32), *found])))
+        return _lists(found)
 
     # Marked so that a plan which uses the ids twice doesn't encode twice.
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
@@ -205,9 +211,25 @@ def token_bytes(ids: Column, ranks: str) -> Column:
     return F.arrow_udf(decode, "binary")(ids)
 
 
+def round_trips(docs: DataFrame, ranks: str) -> DataFrame:
+    """``(doc_id, ids, decoded)`` for every document: its token ids, and the bytes that these stand for.
+
+    Both are worked out by one Python worker, and for a few million characters at a time. A null text has no ids.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = _loaded(ranks)
+        for batch in small_batches(batches, "text", 1 << 21):
+            found = pairs.encode([text or "" for text in batch.column(1).to_pylist()])
+            decoded = pa.array([pairs.decode(ids) for ids in found], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0), _lists(found), decoded], ["doc_id", "ids", "decoded"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded binary")
+
+
 def document_token_ids(spark: SparkSession, tables: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode all documents with the public multilingual vocabulary and decode them again, with digests of both."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = read_table(spark, tables, "documents").select("doc_id", token_ids(F.col("text"), ranks).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-                          F.sha2(token_bytes(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    return round_trips(read_table(spark, tables, "documents"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from feedyard.llm import byte_pairs
 from feedyard.llm.byte_pairs import BytePairs, RankQueue
@@ -73,3 +74,10 @@ def test_documents_with_odd_rows(spark, path, library, tmp_path):
         assert (row.doc_id, row.n_tokens) == (doc_id, len(ids))
         assert row.ids_sha256 == hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
+
+
+def test_columns_of_ids_and_bytes(spark, path, library):
+    rows = [("one  two",), (None,), ("",), ("ö" * 500,)]
+    ids = spark.createDataFrame(rows, "text string").select("text", byte_pairs.token_ids(F.col("text"), path).alias("ids"))
+    got = ids.select("*", byte_pairs.token_bytes(F.col("ids"), path).alias("back"), byte_pairs.token_bytes(F.lit(None).cast("array<int>"), path).alias("none")).collect()
+    assert [(r.text, r.ids, r.back, r.none) for r in got] == [(t, library.encode_ordinary(t or ""), (t or "").encode(), None) for t, in rows]
