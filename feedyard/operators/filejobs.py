@@ -18,11 +18,13 @@ import hashlib
 import io
 import os
 import posixpath
+import shutil
 import subprocess
 import tempfile
 import uuid
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import IO
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -54,17 +56,28 @@ def join_key(root: str, key: str) -> str:
     return root.rstrip("/") + "/" + key.lstrip("/")
 
 
-def write_bytes(uri: str, data: bytes) -> None:
-    """Write ``data`` to ``uri`` atomically: a temporary sibling, then a rename."""
+def write_stream(uri: str, source: IO[bytes]) -> None:
+    """Write what ``source`` gives to ``uri`` atomically: a temporary sibling, then a rename."""
     fs, path = _fs(uri)
     parent = posixpath.dirname(path)
     fs.create_dir(parent, recursive=True)
-    tmp = posixpath.join(parent, f".{posixpath.basename(path)}.tmp-{uuid.uuid4().hex}")
+    tmp = posixpath.join(parent, f".tmp-{uuid.uuid4().hex}")  # names can be as long as the file system allows
     with fs.open_output_stream(tmp) as out:
-        out.write(data)
+        shutil.copyfileobj(source, out, 1 << 20)
     fs.move(tmp, path)
 
 
+def write_bytes(uri: str, data: bytes) -> None:
+    """Write ``data`` to ``uri`` atomically."""
+    write_stream(uri, io.BytesIO(data))
+
+
+def open_file(uri: str) -> IO[bytes]:
+    """A file's bytes as a stream."""
+    fs, path = _fs(uri)
+    return fs.open_input_file(path)
+
+
 def read_bytes(uri: str) -> bytes:
     fs, path = _fs(uri)
     with fs.open_input_stream(path) as f:
@@ -262,7 +275,11 @@ def zip_members(archives: DataFrame, target: str | None = None, member_filter: s
                     name = info.filename
                     if pattern is not None and not pattern.search(name.rsplit("/", 1)[-1]):
                         continue
-                    data = zf.read(info)
+                    try:
+                        data = zf.read(info)
+                    except Exception as exc:  # damaged members raise errors of many kinds; the others are still expanded
+                        out.append((path, name, None, None, "error", f"{type(exc).__name__}: {exc}"))
+                        continue
                     unsafe = member_is_unsafe(name)
                     status = "rejected" if unsafe else "extracted"
                     if not unsafe and target is not None:
@@ -311,7 +328,10 @@ def member_lines(archives: DataFrame, member_filter: str | None = None) -> DataF
                         continue
                     if pattern is not None and not pattern.search(name.rsplit("/", 1)[-1]):
                         continue
-                    text = zf.read(info).decode("utf-8")
+                    try:
+                        text = zf.read(info).decode("utf-8", "replace")
+                    except Exception:  # a damaged member; unzip_files reports it
+                        continue
                     for i, line in enumerate(text.split("\n"), start=1):
                         rows.append((path, name, i, line))
                         if len(rows) >= MEMBER_LINE_BATCH:
@@ -552,73 +572,6 @@ def dedupe_paths(payloads: DataFrame, columns: Sequence[str] = ("path", "name",
     return payloads.select(*columns).dropDuplicates(["path"])
 
 
-def land_feed_files(planned: DataFrame, landing_root: str, report_path: str,
-                    gnupg_home: str | None = None) -> DataFrame:
-    """Process routed files as their specs say and land them: unzip, then decrypt, then write.
-
-    ``planned`` holds one row per (spec, file) with ``spec_id``, ``path``,
-    ``name``, ``content``, ``landing_dir``, ``unzip``, ``gpg_decrypt`` and
-    ``member_regex`` (a pattern archive members' base names must contain).
-    Each landed file is written as ``landing_root/<landing_dir>/<base name>``,
-    replacing a file of the same name; rerunning an interval writes the same
-    bytes to the same keys. Unsafe archive members and files that cannot be
-    decrypted are reported, never landed.
-    """
-    import re
-
-    def decrypt(data: bytes) -> tuple[bytes | None, str | None]:
-        with tempfile.TemporaryDirectory() as home:
-            env = dict(os.environ, GNUPGHOME=gnupg_home or home)
-            try:
-                proc = subprocess.run(["gpg", "--batch", "--yes", "--quiet", "--decrypt"], input=data,
-                                      capture_output=True, env=env)
-            except (OSError, subprocess.SubprocessError) as exc:
-                return None, f"{type(exc).__name__}: {exc}"
-        if proc.returncode != 0:
-            msg = proc.stderr.decode("utf-8", "replace").strip().splitlines()
-            return None, msg[-1] if msg else "gpg failed"
-        return proc.stdout, None
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for row in batch.itertuples(index=False):
-                items: list[tuple[str, bytes]] = []
-                if row.unzip:
-                    pattern = re.compile(row.member_regex) if row.member_regex else None
-                    try:
-                        zf = zipfile.ZipFile(io.BytesIO(bytes(row.content)))
-                    except zipfile.BadZipFile as exc:
-                        out.append((row.spec_id, row.path, row.name, None, None, None, "error", str(exc)))
-                        continue
-                    for info in zf.infolist():
-                        base = info.filename.replace("\\", "/").rsplit("/", 1)[-1]
-                        if info.is_dir() or (pattern is not None and not pattern.search(base)):
-                            continue
-                        if member_is_unsafe(info.filename):
-                            out.append((row.spec_id, row.path, info.filename, None, None, None, "rejected", None))
-                            continue
-                        items.append((base, zf.read(info)))
-                else:
-                    items.append((row.name, bytes(row.content)))
-                for name, data in items:
-                    if row.gpg_decrypt:
-                        plain, err = decrypt(data)
-                        if plain is None:
-                            out.append((row.spec_id, row.path, name, None, None, None, "decrypt_failed", err))
-                            continue
-                        data, name = plain, (name.rsplit(".", 1)[0] if "." in name else name)
-                    key = row.landing_dir.strip("/") + "/" + name
-                    write_bytes(join_key(landing_root, key), data)
-                    out.append((row.spec_id, row.path, name, key, len(data), _digest(data), "landed", None))
-            yield pd.DataFrame(out, columns=["spec_id", "path", "name", "key", "n_bytes", "sha256", "status", "error"])
-
-    schema = ("spec_id bigint, path string, name string, key string, n_bytes bigint, sha256 string, "
-              "status string, error string")
-    cols = ["spec_id", "path", "name", "content", "landing_dir", "unzip", "gpg_decrypt", "member_regex"]
-    return store_report(planned.select(*cols).mapInPandas(run, schema), report_path)
-
-
 def copy_to_targets(pairs: DataFrame, payloads: DataFrame, target_roots: dict[str, str], other_roots: str,
                     report_path: str) -> DataFrame:
     """Copy the bytes of ``(target, name)`` pairs to each target's root folder.

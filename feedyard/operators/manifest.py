@@ -36,7 +36,7 @@ LATEST = dt.datetime(2999, 12, 31, tzinfo=dt.timezone.utc)
 def effective_specs(specs: DataFrame) -> DataFrame:
     """Specs with NULL flags and formats replaced by the feed defaults."""
     return specs.select(
-        "spec_id", "feed", "spec", "search_expr", "unzipped_search_expr", "directory_pattern",
+        "spec_id", "feed", "spec", "search_expr", "unzipped_search_expr", "directory_pattern", "config_path",
         F.coalesce("unzip", F.lit(DEFAULT_UNZIP)).alias("unzip"),
         F.coalesce("gpg_decrypt", F.lit(DEFAULT_DECRYPT)).alias("gpg_decrypt"),
         F.coalesce("import_file", F.lit(DEFAULT_IMPORT)).alias("import_file"),

@@ -119,73 +119,53 @@ def overlapping_routes(spark: SparkSession, tables: str) -> DataFrame:
     return per_file.where(F.col("n_specs") >= 2)
 
 
+#: What a run needs to know of a file's spec.
+RUN_SPEC = ["directory_pattern", "output_date_format", "import_file", "unzip", "gpg_decrypt", "search_expr", "unzipped_search_expr", "config_path", "spec"]
+
+
+def _planned(files: DataFrame, feed_specs: DataFrame) -> DataFrame:
+    """Files with an ``interval_start``, each with every spec it is routed to and where that lands it."""
+    files = files.select("feed", "path", "name", "file_time", "interval_start")
+    return mf.with_spec(mf.route(files, feed_specs), feed_specs, RUN_SPEC).withColumn("landing_dir", mf.landing_dir(F.col("interval_start")))
+
+
 def plan_feed_run(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO,
                   hi: dt.datetime = RUN_HI) -> DataFrame:
     """The manifest of one interval run: each selected file with every spec it is routed to."""
-    feed_specs = specs(spark, tables)
     files = timed_files(spark, tables).where(mf.in_interval(F.col("file_time"), lo, hi))
-    routed = mf.route(files.select("feed", "path", "name"), feed_specs)
-    routed = mf.with_spec(
-        routed, feed_specs,
-        ["directory_pattern", "output_date_format", "import_file", "unzip", "gpg_decrypt",
-         "search_expr", "unzipped_search_expr", "spec"],
-    )
-    return routed.withColumn("landing_dir", mf.landing_dir(F.lit(lo)))
+    return _planned(files.withColumn("interval_start", F.lit(lo)), specs(spark, tables))
+
 
+def requests_of(plan: DataFrame) -> DataFrame:
+    """One import request for each importing spec and interval that has files, fetched or not."""
+    pattern = regex_to_glob(F.coalesce("unzipped_search_expr", "search_expr"))
+    return plan.where("import_file").select(
+        "spec_id", "interval_start", "config_path", strftime_render(F.col("output_date_format"), F.col("interval_start")).alias("file_date"),
+        F.concat("landing_dir", F.lit("/"), pattern).alias("file_path")).distinct()
 
-def land_and_request_imports(spark: SparkSession, tables: str, manifest: DataFrame, date_col: str, work: str,
-                              gnupg_home: str | None = None) -> DataFrame:
-    """Fetch, unzip then decrypt, and land the manifest's files; write import requests.
 
-    Fetched bytes come from ``inbound_payloads`` (files not fetched are left
-    out). When two rows of the manifest land on the same folder and name, the
-    one with the latest ``date_col`` wins, as if the runs had gone in order.
-    One import request is written per importing spec and run date that
-    received files (``spec_id``, ``config_path``, ``file_date``, ``glob``);
-    specs without files request nothing. Returns the landing report.
+def land_plan(spark: SparkSession, tables: str, plan: DataFrame, root: str, work: str, gnupg_home: str | None = None) -> DataFrame:
+    """Land a plan's fetched files below ``root`` and write its import requests; returns what the landing holds.
+
+    ``work`` is a new folder of this run, for its reports (see ``landing.land_files``) and ``import_requests``.
     """
-    from feedyard.operators import filejobs as fj
+    from feedyard.operators import landing
 
-    fetched = fj.dedupe_paths(read_table(spark, tables, "inbound_payloads"), ("path", "content"))
-    latest = manifest.groupBy("landing_dir", "name").agg(F.max(F.struct(date_col, "path")).alias("_w")).select(
-        "landing_dir", "name", F.col(f"_w.{date_col}").alias(date_col), F.col("_w.path").alias("path")
-    )
-    planned = (
-        manifest.join(latest, ["landing_dir", "name", date_col, "path"], "left_semi")
-        .join(fetched, "path")
-        .withColumn("member_regex", F.when(F.col("unzip"), F.col("unzipped_search_expr")))
-    )
-    landed = fj.land_feed_files(planned, work + "/landing", work + "/landed", gnupg_home)
-    spec_rows = read_table(spark, tables, "feed_specs").select("spec_id", "config_path")
-    got_files = landed.where(F.col("status") == "landed").select("spec_id", "path").distinct()
-    requests = (
-        manifest.where(F.col("import_file"))
-        .join(got_files, ["spec_id", "path"], "left_semi")
-        .select("spec_id", date_col, "landing_dir", "output_date_format", "unzipped_search_expr", "search_expr")
-        .distinct()
-        .join(spec_rows, "spec_id")
-        .select("spec_id", "config_path",
-                strftime_render(F.col("output_date_format"), F.col(date_col)).alias("file_date"),
-                F.concat("landing_dir", F.lit("/"), regex_to_glob(F.coalesce("unzipped_search_expr", "search_expr")))
-                .alias("glob"))
-        .distinct()
-    )
-    requests.write.mode("overwrite").parquet(work + "/import_requests")
-    return landed
+    requests_of(plan).write.parquet(work + "/import_requests")
+    return landing.land_files(plan, read_table(spark, tables, "fetched_files"), root, work, gnupg_home)
 
 
 def run_feed_interval(spark: SparkSession, tables: str, lo: dt.datetime = RUN_LO, hi: dt.datetime = RUN_HI,
-                      work: str | None = None, gnupg_home: str | None = None) -> DataFrame:
+                      root: str | None = None, gnupg_home: str | None = None) -> DataFrame:
     """The whole feed run for one interval: select, route, fetch, unzip then decrypt, land, request imports.
 
-    Landed files replace files of the same name, so a rerun lands nothing
-    twice. Returns the run manifest, stored before the landing.
+    Files land below ``root``. A rerun lands nothing twice, also if later intervals have run since.
+    Returns the run manifest, stored before the landing.
     """
-    work = work or new_work_dir(spark, "ingest_feed")
-    plan_feed_run(spark, tables, lo, hi).withColumn("run_date", F.lit(lo)).write.mode("overwrite").parquet(
-        work + "/manifest")
+    work = new_work_dir(spark, "ingest_feed")
+    plan_feed_run(spark, tables, lo, hi).write.parquet(work + "/manifest")
     manifest = spark.read.parquet(work + "/manifest")
-    land_and_request_imports(spark, tables, manifest, "run_date", work, gnupg_home)
+    land_plan(spark, tables, manifest, root or work + "/landing", work, gnupg_home)
     return manifest
 
 
@@ -213,11 +193,13 @@ def plan_backfill(spark: SparkSession, tables: str, start: dt.datetime = FEED_ST
     plan with the interval computed per file; the landing date is the
     interval's start, never the clock of the run.
     """
-    feed_specs = specs(spark, tables)
     files = timed_files(spark, tables).where(mf.in_interval(F.col("file_time"), start, end))
-    files = mf.with_interval(files).select("feed", "path", "name", "interval_start")
-    routed = mf.with_spec(mf.route(files, feed_specs), feed_specs, ["directory_pattern", "output_date_format"])
-    return routed.withColumn("landing_dir", mf.landing_dir(F.col("interval_start")))
+    return _planned(mf.with_interval(files), specs(spark, tables))
+
+
+def import_requests(spark: SparkSession, tables: str) -> DataFrame:
+    """The import requests of all runs over the backfill span: which config imports which landed files for which date."""
+    return requests_of(plan_backfill(spark, tables))
 
 
 def spec_interval_counts(spark: SparkSession, tables: str) -> DataFrame:
@@ -258,28 +240,62 @@ def stale_target_files(spark: SparkSession, tables: str) -> DataFrame:
     return held.join(listed, "name", "left_anti").select("target", "name", "size", "mtime")
 
 
-def run_backfill(spark: SparkSession, tables: str, work: str | None = None,
-                 gnupg_home: str | None = None) -> DataFrame:
+def run_backfill(spark: SparkSession, tables: str, root: str, work: str, gnupg_home: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Catch up the feed over its whole span in one job: plan every interval, land, request imports.
 
     Each file falls in exactly one interval, so all intervals are planned and
     landed together; where two intervals land the same folder and name the
     later interval wins, exactly as runs in interval order would leave it.
-    Rerunning leaves the landing unchanged. Returns the stored plan.
+    Returns the plan, stored before the landing, and what the landing holds.
     """
-    work = work or new_work_dir(spark, "backfill_feed")
-    spec_cols = ["unzip", "gpg_decrypt", "import_file", "search_expr", "unzipped_search_expr"]
-    feed_specs = specs(spark, tables)
-    plan = plan_backfill(spark, tables)
-    plan = mf.with_spec(plan, feed_specs, spec_cols)
-    plan.write.mode("overwrite").parquet(work + "/plan")
-    stored = spark.read.parquet(work + "/plan")
-    land_and_request_imports(spark, tables, stored, "interval_start", work, gnupg_home)
-    return stored
+    plan_backfill(spark, tables).write.parquet(work + "/plan")
+    plan = spark.read.parquet(work + "/plan")
+    return plan, land_plan(spark, tables, plan, root, work, gnupg_home)
 
 
 def backfill_feed(spark: SparkSession, tables: str) -> DataFrame:
-    return run_backfill(spark, tables).select("interval_start", "feed", "spec_id", "path", "landing_dir")
+    work = new_work_dir(spark, "backfill_feed")
+    plan, _ = run_backfill(spark, tables, work + "/landing", work)
+    return plan.select("interval_start", "feed", "spec_id", "path", "landing_dir")
+
+
+def land_feed_files(spark: SparkSession, tables: str, root: str | None = None, gnupg_home: str | None = None) -> DataFrame:
+    """Land all files of the backfill span, unpacked, and say what each key of the landing holds."""
+    work = new_work_dir(spark, "land_feed_files")
+    _, state = run_backfill(spark, tables, root or work + "/landing", work, gnupg_home)
+    return state.select("landing_key", "interval_start", "spec_id", "path", "member", "n_bytes", "sha256")
+
+
+def import_feed_files(spark: SparkSession, tables: str, root: str | None = None, dest: str | None = None, set_aside: str | None = None) -> DataFrame:
+    """The feed run to its end: land the backfill span and import the records of all files that their specs import.
+
+    Importing a landed key again replaces its rows. Records that can't be loaded go to the table ``set_aside`` as text.
+    """
+    from feedyard.operators import landing
+    from feedyard.operators.keyed import read_keyed, replace_rows
+    from feedyard.plans.extracts import ACCOUNT_COLUMNS, FIXED_WIDTHS
+    from feedyard.sources import lines as ln
+
+    work = new_work_dir(spark, "import_feed_files")
+    root, dest, set_aside = root or work + "/landing", dest or work + "/imported", set_aside or work + "/set_aside"
+    _, state = run_backfill(spark, tables, root, work)
+    importing = specs(spark, tables).where("import_file").select("spec_id", "output_date_format", F.coalesce("unzipped_search_expr", "search_expr").alias("_expr"))
+    wanted = state.join(importing, "spec_id").where(F.rlike(F.element_at(F.split("landing_key", "/"), -1), F.col("_expr"))).select(
+        "landing_key", "spec_id", strftime_render(F.col("output_date_format"), F.col("interval_start")).alias("file_date"))
+    landing.landed_lines(wanted, root).write.parquet(work + "/lines")
+    lines = ln.normalise_lines(spark.read.parquet(work + "/lines"), "file")
+
+    fixed = F.col("file").endswith(".dat")
+    ln.delimited_rows(lines.where(~fixed), ACCOUNT_COLUMNS, open_lines=True).write.parquet(work + "/parsed")
+    parsed = spark.read.parquet(work + "/parsed").withColumnRenamed("file", "landing_key")
+    cut = ln.fixed_width_rows(lines.where(fixed), FIXED_WIDTHS, ACCOUNT_COLUMNS).withColumnRenamed("file", "landing_key")
+    columns = ["landing_key", *ACCOUNT_COLUMNS]
+    records = parsed.where("reason IS NULL").select(*columns).unionByName(cut.select(*columns)).join(wanted, "landing_key").select(
+        "spec_id", "landing_key", "file_date", *ACCOUNT_COLUMNS)
+    keys = state.select("landing_key")  # a key whose new winner isn't imported keeps no rows
+    replace_rows(records, dest, ["landing_key"], keys)
+    replace_rows(parsed.where("reason IS NOT NULL").select("landing_key", "record_line_no", "line_no", "reason", F.col("text").alias("raw_text")), set_aside, ["landing_key"], keys)
+    return read_keyed(spark, dest, records.schema)
 
 
 def landing_collisions(spark: SparkSession, tables: str) -> DataFrame:
@@ -539,6 +555,12 @@ planned AS (
 BACKFILL_FEED_SQL = _BACKFILL + """
 SELECT timezone('UTC', interval_start) AS interval_start, feed, spec_id, path, landing_dir FROM planned"""
 
+IMPORT_REQUESTS_SQL = _BACKFILL + f"""
+SELECT DISTINCT p.spec_id, timezone('UTC', p.interval_start) AS interval_start, s.config_path,
+       {_RENDER.format(t="p.interval_start")} AS file_date,
+       p.landing_dir || '/' || replace(coalesce(s.unzipped_search_expr, s.search_expr), '.*', '*') AS file_path
+FROM planned p JOIN feed_specs s ON s.spec_id = p.spec_id WHERE coalesce(s.import_file, true)"""
+
 LANDING_COLLISIONS_SQL = _BACKFILL + """
 SELECT landing_dir || '/' || name AS landing_key, count(DISTINCT path) AS n_paths FROM planned
 GROUP BY 1 HAVING count(DISTINCT path) >= 2"""

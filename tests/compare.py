@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 
 TABLES = [
-    "feed_specs", "inbound_listing", "inbound_payloads", "target_listing", "extract_lines",
+    "feed_specs", "inbound_listing", "inbound_payloads", "fetched_files", "partner_formats", "partner_lines", "target_listing", "extract_lines",
     "account_records", "account_directory", "run_log",
 ]
 

@@ -190,52 +190,16 @@ def test_workbook_sheets_split_at_the_row_limit(spark, work):
     assert sorted(tuple(r) for r in rep.collect()) == [("w.xlsx", "s", 3), ("w.xlsx", "s_2", 3), ("w.xlsx", "s_3", 1)]
 
 
-def test_feed_landing_unzips_then_decrypts_and_reruns_cleanly(spark, work):
-    # Made-up fetched files: an archive with a matching member, an unsafe member and
-    # a non-matching one, a plain file, and an "encrypted" file no key opens.
-    archive = make_zip([("R1_REMIT.CSV", b"a,b\n"), ("../R2_REMIT.CSV", b"x"), ("notes.txt", b"n")])
-    rows = [
-        (11, "/r/R1_REMIT.ZIP", "R1_REMIT.ZIP", archive, "landing/remit/a/date=2024-04", True, False, "R.*REMIT.*\\.CSV"),
-        (13, "/r/other.txt", "other.txt", b"plain", "landing/remit/other/date=2024-04", False, False, None),
-        (21, "/g/LEDGER_1.csv.gpg", "LEDGER_1.csv.gpg", b"not really pgp", "landing/ledger", False, True, None),
-    ]
-    planned = spark.createDataFrame(rows, "spec_id bigint, path string, name string, content binary, "
-                                          "landing_dir string, unzip boolean, gpg_decrypt boolean, member_regex string")
-    for run in range(2):
-        rep = {(r["spec_id"], r["name"]): r["status"] for r in
-               fj.land_feed_files(planned, work + "/landing", work + f"/r{run}").collect()}
-        assert rep == {(11, "R1_REMIT.CSV"): "landed", (11, "../R2_REMIT.CSV"): "rejected",
-                       (13, "other.txt"): "landed", (21, "LEDGER_1.csv.gpg"): "decrypt_failed"}
-    landed = sorted(os.path.relpath(os.path.join(d, f), work + "/landing")
-                    for d, _, fs in os.walk(work + "/landing") for f in fs)
-    assert landed == ["landing/remit/a/date=2024-04/R1_REMIT.CSV", "landing/remit/other/date=2024-04/other.txt"]
-
-
-def test_backfill_landing_keeps_the_later_interval_and_requests_imports(spark, work):
-    from feedyard.plans.feeds import land_and_request_imports
-
-    tables = os.path.join(work, "tables")
-    utc = dt.timezone.utc
-    # Made-up fetched files: two intervals deliver the same name to the same folder.
-    payload_rows = [("/m/a/MTR_1.csv", "MTR_1.csv", dt.datetime(2024, 3, 2, tzinfo=utc), b"first"),
-                    ("/m/b/MTR_1.csv", "MTR_1.csv", dt.datetime(2024, 3, 3, tzinfo=utc), b"second")]
-    spark.createDataFrame(payload_rows, "path string, name string, fetched_at timestamp, content binary") \
-        .write.parquet(os.path.join(tables, "inbound_payloads.parquet"))
-    spark.createDataFrame([(41, "/conf/meter.json"), (42, "/conf/fw.json")], "spec_id bigint, config_path string") \
-        .write.parquet(os.path.join(tables, "feed_specs.parquet"))
-    manifest = spark.createDataFrame(
-        [(41, "/m/a/MTR_1.csv", "MTR_1.csv", "landing/meter", dt.datetime(2024, 3, 1, 12, tzinfo=utc)),
-         (41, "/m/b/MTR_1.csv", "MTR_1.csv", "landing/meter", dt.datetime(2024, 3, 2, 12, tzinfo=utc)),
-         (42, "/m/c/MTR_FW_9.dat", "MTR_FW_9.dat", "landing/fw", dt.datetime(2024, 3, 2, 12, tzinfo=utc))],
-        "spec_id bigint, path string, name string, landing_dir string, interval_start timestamp",
-    ).selectExpr("*", "false AS unzip", "false AS gpg_decrypt", "true AS import_file", "'%Y%m%d' AS output_date_format",
-                 "CAST(NULL AS string) AS unzipped_search_expr", "'MTR_.*' AS search_expr")
-    for _ in range(2):
-        landed = land_and_request_imports(spark, tables, manifest, "interval_start", work + "/run")
-        assert [(r["path"], r["status"]) for r in landed.collect()] == [("/m/b/MTR_1.csv", "landed")]
-        assert open(os.path.join(work, "run", "landing", "landing", "meter", "MTR_1.csv"), "rb").read() == b"second"
-    requests = spark.read.parquet(work + "/run/import_requests").collect()
-    assert [(r["spec_id"], r["file_date"], r["glob"]) for r in requests] == [(41, "20240302", "landing/meter/MTR_*")]
+def test_a_damaged_member_leaves_the_others(spark, work):
+    # A made-up archive in which one member's bytes were changed after packing.
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
+        for name, data in (("good.csv", "a,b\n1,2\n"), ("bad.csv", "DAMAGED HERE"), ("last.csv", "x")):
+            zf.writestr(name, data)
+    df = spark.createDataFrame([("in/a.zip", buf.getvalue().replace(b"DAMAGED", b"damaged"))], "path string, content binary")
+    report = {r["member"]: r["status"] for r in fj.unzip_files(df, work + "/out", work + "/report").collect()}
+    assert report == {"good.csv": "extracted", "bad.csv": "error", "last.csv": "extracted"}
+    assert {r["member"] for r in fj.member_lines(df).collect()} == {"good.csv", "last.csv"}
 
 
 def test_member_lines_keep_every_line_of_a_long_member(spark):
