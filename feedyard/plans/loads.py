@@ -253,6 +253,21 @@ def load_extract_files(spark: SparkSession, tables: str, dest: str | None = None
     return spark.read.schema(good.schema).parquet(dest).select(*LOADED_COLUMNS)
 
 
+#: Column types of the loaded extracts in a relational database. Only the name is compared there.
+DATABASE_TYPES = {"file_name": "VARCHAR(4000)", "AccountNumber": "CLOB", "RenamedBillingCycle": "CLOB", "FirstName": "CLOB", "LastName": "CLOB",
+                  "Address": "BLOB", "ID": "INT", "CustomerName": "CLOB"}
+
+
+def load_extracts_into_database(spark: SparkSession, tables: str, url: str, table: str, driver: str) -> int:
+    """Load the plain account CSV extracts into a database table, in the place of these files' earlier rows; returns the rows written."""
+    from feedyard.plans.extracts import PLAIN_ACCOUNT_CSV, extract_lines
+    from feedyard.sources.database import load_into
+
+    files = extract_lines(spark, tables, PLAIN_ACCOUNT_CSV).select("file").distinct()
+    names = ([row.file] for row in files.toLocalIterator())
+    return load_into(load_extract_files(spark, tables), url, table, DATABASE_TYPES, driver, f'DELETE FROM {table} WHERE "file_name" = ?', names)
+
+
 def load_fixed_width_files(spark: SparkSession, tables: str, dest: str | None = None) -> DataFrame:
     """Load the fixed-width meter extracts through the same steps, replacing each file's partition."""
     from feedyard.plans.extracts import load_fixed_width_rows
@@ -261,3 +276,29 @@ def load_fixed_width_files(spark: SparkSession, tables: str, dest: str | None =
     rows = load_fixed_width_rows(spark, tables)
     sinks.replace_partitions(rows, dest, ["file_name"])
     return spark.read.schema(rows.schema).parquet(dest).select(*rows.columns)
+
+
+def load_partner_files(spark: SparkSession, tables: str, dest: str | None = None, set_aside: str | None = None, unknown: str | None = None) -> DataFrame:
+    """Load partner files into one table, each file by its own format; a rerun replaces the files' earlier rows.
+
+    Records that can't be loaded go to the table ``set_aside`` with their text, and files that no format fits to ``unknown``.
+    """
+    from feedyard.operators.keyed import read_keyed, replace_rows
+    from feedyard.plans.extracts import ACCOUNT_COLUMNS
+    from feedyard.sources import formats, lines as ln
+
+    work = new_work_dir(spark, "load_partner_files")
+    dest, set_aside = dest or work + "/dest", set_aside or work + "/set_aside"
+    lines = ln.normalise_lines(read_table(spark, tables, "partner_lines"))
+    of_file = formats.format_of_files(lines, read_table(spark, tables, "partner_formats"))
+    of_file.write.parquet(work + "/files")
+    of_file = spark.read.parquet(work + "/files")
+    sinks.overwrite(of_file.where("format_id IS NULL").select(F.col("file").alias("file_name")), unknown or work + "/unknown")
+    formats.rows_by_format(lines, of_file, ACCOUNT_COLUMNS).withColumnRenamed("file", "file_name").write.parquet(work + "/parsed")
+    parsed = spark.read.parquet(work + "/parsed")
+    files = of_file.select(F.col("file").alias("file_name"))
+    good = parsed.where("reason IS NULL").select("file_name", "format_id", *ACCOUNT_COLUMNS)
+    replace_rows(good, dest, ["file_name"], files)
+    replace_rows(parsed.where("reason IS NOT NULL").select("file_name", "format_id", "record_line_no", "line_no", "reason", F.col("text").alias("raw_text")),
+                 set_aside, ["file_name"], files)
+    return read_keyed(spark, dest, good.schema)
