@@ -8,12 +8,7 @@ from feedyard.plans import accounts
 from feedyard.plans.feeds import FEED_DAILY_SUMMARY_SQL, FEED_START
 from feedyard.session import new_work_dir, use_utc
 from feedyard.streaming import jobs
-from feedyard.tables import read_table
-
-
-def table_file(name: str) -> str:
-    """The file name of a named table inside its folder (the stream's file filter)."""
-    return f"{name}.parquet"
+from feedyard.tables import read_table, table_path
 
 
 def stream_new_files(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -21,8 +16,7 @@ def stream_new_files(spark: SparkSession, tables: str, work: str | None = None)
     use_utc(spark)
     work = work or new_work_dir(spark, "stream_new_files")
     schema = read_table(spark, tables, "inbound_listing").schema
-    return jobs.deliver_new_files(spark, tables, schema, work + "/checkpoint",
-                                  work + "/delivered", glob=table_file("inbound_listing"))
+    return jobs.deliver_new_files(spark, table_path(tables, "inbound_listing"), schema, work + "/checkpoint", work + "/delivered")
 
 
 def stream_interval_counts(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -30,9 +24,7 @@ def stream_interval_counts(spark: SparkSession, tables: str, work: str | None =
     use_utc(spark)
     work = work or new_work_dir(spark, "stream_interval_counts")
     schema = read_table(spark, tables, "inbound_listing").schema
-    return jobs.count_files_per_interval(spark, tables, schema,
-                                         work + "/checkpoint", work + "/counts", FEED_START,
-                                         glob=table_file("inbound_listing"))
+    return jobs.count_files_per_interval(spark, table_path(tables, "inbound_listing"), schema, work + "/checkpoint", work + "/times", FEED_START)
 
 
 def stream_lookup_load(spark: SparkSession, tables: str, work: str | None = None) -> DataFrame:
@@ -41,9 +33,9 @@ def stream_lookup_load(spark: SparkSession, tables: str, work: str | None = None
     work = work or new_work_dir(spark, "stream_lookup_load")
     schema = read_table(spark, tables, "account_records").schema
     return jobs.lookup_load_stream(
-        spark, tables, schema, accounts.directory(spark, tables),
+        spark, table_path(tables, "account_records"), schema, accounts.directory(spark, tables),
         [accounts.ACCOUNT_KEY], accounts.DIRECTORY_ORDER, accounts.DIRECTORY_COLUMNS,
-        work + "/checkpoint", work + "/sinks", glob=table_file("account_records"),
+        work + "/checkpoint", work + "/sinks",
     )
 
 

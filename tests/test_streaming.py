@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 
 
 from feedyard.operators import lookup as lk
+from feedyard.plans import streams
 from feedyard.streaming import jobs
+from tests.compare import spark_rows
 
 UTC = dt.timezone.utc
 LISTING = ("feed string, path string, name string, kind string, size bigint, mtime timestamp, modify string, "
@@ -85,3 +87,24 @@ def test_lookup_load_stream_matches_batch(spark):
                                       ["seq", "v"], ["v"], work + "/ckpt", work + "/sink")
     got = sorted((r["id"], r["v"], r[lk.MATCHED]) for r in out.collect())
     assert got == [(1, "x", True), (2, None, True), (3, None, False), (3, None, False), (4, None, False)]
+
+
+def test_a_file_whose_time_changes_moves_to_its_new_interval(spark):
+    work = tempfile.mkdtemp(prefix="feedyard-stream-")
+    src = os.path.join(work, "src")
+    schema = spark.createDataFrame([], LISTING).schema
+    write_polls(spark, src, 2)
+    jobs.count_files_per_interval(spark, src, schema, work + "/ckpt", work + "/sink", t(1, 12), max_files_per_trigger=1)
+    # Made-up later polls: one file was written again, another now has a time that can't be read.
+    later = [("f", "/a/1", "1", "file", 12, t(5, 1), None, t(5, 2)), ("f", "/a/2", "2", "file", 12, None, "bad", t(5, 2))]
+    write_file(src, "later.parquet", later, ARROW_LISTING)
+    out = jobs.count_files_per_interval(spark, src, schema, work + "/ckpt", work + "/sink", t(1, 12))
+    assert sorted((r["interval_start"].replace(tzinfo=UTC), r["n_files"]) for r in out.collect()) == [(t(1, 12), 1), (t(4, 12), 1)]
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, small, tmp_path):
+    for name in ("inbound_listing", "account_records", "account_directory"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for job in (streams.stream_new_files, streams.stream_interval_counts, streams.stream_lookup_load):
+        rows = spark_rows(job(spark, small))
+        assert rows[1] and rows == spark_rows(job(spark, str(tmp_path)))
