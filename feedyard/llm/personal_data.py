@@ -6,6 +6,9 @@ patterns and the tokens found with them form a graph. A pattern is trusted by th
 that are trusted, a token by the share of its patterns; after a few rounds, trusted patterns point out
 identifiers in no known format (keys, account numbers, passwords).
 
+The contexts of the seeds come first, and few of them are left that hold several different seeds. Only in those
+are other tokens looked for, so that the graph stays small.
+
 Everything is built from Spark's own functions, and positions count characters (code points).
 """
 
@@ -27,7 +30,7 @@ FORMATS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A part of an IP address: 0 to 255, leading zeros allowed.
-_PART = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
+_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 TOKEN = r"\S++"
 
 SPAN = "array<struct<start:bigint,end:bigint,found:string,before:string,after:string>>"
@@ -78,35 +81,40 @@ def is_valid(kind: str, found: Column) -> Column:
     }[kind]
 
 
-def _context(token: Column) -> Column:
-    """A token as context of the one beside it: in small letters, with ``#`` for numbers; empty if it is long."""
-    return F.when(F.length(token) > 40, "").otherwise(F.regexp_replace(F.lower(token), "[0-9]+", "#"))
+def _small(text: Column) -> Column:
+    """Text as context of what stands beside it: in small letters, with ``#`` for numbers."""
+    return F.regexp_replace(F.lower(text), "[0-9]+", "#")
 
 
-def _in_context(tokens: Column, formats: Column) -> Column:
-    """Each token with its place, its patterns, and whether a known format begins in it (``seed``) or overlaps it (``inside``)."""
+def _core(token: Column) -> Column:
+    """A token without the punctuation that ends it."""
+    return F.rtrim(token, F.lit(".,;:!?)]"))
 
-    def placed(near: Column, known: Column) -> Column:
-        def token(t: Column, i: Column) -> Column:
-            core = F.regexp_replace(t["found"], r"[.,;:!?)\]]+$", "")
-            begin, end = t["start"], t["start"] + F.length(core)
-            before, after = F.coalesce(F.get(near, i - 1), F.lit("")), F.coalesce(F.get(near, i + 1), F.lit(""))
-            may_be = t["found"].rlike("[0-9@().-]")  # all formats consist of tokens with these
-            return F.struct(
-                begin.alias("start"), end.alias("end"), core.alias("found"), F.array(F.concat_ws(" _ ", before, after), before).alias("patterns"),
-                (may_be & F.exists(known, lambda k: (k["start"] >= begin) & (k["start"] < end))).alias("seed"),
-                (may_be & F.exists(known, lambda k: (k["start"] < end) & (k["end"] > begin))).alias("inside"))
 
-        return F.transform(tokens, token)
+def _words(docs: DataFrame) -> DataFrame:
+    """``(row, i, found, before, both)``: every token with its number, and its two contexts as hashes: the token before it, and those on both sides.
 
-    return _once(formats, lambda known: _once(F.transform(tokens, lambda t: _context(t["found"])), lambda near: placed(near, known)))
+    White space stays in place when a text is made small, so the tokens of both forms match.
+    """
+    near = F.regexp_extract_all(_small(F.col("text")), F.lit(TOKEN), 0)
+    lists = docs.select("row", F.regexp_extract_all("text", F.lit(TOKEN), 0).alias("tokens"), near.alias("near"))
+    ends = F.array(F.lit(""))
+    zipped = F.arrays_zip(F.col("tokens"), F.concat(ends, F.col("near")).alias("before"), F.concat(F.slice("near", 2, F.greatest(F.size("near"), F.lit(1))), ends).alias("after"))
+    rows = lists.select("row", F.posexplode(zipped).alias("i", "t")).where("t.tokens IS NOT NULL")
+    return rows.select("row", "i", _core(F.col("t.tokens")).alias("found"), F.xxhash64("t.before").alias("before"), F.xxhash64("t.before", "t.after").alias("both"))
 
 
-def known_formats(docs: DataFrame) -> DataFrame:
-    """``docs`` with one column of spans for each kind, and ``tokens``: all that stands between white space.
+def _seeds(found: DataFrame) -> DataFrame:
+    """``(row, i)`` of the tokens in which a known format begins."""
+    starts = found.where(F.size(F.concat(*FORMATS)) > 0).select("row", "text", F.transform(F.concat(*FORMATS), lambda s: s["start"]).alias("starts"))
+    # The number of a token is the number of tokens that begin up to that place.
+    upto = F.explode(F.array_distinct("starts"))
+    return starts.select("row", "text", upto.alias("start")).select(
+        "row", (F.regexp_count(F.substring(F.col("text"), F.lit(1), (F.col("start") + 1).cast("int")), F.lit(TOKEN)) - 1).alias("i")).distinct()
 
-    A null text counts as empty.
-    """
+
+def known_formats(docs: DataFrame) -> DataFrame:
+    """``docs`` with one column of spans for each kind. A null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
     empty = F.array().cast(SPAN)
     digit = text.rlike("[0-9]")
@@ -115,53 +123,68 @@ def known_formats(docs: DataFrame) -> DataFrame:
     def valid(kind: str) -> Column:
         return F.filter(spans(text, FORMATS[kind]), lambda s: is_valid(kind, s["found"]))
 
-    out = docs.withColumns({kind: F.when(needs[kind], valid(kind)).otherwise(empty) for kind in FORMATS})
-    return out.withColumn("tokens", spans(text, TOKEN, 24))
+    return docs.withColumns({kind: F.when(needs[kind], valid(kind)).otherwise(empty) for kind in FORMATS})
 
 
-def trusted_patterns(tokens: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 3) -> DataFrame:
-    """Patterns whose tokens are identifiers with at least ``confidence``, seen with at least ``seeds`` different seeds.
+def trusted_patterns(graph: DataFrame, totals: DataFrame, rounds: int = 3, confidence: float = 0.8) -> DataFrame:
+    """Patterns whose tokens are identifiers with at least ``confidence``.
 
-    ``tokens`` has ``pattern``, ``found`` and ``seed`` (whether a known format matched).
+    ``graph`` has ``pattern``, ``found``, ``n`` (how often the token stands there) and ``seed`` (0 or 1: whether a known format matched).
+    ``totals`` has ``found`` and ``total``: how often a token stands anywhere. Where it stands in no pattern of the graph, it has no trust.
     """
-    spark, folder = tokens.sparkSession, new_work_dir(tokens.sparkSession, "patterns")
-    tokens.groupBy("pattern", "found").agg(F.max(F.col("seed").cast("int")).alias("seed")).write.parquet(f"{folder}/graph")
-    graph = spark.read.parquet(f"{folder}/graph")
-    trust = graph.select("pattern", "found", "seed", F.col("seed").cast("double").alias("trust"))
+    spark, folder = graph.sparkSession, new_work_dir(graph.sparkSession, "patterns")
+    trust = graph.select("pattern", F.col("seed").cast("double").alias("trust"))
     for number in range(rounds):
-        scores = trust.groupBy("pattern").agg(F.avg("trust").alias("score"), F.sum("seed").alias("seeds"))
-        scores.write.parquet(f"{folder}/scores-{number}")
+        trust.groupBy("pattern").agg(F.avg("trust").alias("score")).write.parquet(f"{folder}/scores-{number}")
         scores = spark.read.parquet(f"{folder}/scores-{number}")
         if number + 1 < rounds:
-            by_token = graph.join(scores, "pattern").groupBy("found").agg(F.avg("score").alias("_mean"))
-            trust = graph.join(by_token, "found").select("pattern", "found", "seed", F.when(F.col("seed") == 1, 1.0).otherwise(F.col("_mean")).alias("trust"))
-    return scores.where((F.col("score") >= confidence) & (F.col("seeds") >= seeds)).select("pattern")
+            by_token = graph.join(scores, "pattern").groupBy("found").agg(F.sum(F.col("score") * F.col("n")).alias("_sum")).join(totals, "found")
+            trust = graph.join(by_token, "found", "left").select("pattern", F.when(F.col("seed") == 1, 1.0).otherwise(F.coalesce(F.col("_sum") / F.col("total"), F.lit(0.0))).alias("trust"))
+    return scores.where(F.col("score") >= confidence).select("pattern")
 
 
 def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 3) -> DataFrame:
     """Personal data in every row ``(doc_id, text)``.
 
     Returns ``doc_id``, a column of spans (``start``, ``end``) for each known format, and ``context``: spans that
-    only their context gave away. Rows that repeat a ``doc_id`` are searched each on its own.
+    only their context gave away. A context counts from ``seeds`` different identifiers of known formats on. Rows that
+    repeat a ``doc_id`` are searched each on its own.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "personal_data")
-    found = known_formats(docs.select("doc_id", "text"))
-    places = {kind: F.transform(kind, lambda s: F.struct(s["start"], s["end"])) for kind in FORMATS}
 
-    short = F.transform("tokens", lambda t: F.struct(t["start"].cast("int").alias("start"), t["found"].alias("found")))
-    found.select(F.monotonically_increasing_id().alias("row"), "doc_id", *(p.alias(k) for k, p in places.items()), short.alias("tokens")).write.parquet(f"{folder}/found")
-    found = spark.read.parquet(f"{folder}/found")
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    known = known_formats(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    places = [F.transform(kind, lambda s: F.struct(s["start"], s["end"])).alias(kind) for kind in FORMATS]
+    found = stored(known.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *places), "found")
+
+    seed_at = stored(_seeds(found), "seeds")
+    with_seeds = _words(found.join(seed_at.select("row").distinct(), "row", "left_semi")).join(seed_at, ["row", "i"])
+    of_seeds = with_seeds.select(F.explode(F.array("before", "both")).alias("pattern"), "found")
+    patterns = stored(of_seeds.groupBy("pattern").agg(F.count_distinct("found").alias("n")).where(F.col("n") >= seeds).select("pattern"), "contexts")
+
+    # Where both sides are a pattern, the side before is one too, so most tokens are left out by one look-up.
+    words = _words(found).where("found != ''")
+    near = words.join(patterns.withColumnRenamed("pattern", "before"), "before", "left_semi")
+    near = stored(near.join(seed_at.withColumn("seed", F.lit(1)), ["row", "i"], "left").select("row", "i", "found", "before", "both", F.coalesce("seed", F.lit(0)).alias("seed")), "near")
+    totals = stored(words.join(near.where("seed = 0").select("found").distinct(), "found", "left_semi").groupBy("found").agg((2 * F.count("*")).alias("total")), "totals")
 
     # A context is judged by all its tokens, and once more by those with digits or an @ alone: among these, identifiers are less rare.
-    among = F.when(F.col("t.found").rlike("[0-9@]"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-    # explode_outer works the tokens out once; explode would do so again to leave out rows without any.
-    tokens = found.select("row", F.explode_outer(_in_context(F.col("tokens"), F.concat(*FORMATS))).alias("t")).where("t.found != '' AND (t.seed OR NOT t.inside)").select(
-        "row", "t", F.explode_outer(among).alias("among")).select("row", "t", "among", F.explode_outer("t.patterns").alias("pattern")).where("pattern != ''").select(
-        "row", "t.start", "t.end", "t.seed", "t.inside", F.xxhash64("among", "t.found").alias("found"), F.xxhash64("among", "pattern").alias("pattern"))
-    trusted = trusted_patterns(tokens, rounds, confidence, seeds)
-    more = (tokens.where("NOT inside").join(trusted, "pattern", "left_semi").groupBy("row")
-            .agg(F.array_sort(F.collect_set(F.struct(F.col("start").cast("bigint").alias("start"), F.col("end").cast("bigint").alias("end")))).alias("context")))
-    return found.join(more, "row", "left").select("doc_id", *FORMATS, F.coalesce("context", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("context"))
+    among = F.explode(F.when(F.col("found").rlike("[0-9@]"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
+    hits = near.select("row", "i", "found", "seed", F.explode(F.array("before", "both")).alias("pattern")).join(patterns, "pattern", "left_semi")
+    hits = hits.select("row", "i", "found", "seed", "pattern", among.alias("among")).withColumn("pattern", F.xxhash64("among", "pattern"))
+    graph = stored(hits.groupBy("pattern", "found").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "graph")
+    trusted = trusted_patterns(graph, totals, rounds, confidence)
+    more = stored(hits.where("seed = 0").join(trusted, "pattern", "left_semi").groupBy("row").agg(F.collect_set("i").alias("at")), "more")
+
+    tokens = F.transform(F.filter(spans(F.col("text"), TOKEN, 24), lambda t, i: F.array_contains("at", i)),
+                         lambda t: F.struct(t["start"].alias("start"), (t["start"] + F.length(_core(t["found"]))).alias("end")))
+    unknown = F.filter(tokens, lambda t: ~F.exists(F.concat(*FORMATS), lambda k: (k["start"] < t["end"]) & (k["end"] > t["start"])))
+    context = found.join(more, "row").select("row", unknown.alias("context"))
+    return found.select("row", "doc_id", *FORMATS).join(context, "row", "left").select(
+        "doc_id", *FORMATS, F.coalesce("context", F.array().cast("array<struct<start:bigint,end:bigint>>")).alias("context"))
 
 
 def _listed(kinds: list[str]) -> Column:

@@ -65,6 +65,7 @@ def test_known_formats_equal_a_plain_search(spark):
     pick = random.Random(4)  # the addresses and numbers are made up for the test
     parts = ["1", "23", " ", "-", "a", "@", ".", ".com", "+4", "(", "é", "555", "4111111111111111", "10.2.3.4", "_b", "\n", "🙂", "x@y.z"]
     rows = [(i, "".join(pick.choice(parts) for _ in range(pick.randint(0, 25)))) for i in range(1500)] + [(None, None), (7, "1 " * 3000), (7, "7" * 20000)]
+    rows += [(8, f"{a}.{b}.0.{a}") for a in ("0", "00", "10", "127", "255", "256", "0255", "000") for b in ("0", "1", "300")]
     found = personal_data.known_formats(spark.createDataFrame(rows, DOCS)).select("text", *personal_data.FORMATS).collect()
     for row in found:
         for kind, pattern in FORMATS.items():
