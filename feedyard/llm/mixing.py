@@ -104,17 +104,23 @@ def fit_rates(profiles: DataFrame, targets: list[float], least: float = 0.0, bud
     return steps
 
 
-def labelled_languages(docs: DataFrame, rows: int = FIT_ROWS) -> DataFrame:
-    """At most ``rows`` documents with a known language, as ``(text, domain)``."""
-    return docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("text", F.col("lang").alias("domain"), F.xxhash64("doc_id").alias("_h")).orderBy("_h").limit(rows)
+def labelled_languages(docs: DataFrame, labels: DataFrame | None = None, rows: int = FIT_ROWS) -> DataFrame:
+    """At most ``rows`` documents with a known language, as ``(text, domain)``; if ``labels`` is given, of those whose ``doc_id`` it holds.
+
+    They are chosen by their ids alone, and the ids are sent to where the texts lie.
+    """
+    ids = docs.where("lang IS NOT NULL AND doc_id IS NOT NULL").select("doc_id").distinct()
+    if labels is not None:
+        ids = ids.join(labels, "doc_id", "left_semi")
+    chosen = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
+    return docs.where("lang IS NOT NULL").join(F.broadcast(chosen), "doc_id", "left_semi").select("text", F.col("lang").alias("domain"))
 
 
 def document_rates(spark: SparkSession, tables: str) -> DataFrame:
     """How often to use each document for a corpus of four languages in target shares."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text", "lang", "source")
     names = list(LANGUAGE_TARGETS)
-    labels = read_table(spark, tables, "labels").select("doc_id").distinct()
-    model = fit_domains(labelled_languages(docs.join(labels, "doc_id")), names)
+    model = fit_domains(labelled_languages(docs, read_table(spark, tables, "labels")), names)
     folder = new_work_dir(spark, "mixing")
     profiled(docs, model).select("doc_id", "source", "n_tokens", "domains").write.parquet(f"{folder}/profiles")
     profiles = spark.read.parquet(f"{folder}/profiles")

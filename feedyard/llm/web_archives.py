@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.operators.filejobs import write_bytes
+from feedyard.operators.sinks import table_exists
 from feedyard.session import new_work_dir
 from feedyard.tables import read_table
 
@@ -143,7 +144,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of all archives in ``folder``: ``record``, ``record_type``, ``refers_to``, ``payload_digest``, ``payload_bytes``.
 
-    A response whose segments don't add up to its total length has no digest and no size.
+    A response whose segments don't add up to its total length has no digest and no size. A folder that was never
+    written to, as for a table without pages, holds none.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +164,10 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                     ["record", "record_type", "refers_to", "digest", "size", "number", "total", "body"])
 
     schema = "record string, record_type string, refers_to string, digest string, size long, number int, total long, body binary"
-    parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("content").mapInArrow(parse, schema)
+    if table_exists(spark, folder):
+        parts = spark.read.format("binaryFile").option("pathGlobFilter", "*.warc.gz").load(folder).select("content").mapInArrow(parse, schema)
+    else:
+        parts = spark.createDataFrame([], schema)
     whole = parts.groupBy("record").agg(
         *(F.max(c).alias(c) for c in ("record_type", "refers_to", "digest", "size", "total")),
         F.array_sort(F.collect_list(F.when(F.col("number") > 0, F.struct("number", "body")))).alias("segments"))

@@ -118,6 +118,11 @@ def test_archives_round_trip(spark, tmp_path):
     assert by["<urn:page:1:0>"].payload_bytes == len(long.encode()) and by["<urn:page:4:0>"].record_type == "response"
 
 
+def test_no_pages_make_no_archives(spark, tmp_path):
+    spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    assert web_archives.archived_pages(spark, str(tmp_path)).count() == 0
+
+
 def test_an_archive_record_that_misses_a_segment_has_no_payload(spark, tmp_path):
     parts = list(web_archives.page_records(1, 0, "u", b"z" * 100_000, "0", None))
     (tmp_path / "one.warc.gz").write_bytes(b"".join(parts[:1] + parts[2:]))
