@@ -9,9 +9,6 @@ from feedyard.llm import decontamination, mixing, near_duplicates, quality, toke
 from feedyard.session import new_work_dir
 from feedyard.tables import read_table
 
-#: Shares of the tokens by language; no language has to lose documents for them.
-TARGETS = {"en": 0.58, "de": 0.15, "fr": 0.15, "es": 0.12}
-
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leave out documents that the quality classifier rejects."""
@@ -33,7 +30,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def in_target_shares(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Repeat documents of languages that fall short of their target share."""
-    return mixing.mixed(docs, TARGETS)
+    return mixing.mixed(docs, mixing.LANGUAGE_TARGETS)
 
 
 def as_token_files(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
