@@ -169,7 +169,8 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, see
     words = _words(found).where("found != ''")
     near = words.join(patterns.withColumnRenamed("pattern", "before"), "before", "left_semi")
     near = stored(near.join(seed_at.withColumn("seed", F.lit(1)), ["row", "i"], "left").select("row", "i", "found", "before", "both", F.coalesce("seed", F.lit(0)).alias("seed")), "near")
-    totals = stored(words.join(near.where("seed = 0").select("found").distinct(), "found", "left_semi").groupBy("found").agg((2 * F.count("*")).alias("total")), "totals")
+    asked = stored(near.where("seed = 0").select("found").distinct(), "asked")
+    totals = stored(words.groupBy("found").agg((2 * F.count("*")).alias("total")).join(asked, "found", "left_semi"), "totals")
 
     # A context is judged by all its tokens, and once more by those with digits or an @ alone: among these, identifiers are less rare.
     among = F.explode(F.when(F.col("found").rlike("[0-9@]"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
