@@ -15,8 +15,10 @@ from feedyard.functions.text import WHITE_SPACE, encode_text, format_and_truncat
 from feedyard.functions.times import truncate_to_second
 from feedyard.functions.udf import row_function
 from feedyard.operators import lookup as lk
+from feedyard.operators.history import state_periods
+from feedyard.operators.keyed import merge_rows, read_keyed
 from feedyard.operators.steps import Constant, Derive, Filter, Rename, apply_steps
-from feedyard.session import use_utc
+from feedyard.session import new_work_dir, use_utc
 from feedyard.tables import read_table
 
 ACCOUNT_KEY = "account_number"
@@ -157,8 +159,21 @@ def latest_state(updates: DataFrame, state: DataFrame | None = None) -> DataFram
     return best.select(ACCOUNT_KEY, "_w.record_id", "_w.updated_at", "_w.balance", "_w.status")
 
 
-def latest_account_state(spark: SparkSession, tables: str) -> DataFrame:
-    return latest_state(records(spark, tables))
+def latest_account_state(spark: SparkSession, tables: str, state: str | None = None) -> DataFrame:
+    """Merge the account rows into the stored table ``state``, which holds each account's latest row.
+
+    The order in which batches come doesn't matter, and merging one again changes nothing.
+    """
+    new = latest_state(records(spark, tables))
+    state = state or new_work_dir(spark, "latest_account_state") + "/state"
+    merge_rows(new, state, [ACCOUNT_KEY], latest_state)
+    return read_keyed(spark, state, new.schema)
+
+
+def account_history(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods in which each account's billing cycle and status stayed the same."""
+    rows = records(spark, tables).select(strip_ws(ACCOUNT_KEY).alias(ACCOUNT_KEY), "updated_at", "record_id", "billing_cycle", F.lower(strip_ws("status")).alias("status"))
+    return state_periods(rows.where(F.col(ACCOUNT_KEY) != ""), ACCOUNT_KEY, "updated_at", ["billing_cycle", "status"], "record_id")
 
 
 def enrich_accounts(spark: SparkSession, tables: str, how: str = "left") -> DataFrame:
@@ -293,6 +308,20 @@ SELECT g.account_number, g.n_entries, g.min_seq,
 FROM g
 """
 
+ACCOUNT_HISTORY_SQL = f"""
+WITH k AS (SELECT trim(account_number, {_WS}) AS account_number, updated_at, billing_cycle, lower(trim(status, {_WS})) AS status, record_id
+           FROM account_records),
+one AS (SELECT * FROM k WHERE account_number <> ''
+        QUALIFY row_number() OVER (PARTITION BY account_number, updated_at ORDER BY record_id DESC) = 1),
+o AS (SELECT *, row_number() OVER w = 1 OR lag(billing_cycle) OVER w IS DISTINCT FROM billing_cycle
+             OR lag(status) OVER w IS DISTINCT FROM status AS opens
+      FROM one WINDOW w AS (PARTITION BY account_number ORDER BY updated_at)),
+p AS (SELECT *, sum(opens::INT) OVER (PARTITION BY account_number ORDER BY updated_at) AS period FROM o),
+g AS (SELECT account_number, period, min(updated_at) AS valid_from, any_value(billing_cycle) AS billing_cycle,
+             any_value(status) AS status, count(*) AS n_rows FROM p GROUP BY account_number, period)
+SELECT account_number, valid_from, lead(valid_from) OVER (PARTITION BY account_number ORDER BY period) AS valid_to,
+       billing_cycle, status, n_rows FROM g"""
+
 LATEST_STATE_SQL = f"""
 WITH k AS (SELECT trim(account_number, {_WS}) AS account_number, record_id, updated_at, balance, status
            FROM account_records),
