@@ -91,6 +91,10 @@ def _core(token: Column) -> Column:
     return F.rtrim(token, F.lit(".,;:!?)]"))
 
 
+def _is_marked(token: str) -> Column:
+    return F.col(token).rlike("[0-9@]")
+
+
 def _words(docs: DataFrame) -> DataFrame:
     """``(row, i, found, before, both)``: every token with its number, and its two contexts as hashes: the token before it, and those on both sides.
 
@@ -143,12 +147,12 @@ def trusted_patterns(graph: DataFrame, totals: DataFrame, rounds: int = 3, confi
     return scores.where(F.col("score") >= confidence).select("pattern")
 
 
-def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 3) -> DataFrame:
+def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, seeds: int = 3, share: float = 0.1) -> DataFrame:
     """Personal data in every row ``(doc_id, text)``.
 
     Returns ``doc_id``, a column of spans (``start``, ``end``) for each known format, and ``context``: spans that
-    only their context gave away. A context counts from ``seeds`` different identifiers of known formats on. Rows that
-    repeat a ``doc_id`` are searched each on its own.
+    only their context gave away. A context counts from ``seeds`` different identifiers of known formats on, if these are at
+    least a ``share`` of what stands there. Rows that repeat a ``doc_id`` are searched each on its own.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "personal_data")
 
@@ -161,21 +165,29 @@ def personal_data(docs: DataFrame, rounds: int = 3, confidence: float = 0.8, see
     found = stored(known.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text", *places), "found")
 
     seed_at = stored(_seeds(found), "seeds")
-    with_seeds = _words(found.join(seed_at.select("row").distinct(), "row", "left_semi")).join(seed_at, ["row", "i"])
-    of_seeds = with_seeds.select(F.explode(F.array("before", "both")).alias("pattern"), "found")
-    patterns = stored(of_seeds.groupBy("pattern").agg(F.count_distinct("found").alias("n")).where(F.col("n") >= seeds).select("pattern"), "contexts")
-
-    # Where both sides are a pattern, the side before is one too, so most tokens are left out by one look-up.
     words = _words(found).where("found != ''")
-    near = words.join(patterns.withColumnRenamed("pattern", "before"), "before", "left_semi")
-    near = stored(near.join(seed_at.withColumn("seed", F.lit(1)), ["row", "i"], "left").select("row", "i", "found", "before", "both", F.coalesce("seed", F.lit(0)).alias("seed")), "near")
-    asked = stored(near.where("seed = 0").select("found").distinct(), "asked")
-    totals = stored(words.groupBy("found").agg((2 * F.count("*")).alias("total")).join(asked, "found", "left_semi"), "totals")
+    sides = F.explode(F.array("before", "both")).alias("pattern")
+    of_seeds = _words(found.join(seed_at.select("row").distinct(), "row", "left_semi")).join(seed_at, ["row", "i"]).select("found", "before", sides)
+    contexts = stored(of_seeds.groupBy("pattern", "before").agg(
+        F.count_distinct("found").alias("_n"), F.count("*").alias("seeds"), F.count_if(_is_marked("found")).alias("marked_seeds")).where(F.col("_n") >= seeds), "contexts")
+
+    def in_contexts(contexts: DataFrame) -> DataFrame:
+        """Tokens that stand in one of the contexts. Most tokens are left out by a look-up of what stands before them."""
+        near = words.join(contexts.select("before").distinct(), "before", "left_semi")
+        return near.select("row", "i", "found", sides).join(contexts.drop("before"), "pattern")
 
     # A context is judged by all its tokens, and once more by those with digits or an @ alone: among these, identifiers are less rare.
-    among = F.explode(F.when(F.col("found").rlike("[0-9@]"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    hits = near.select("row", "i", "found", "seed", F.explode(F.array("before", "both")).alias("pattern")).join(patterns, "pattern", "left_semi")
-    hits = hits.select("row", "i", "found", "seed", "pattern", among.alias("among")).withColumn("pattern", F.xxhash64("among", "pattern"))
+    # It is left out where known identifiers are too small a share of them.
+    counts = in_contexts(contexts).groupBy("pattern").agg(F.count("*").alias("_all"), F.count_if(_is_marked("found")).alias("_marked"))
+    judged = contexts.join(counts, "pattern").select(
+        "pattern", "before", (F.col("seeds") >= share * F.col("_all")).alias("by_all"), (F.col("marked_seeds") >= share * F.greatest("_marked", F.lit(1))).alias("by_marked"))
+    judged = stored(judged.where("by_all OR by_marked"), "judged")
+    ways = F.filter(F.array(F.when(F.col("by_all"), 0), F.when(F.col("by_marked") & _is_marked("found"), 1)), lambda w: w.isNotNull())
+    hits = in_contexts(judged).join(seed_at.withColumn("seed", F.lit(1)), ["row", "i"], "left").select(
+        "row", "i", "found", F.coalesce("seed", F.lit(0)).alias("seed"), "pattern", F.explode(ways).alias("way"))
+    hits = stored(hits.withColumn("pattern", F.xxhash64("way", "pattern")).drop("way"), "hits")
+    asked = stored(hits.where("seed = 0").select("found").distinct(), "asked")
+    totals = stored(words.groupBy("found").agg((2 * F.count("*")).alias("total")).join(asked, "found", "left_semi"), "totals")
     graph = stored(hits.groupBy("pattern", "found").agg(F.count("*").alias("n"), F.max("seed").alias("seed")), "graph")
     trusted = trusted_patterns(graph, totals, rounds, confidence)
     more = stored(hits.where("seed = 0").join(trusted, "pattern", "left_semi").groupBy("row").agg(F.collect_set("i").alias("at")), "more")
