@@ -8,12 +8,13 @@ what the destination holds afterwards, read back from storage.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedyard.functions.text import WHITE_SPACE, strip_ws
-from feedyard.operators import checks
+from feedyard.operators import checks, deliveries
 from feedyard.operators import lookup as lk
 from feedyard.operators import sinks
 from feedyard.operators.manifest import EARLIEST
@@ -115,6 +116,22 @@ def export_csv(spark: SparkSession, tables: str, path: str | None = None, single
     return spark.createDataFrame([(n,)], "rows_written bigint")
 
 
+def deliver_extracts(spark: SparkSession, tables: str, key: bytes | None = None, work: str | None = None) -> DataFrame:
+    """Send the customer directory to all partners: one zipped and encrypted CSV per region on every target.
+
+    Partners' stores aren't reachable from here, so each target gets a folder of its own under the
+    run's work folder. Without a ``key``, a new one is made for the run. The digest is that of the text
+    read back from the target, null if the delivery failed; ``<work>/report`` also says why.
+    """
+    use_utc(spark)
+    work = work or new_work_dir(spark, "deliver_extracts")
+    folder = F.concat(F.lit(work + "/targets/"), F.sha2("target", 256))
+    targets = read_table(spark, tables, "target_listing").select("target", folder.alias("root")).distinct()
+    name = F.concat(F.lit("directory_"), "region_code", F.lit(".csv"))
+    return deliveries.deliver(accounts.directory(spark, tables), name, ["entry_id"], targets, key or os.urandom(32), work).select(
+        "target", "file_name", "n_rows", "csv_sha256")
+
+
 def incremental_copy(spark: SparkSession, tables: str, dest: str | None = None,
                      run_log_path: str | None = None, job: str = COPY_JOB) -> DataFrame:
     """Copy rows changed since the last successful copy, then record the run.
@@ -302,3 +319,18 @@ def load_partner_files(spark: SparkSession, tables: str, dest: str | None = None
     replace_rows(parsed.where("reason IS NOT NULL").select("file_name", "format_id", "record_line_no", "line_no", "reason", F.col("text").alias("raw_text")),
                  set_aside, ["file_name"], files)
     return read_keyed(spark, dest, good.schema)
+
+DELIVERED_EXTRACTS_SQL = r"""
+WITH lines AS (
+  SELECT region_code, entry_id, array_to_string(list_transform(
+    [entry_id::VARCHAR, coalesce(account_number, ''), coalesce(seq::VARCHAR, ''), coalesce(customer_name, ''), coalesce(segment, ''),
+     region_code, coalesce(regexp_replace(strftime(valid_from, '%Y-%m-%d %H:%M:%S.%f'), '\.000000$', ''), '')],
+    lambda x: CASE WHEN regexp_matches(x, '[,"\r\n]') THEN '"' || replace(x, '"', '""') || '"' ELSE x END), ',') || chr(10) AS line
+  FROM account_directory),
+files AS (
+  SELECT 'directory_' || region_code || '.csv.zip.enc' AS file_name, count(*) AS n_rows,
+         sha256('entry_id,account_number,seq,customer_name,segment,region_code,valid_from' || chr(10)
+                || string_agg(line, '' ORDER BY entry_id, line)) AS csv_sha256
+  FROM lines GROUP BY region_code)
+SELECT target, file_name, n_rows, csv_sha256
+FROM (SELECT DISTINCT target FROM target_listing), files"""
