@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedyard.session import new_work_dir
+
 MATCHED = "matched"
 
 
@@ -97,119 +99,48 @@ def lookup_counts(enriched: DataFrame) -> DataFrame:
     )
 
 
-def validity_intervals(lookup: DataFrame, key: str, lookup_time: str, tie_order: Sequence[str],
-                       keep: Sequence[str]) -> DataFrame:
-    """Validity intervals ``[_from, _until)`` of lookup rows, per key.
-
-    Rows with the same key and time are reduced to the smallest by
-    ``tie_order`` (a partial aggregation). The next start time is found in two
-    levels so that no window holds all of a hot key's rows: within each
-    (key, hour), then across the hours of a key that have rows (one row per
-    hour, so even decades of one key are a small window). ``_until`` is NULL
-    for a key's latest row.
-    """
-    per_time = (
-        lookup.where(F.col(key).isNotNull() & F.col(lookup_time).isNotNull())
-        .groupBy(key, lookup_time)
-        .agg(F.min(F.struct(*tie_order, *[c for c in keep if c not in tie_order])).alias("_best"))
-        .select(F.col(key).alias("_k"), F.col(lookup_time).alias("_from"),
-                F.date_trunc("hour", lookup_time).alias("_hour"), *[F.col(f"_best.{c}").alias(c) for c in keep])
-    )
-    in_hour = Window.partitionBy("_k", "_hour").orderBy("_from")
-    hours = per_time.groupBy("_k", "_hour").agg(F.min("_from").alias("_hour_first"))
-    next_hour = hours.select(
-        "_k", "_hour", F.lead("_hour_first").over(Window.partitionBy("_k").orderBy("_hour")).alias("_next_hour_first")
-    )
-    return (
-        per_time.withColumn("_next_in_hour", F.lead("_from").over(in_hour))
-        .join(next_hour, ["_k", "_hour"])
-        .withColumn("_until", F.coalesce("_next_in_hour", "_next_hour_first"))
-        .drop("_next_in_hour", "_next_hour_first", "_hour")
-    )
-
-
 def as_of_lookup(source: DataFrame, lookup: DataFrame, key: str, source_time: str, lookup_time: str,
                  tie_order: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Give each source row the lookup row valid at its time (latest ``lookup_time`` <= ``source_time``).
 
     Among lookup rows with the same key and time the smallest by
-    ``tie_order`` wins; source rows with no such lookup row are dropped.
-    Each source row meets only the intervals that can hold it, and no pair
-    of all rows per key is ever formed:
-
-    * closed intervals are listed once per calendar month they cover and
-      joined on ``(key, month)`` with a range condition, so a hot key's
-      rows are spread over its months (and split further by adaptive
-      skew handling);
-    * each key's open interval (its latest row) joins many-to-one on the key.
+    ``tie_order`` wins; source rows with no such lookup row, or without a key
+    or time, are dropped.
+
+    Both sides are merged by time instead of joined, so that no pairs are formed
+    however busy a key is: all rows are sorted by key and time and cut into
+    ranges of about equal size. Within a range each source row takes the last
+    lookup row before it. The first rows of a range take the last lookup row
+    of the key's earlier ranges, found among one row per key and range. The ranges
+    are stored in the work folder, because rows must not change range between the two steps.
     """
+    spark = source.sparkSession
     keep = [c for c in columns if c not in (key, lookup_time)]
-    intervals = validity_intervals(lookup, key, lookup_time, tie_order, keep)
-    month = F.trunc(F.to_date(source_time), "month")
-    src = source.withColumn("_month", month)
-    closed = intervals.where(F.col("_until").isNotNull()).withColumn(
-        "_month",
-        F.explode(F.sequence(F.trunc(F.to_date("_from"), "month"), F.trunc(F.to_date("_until"), "month"),
-                             F.expr("INTERVAL 1 MONTH"))),
+    entries = (
+        lookup.where(F.col(key).isNotNull() & F.col(lookup_time).isNotNull())
+        .groupBy(F.col(key).alias("key"), F.col(lookup_time).alias("time"))
+        .agg(F.min(F.struct(*tie_order, *[c for c in keep if c not in tie_order])).alias("best"))
+        .select("key", "time", F.lit(0).alias("side"), F.lit(0).cast("bigint").alias("spread"),
+                F.struct("time", F.struct(*[F.col(f"best.{c}").alias(c) for c in keep] or [F.lit(0).alias("none")]).alias("best")).alias("entry"))
     )
-    in_closed = src.join(
-        closed,
-        (src[key] == closed["_k"]) & (src["_month"] == closed["_month"])
-        & (src[source_time] >= closed["_from"]) & (src[source_time] < closed["_until"]),
+    rows = source.where(F.col(key).isNotNull() & F.col(source_time).isNotNull()).select(
+        F.col(key).alias("key"), F.col(source_time).alias("time"), F.lit(1).alias("side"),
+        F.xxhash64(*source.columns).alias("spread"),  # rows of one key and time can lie in several ranges
+        F.struct(*source.columns).alias("row"),
     )
-    opened = intervals.where(F.col("_until").isNull())
-    in_open = src.join(opened, (src[key] == opened["_k"]) & (src[source_time] >= opened["_from"]))
-    extra = [F.col("_from").alias(lookup_time)] if lookup_time in columns else []
-
-    def shape(joined: DataFrame) -> DataFrame:
-        return joined.select(*[src[c] for c in source.columns], *[F.col(c) for c in keep], *extra)
-
-    return shape(in_closed).unionByName(shape(in_open))
-
-
-def _order_key(col, dtype, descending: bool):
-    """A sort key for ``min(struct(...))``: descending numbers and times are negated."""
-    if not descending:
-        return col
-    name = dtype.typeName()
-    if name in ("timestamp", "timestamp_ntz", "date"):
-        return -F.unix_micros(col.cast("timestamp"))
-    if name in ("byte", "short", "integer", "long", "float", "double") or name.startswith("decimal"):
-        return -col
-    raise ValueError(f"descending order needs a number or a time, not {name}")
-
-
-def first_match_where(source: DataFrame, lookup: DataFrame, keys, condition, param_cols: Sequence[str],
-                      order_by: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """First lookup row per source row under an equality on ``keys`` plus any extra ``condition``.
-
-    ``condition(p, l)`` gets two accessors, ``p(name)`` for source columns
-    (only ``keys`` and ``param_cols`` may be used) and ``l(name)`` for lookup
-    columns, and returns a boolean Column: a range, a threshold, any theta
-    predicate. The join runs once per *distinct* parameter tuple, the first
-    match per tuple (``order_by`` names, ``-name`` for descending numbers or
-    times) is kept with a ``min(struct(...))`` reduction, and the result joins
-    back to every source row, so repeated source rows never repeat the work.
-    Source rows without a match get NULLs and ``matched = false``.
-
-    The join forms every (parameter tuple, lookup row) pair of a key that
-    meets ``condition``, so its cost follows how selective the condition is.
-    For "valid at time t" matches use ``as_of_lookup``, which meets each row
-    with only the one interval that holds it.
-    """
-    pairs = _key_pairs(keys)
-    names = list(dict.fromkeys([sk for sk, _ in pairs] + list(param_cols)))
-    params = source.select(*names).distinct()
-    renamed = lookup.select(*[F.col(c).alias(f"_l_{c}") for c in lookup.columns])
-    cond = condition(lambda c: params[c], lambda c: renamed[f"_l_{c}"])
-    for sk, lkc in pairs:
-        cond = cond & (params[sk] == renamed[f"_l_{lkc}"])
-    joined = params.join(renamed, cond)
-    order = [(o[1:], True) if o.startswith("-") else (o, False) for o in order_by]
-    sort_cols = [_order_key(F.col(f"_l_{name}"), lookup.schema[name].dataType, desc).alias(f"_o{i}")
-                 for i, (name, desc) in enumerate(order)]
-    best = joined.groupBy(*names).agg(
-        F.min(F.struct(*sort_cols, *[F.col(f"_l_{c}").alias(c) for c in columns])).alias("_best")
-    ).select(*names, *[F.col(f"_best.{c}").alias(c) for c in columns], F.lit(True).alias("_hit"))
-    out = source.join(best, names, "left")
-    return out.select(*source.columns, *columns, F.coalesce("_hit", F.lit(False)).alias(MATCHED))
+    ranges = entries.unionByName(rows, allowMissingColumns=True).repartitionByRange("key", "time", "side", "spread")
+    folder = new_work_dir(spark, "as_of_lookup")
+    ranges.withColumn("part", F.spark_partition_id()).write.parquet(folder)
+    merged = spark.read.parquet(folder)
+
+    so_far = Window.partitionBy("key", "part").orderBy("time", "side").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = Window.partitionBy("key").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = merged.groupBy("key", "part").agg(F.max_by("entry", F.when(F.col("side") == 0, F.col("time"))).alias("latest")).select(
+        "key", "part", F.last("latest", ignorenulls=True).over(earlier).alias("carried")).where("carried IS NOT NULL")
+    found = (
+        merged.withColumn("entry", F.last("entry", ignorenulls=True).over(so_far)).where("side = 1")
+        .join(carried, ["key", "part"], "left")
+        .select("row", F.coalesce("entry", "carried").alias("entry")).where("entry IS NOT NULL")
+    )
+    extra = [F.col("entry.time").alias(lookup_time)] if lookup_time in columns else []
+    return found.select(*[F.col(f"row.`{c}`").alias(c) for c in source.columns], *[F.col(f"entry.best.{c}").alias(c) for c in keep], *extra)

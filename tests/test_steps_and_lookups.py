@@ -148,19 +148,18 @@ def test_as_of_dense_hours_against_brute_force(spark):
     assert got == sorted(want)
 
 
-def test_conditional_first_match_agrees_with_as_of(spark):
-    import random
-
-    rnd = random.Random(3)
+def test_as_of_carries_entries_over_range_borders(spark):
     base = dt.datetime(2024, 1, 1)
-    entries = [(rnd.choice(["a", "b"]), base + dt.timedelta(hours=rnd.randrange(2000)), rnd.randrange(3), i)
-               for i in range(50)]
-    rows = [(i, rnd.choice(["a", "b", "c"]), base + dt.timedelta(hours=rnd.randrange(2200))) for i in range(150)]
-    src = spark.createDataFrame(rows + rows[:5], "id bigint, k string, ts timestamp_ntz")
+    at = lambda second: base + dt.timedelta(seconds=second)
+    entries = [("hot", at(0), 1, 0), ("hot", at(50), 1, 1), ("late", at(90), 1, 2)]
+    source = [(i, "hot", at(i % 100)) for i in range(3000)] + [(i, "hot", at(60)) for i in range(3000, 6000)] + [(i, "late", at(i % 100)) for i in range(6000, 6100)]
+    src = spark.createDataFrame(source, "id bigint, k string, ts timestamp_ntz")
     lkp = spark.createDataFrame(entries, "k string, valid_from timestamp_ntz, seq int, entry_id bigint")
-    general = lk.first_match_where(src, lkp, ["k"], lambda p, l: l("valid_from") <= p("ts"), ["ts"],
-                                   ["-valid_from", "seq", "entry_id"], ["entry_id"])
-    got = sorted((r["id"], r["entry_id"]) for r in general.where("matched").collect())
-    as_of = lk.as_of_lookup(src, lkp, "k", "ts", "valid_from", ["seq", "entry_id"], ["entry_id"])
-    assert got == sorted((r["id"], r["entry_id"]) for r in as_of.collect())
-    assert general.count() == src.count()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are one range
+    try:
+        out = lk.as_of_lookup(src, lkp, "k", "ts", "valid_from", ["seq", "entry_id"], ["entry_id"])
+        assert spark.read.parquet(*{p.rsplit("/", 1)[0] for p in out.inputFiles()}).where("key = 'hot'").select("part").distinct().count() > 3
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    got = {r["id"]: r["entry_id"] for r in out.collect()}
+    assert got == {i: 2 if k == "late" else int(ts >= at(50)) for i, k, ts in source if k == "hot" or ts >= at(90)}
