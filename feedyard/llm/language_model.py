@@ -1,163 +1,266 @@
 """A hierarchical Pitman-Yor language model of words, trained and applied as Spark jobs.
 
-Every class of preceding word is a restaurant of the Chinese-restaurant process; its customers are
-the words that follow. All restaurants share one parent, the restaurant of words whatever precedes
-them, which in turn falls back on a uniform choice. Gibbs sweeps seat all customers of a word anew,
-given everyone else's tables as the previous sweep left them. Predictions are averaged over sweeps.
+Every preceding word is a restaurant of the Chinese-restaurant process; its customers are the
+words that follow it. All restaurants share one parent, the restaurant of words whatever precedes
+them, whose customers are the tables below it, and which falls back on a uniform choice. Gibbs
+sweeps seat all customers anew, given everyone else's tables as the previous sweep left them.
+Predictions are averaged over sweeps.
 
 How it is spread:
 
-* Texts are dealt to shards of bounded size. A shard sends each of its distinct words once, with
-  counts, so a frequent word costs one row per shard.
-* The seating of a word needs its own counts and a few totals per restaurant. Random numbers follow
-  from the word and the sweep, so a pass can replay earlier sweeps instead of storing their state.
-* A shard gets back the probabilities of its own words and scores its texts with them.
+* Texts are dealt to shards of bounded size. A shard asks once for each of its distinct words and
+  pairs of neighbours, with their counts.
+* Words and pairs are dealt to blocks by ranges of their hash, so a frequent word's pairs lie in
+  all blocks. What a shard asks of a block is one row of packed numbers, and so is the answer, in
+  the same order.
+* A pair that occurs once has one table in every sweep, so only the other pairs are seated.
+* Random numbers follow from the pair and the sweep: a repeated task seats its customers alike.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm.words import BETWEEN_SPACES, as_bytes, mix, word_hashes
+from feedyard.llm.words import as_bytes, mix, word_hashes
 from feedyard.session import new_work_dir
 from feedyard.tables import read_table
 
-#: Restaurants below the shared parent.
-CONTEXTS = 8
-#: Bytes of text in a shard, about; a shard is scored in one task's memory.
-SHARD_BYTES = 24 << 20
-#: Discount and strength of the restaurants below the parent. The parent's discount follows from the counts.
-DISCOUNT, STRENGTH = 0.8, 100.0
+#: Bytes of text in a shard, about; a shard is counted and scored in one task's memory.
+SHARD_BYTES = 16 << 20
+#: Strength of every restaurant. Discounts follow from the counts.
+STRENGTH = 1.0
 #: Gibbs sweeps, and how many of the first are left out of the average.
-SWEEPS, BURN_IN = 5, 2
+SWEEPS, BURN_IN = 4, 2
 
-#: The token that ends every text.
+#: The token that ends every text; the first word of a text follows it too.
 END = np.uint64(0)
 
+#: Rows that the steps exchange: numbers of a word, or packed numbers of a block.
+ROW = pa.schema([("kind", pa.string()), ("block", pa.int32()), ("shard", pa.int32()), ("word", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
+                 ("c", pa.int64()), ("d", pa.int64()), ("pairs", pa.binary()), ("words", pa.binary())])
+ROW_TYPE = "kind string, block int, shard int, word long, a long, b long, c long, d long, pairs binary, words binary"
+PAIR = [("before", "u8"), ("word", "u8"), ("n", "i8")]
+ASKED_PAIR, ASKED_WORD = [("before", "u8"), ("word", "u8"), ("n", "i4")], [("word", "u8"), ("n", "i4")]
 
-def tokens(text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes with the end token, and the restaurant of each: by the last byte of the word before it."""
-    words = word_hashes(text)
-    before = np.zeros(len(words) + 1, dtype=np.uint8)
-    if len(words):
-        data = np.frombuffer(text, dtype=np.uint8)
-        inside = np.append(BETWEEN_SPACES[data], False)
-        before[1:] = data[np.flatnonzero(inside[:-1] & ~inside[1:])] % CONTEXTS
-    return np.append(words, END), before
 
+def rows(kind: str, **columns: object) -> pa.Table:
+    """Rows of one kind; columns that aren't given are null."""
+    size = next(len(c) for c in columns.values() if hasattr(c, "__len__"))
+    values = {"kind": kind, **columns}
+    return pa.table([pa.nulls(size, f.type) if f.name not in values else pa.array(values[f.name], f.type) if hasattr(values[f.name], "__len__") and f.name != "kind"
+                     else pa.repeat(pa.scalar(values[f.name], f.type), size) for f in ROW], schema=ROW)
 
-@dataclass
-class Totals:
-    """What a sweep must know of all words: customers and tables of each restaurant and of their parent."""
 
-    customers: np.ndarray
-    words: int
-    discount: float
-    tables: np.ndarray = field(default_factory=lambda: np.zeros(CONTEXTS))
-    root_tables: float = 0.0
+def of_kind(table: pa.Table, kind: str) -> list[dict]:
+    return table.filter(pa.compute.equal(table.column("kind"), kind)).to_pylist()
 
 
-def seat(customers: np.ndarray, opening: np.ndarray, discount: float, seed: np.ndarray) -> np.ndarray:
-    """Tables taken by each word's customers, who come one by one; ``opening`` is the pull of a new table.
+def stream(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All tokens of some texts in a row, the token before each, and the number of tokens of each text."""
+    found = [np.append(word_hashes(t), END) for t in as_bytes(texts)]
+    words = np.concatenate(found)
+    return words, np.roll(words, 1), np.array([len(f) for f in found])  # what stands before a text is the end of another
 
-    After the first 32, they come in groups of a sixteenth of those seated, and the number of tables a
-    group opens is its mean, rounded at random.
+
+def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
+
+
+def owners(keys: np.ndarray, blocks: int) -> np.ndarray:
+    """The block of each key: equal ranges of the key's upper half."""
+    return ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+
+
+def asked(blocks: int):
+    """Distinct pairs and words of a shard with their counts in training texts, packed by block."""
+
+    def run(table: pa.Table) -> pa.Table:
+        words, before, sizes = stream(table.column("text"))
+        training = np.repeat(table.column("training").to_numpy(), sizes)
+        packed = []
+        for keys, columns, kind in ((pair_keys(before, words), {"before": before, "word": words}, ASKED_PAIR), (words, {"word": words}, ASKED_WORD)):
+            distinct, first, where = np.unique(keys, return_index=True, return_inverse=True)
+            out = np.empty(len(distinct), dtype=kind)
+            for name, column in columns.items():
+                out[name] = column[first]
+            out["n"] = np.bincount(where, weights=training)
+            owner = owners(distinct, blocks)
+            used = np.unique(owner)
+            packed.append({int(b): out[i:j].tobytes() for b, i, j in zip(used, np.searchsorted(owner, used), np.searchsorted(owner, used, "right"))})
+        block = sorted(packed[0].keys() | packed[1].keys())
+        return rows("asked", block=block, shard=table.column("shard")[0].as_py(), pairs=[packed[0].get(b, b"") for b in block], words=[packed[1].get(b, b"") for b in block])
+
+    return run
+
+
+def merged(table: pa.Table) -> pa.Table:
+    """Counts of a block's pairs and words over all shards.
+
+    Gives the pairs to seat (``state``), where each shard's pairs and words stand among the block's (``places``; -1
+    for a pair that occurs once, -2 for one that doesn't in training), the block's words (``word``), and per word
+    the tables it has in all restaurants and in its own if each pair has one: of pairs that occur once (a, b) and of all (c, d).
+    """
+    asking = table.select(["shard", "pairs", "words"]).to_pylist()
+    block = table.column("block")[0].as_py()
+    pairs = [np.frombuffer(r["pairs"], dtype=ASKED_PAIR) for r in asking]
+    words = [np.frombuffer(r["words"], dtype=ASKED_WORD) for r in asking]
+    every = np.concatenate(pairs)
+    _, first, where = np.unique(pair_keys(every["before"], every["word"]), return_index=True, return_inverse=True)
+    n = np.bincount(where, weights=every["n"], minlength=len(first)).astype(np.int64)
+    state = np.empty(int((n > 1).sum()), dtype=PAIR)
+    state["before"], state["word"], state["n"] = every["before"][first][n > 1], every["word"][first][n > 1], n[n > 1]
+    place = np.where(n > 1, np.cumsum(n > 1) - 1, n - 2).astype(np.int32)[where]
+
+    seen, once = every[first][n > 0], n[n > 0] == 1
+    names, slot = np.unique(np.concatenate([seen["word"], seen["before"]]), return_inverse=True)
+    inside, after = slot[: len(seen)], slot[len(seen) :]
+    tables = [np.bincount(s, weights=w, minlength=len(names)).astype(np.int64) for w in (once, np.ones(len(seen))) for s in (inside, after)]
+
+    all_words = np.concatenate(words)
+    own, spot = np.unique(all_words["word"], return_inverse=True)
+    count = np.bincount(spot, weights=all_words["n"], minlength=len(own)).astype(np.int64)
+    spot = spot.astype(np.int32)
+    ends, word_ends = np.cumsum([len(p) for p in pairs])[:-1], np.cumsum([len(w) for w in words])[:-1]
+    return pa.concat_tables([
+        rows("state", block=[block], a=[int((n == 1).sum())], b=[int((n == 2).sum())], pairs=[state.tobytes()]),
+        rows("places", block=block, shard=[r["shard"] for r in asking], pairs=[p.tobytes() for p in np.split(place, ends)], words=[p.tobytes() for p in np.split(spot, word_ends)]),
+        rows("word", block=block, word=own.view(np.int64), a=count),
+        rows("tables", word=names.view(np.int64), **dict(zip("abcd", tables))),
+    ])
+
+
+def seat(customers: np.ndarray, others: np.ndarray, discount: float, base: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Draw how many tables the customers of each dish take, who come one by one.
+
+    ``others`` is the number of tables with other dishes in the restaurant, ``base`` the dish's probability in the
+    parent. Instead of asking every customer, the next one to open a table is drawn: the chance that k customers
+    in a row join old tables is a ratio of gamma functions.
     """
-    tables = np.minimum(customers, 1).astype(np.float64)
-    left, seated = np.flatnonzero(customers > 1), 1
+
+    def log_gamma(x: np.ndarray) -> np.ndarray:
+        return np.fromiter(map(math.lgamma, x), np.float64, len(x))
+
+    def stay(k: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+        return log_gamma(old + k) - log_gamma(old) - log_gamma(old + new + k) + log_gamma(old + new)
+
+    tables = np.minimum(customers, 1)
+    seated, left, seed = tables.copy(), np.flatnonzero(customers > 1), seed.copy()
     while len(left):
-        group = np.minimum(max(1, seated // 16) if seated >= 32 else 1, customers[left] - seated)
-        chance = opening[left] / (opening[left] + seated - discount * tables[left])
         seed[left] = mix(seed[left] + np.uint64(0x9E3779B97F4A7C15))
-        tables[left] += np.minimum(np.floor(group * chance + (seed[left] >> np.uint64(11)) * 2.0**-53), group)
-        seated += max(1, seated // 16) if seated >= 32 else 1
-        left = left[customers[left] > seated]
+        chance = np.log(((seed[left] >> np.uint64(11)) + 0.5) * 2.0**-53)
+        old = seated[left] - discount * tables[left]
+        new = (STRENGTH + discount * (others[left] + tables[left])) * base[left]
+        high = customers[left] - seated[left]
+        opens = stay(high, old, new) <= chance
+        left, chance, old, new, high = left[opens], chance[opens], old[opens], new[opens], high[opens]
+        low = np.zeros_like(high)
+        while len(wide := np.flatnonzero(high - low > 1)):
+            middle = (low[wide] + high[wide]) // 2
+            by_then = stay(middle, old[wide], new[wide]) <= chance[wide]
+            high[wide], low[wide] = np.where(by_then, middle, high[wide]), np.where(by_then, low[wide], middle)
+        seated[left] += high
+        tables[left] += 1
+        left = left[seated[left] < customers[left]]
     return tables
 
 
-def sweep(words: np.ndarray, counts: np.ndarray, history: list[Totals], collect: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Replay all sweeps of ``history`` for some words.
+def seated_pairs(discount: float, number: int):
+    """Seat a block's pairs anew: its ``state``, the last sweep's ``seats``, and what is known of its words."""
+
+    def run(block: pa.Table, known: pa.Table) -> pa.Table:
+        state = np.frombuffer(of_kind(block, "state")[0]["pairs"], dtype=PAIR)
+        if not len(state):
+            return ROW.empty_table()
+        last = of_kind(block, "seats")
+        tables = np.frombuffer(last[0]["pairs"], dtype=np.int32) if last else np.ones(len(state), dtype=np.int32)
+        names = known.column("word").to_numpy().view(np.uint64)
+        order = np.argsort(names)
+        names, base, after = names[order], known.column("p").to_numpy()[order], known.column("after").to_numpy()[order]
+        inside, before = np.searchsorted(names, state["word"]), np.searchsorted(names, state["before"])
+        seed = mix(pair_keys(state["before"], state["word"]) + np.uint64(number))
+        new = seat(state["n"], after[before] - tables, discount, base[inside], seed)
+        return pa.concat_tables([
+            rows("seats", block=[block.column("block")[0].as_py()], pairs=[new.astype(np.int32).tobytes()]),
+            rows("tables", word=names.view(np.int64), a=np.bincount(inside, weights=new, minlength=len(names)).astype(np.int64),
+                 b=np.bincount(before, weights=new, minlength=len(names)).astype(np.int64)),
+        ])
+
+    return run
 
-    Returns the tables of each restaurant and of the parent after the last sweep, and the average
-    over sweeps from ``collect`` on of the parent's probability and of each restaurant's own share.
-    """
-    uniform = 1.0 / (history[0].words + 1)
-    tables, root = (counts > 0).astype(np.float64), np.minimum(counts.sum(axis=1), 1).astype(np.float64)
-    parent, own, kept = np.zeros(len(words)), np.zeros(counts.shape), 0
-    for number, known in enumerate(history):
-        d = known.discount
-        if number:  # the first totals only say how many customers there are
-            at_root = tables.sum(axis=1)
-            base = (at_root - d * root + (1 + d * known.root_tables) * uniform) / (1 + known.tables.sum())
-            if number > collect:
-                parent += base
-                own += (counts - DISCOUNT * tables) / (STRENGTH + known.customers)
-                kept += 1
-        else:
-            base = uniform + counts.sum(axis=1) / (1 + known.customers.sum())
-        for k in range(CONTEXTS):
-            seed = mix(words + np.uint64(1 + number * 64 + k))
-            tables[:, k] = seat(counts[:, k], (STRENGTH + DISCOUNT * known.tables[k]) * base, DISCOUNT, seed)
-        seed = mix(words + np.uint64(33 + number * 64))
-        root = seat(tables.sum(axis=1).astype(np.int64), np.full(len(words), (1 + d * known.root_tables) * uniform), d, seed)
-    return tables, root, parent / max(kept, 1), own / max(kept, 1)
-
-
-def _columns(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return batch.column(0).to_numpy().view(np.uint64), np.column_stack([batch.column(1 + k).to_numpy() for k in range(CONTEXTS)])
-
-
-COUNTS = [f"n{k}" for k in range(CONTEXTS)]
-
-
-def word_counts(shards: DataFrame) -> DataFrame:
-    """Training counts of each distinct word by restaurant, and the shards that need it.
-
-    ``shards`` has ``shard``, ``text`` and ``training``. A word that a shard holds once isn't asked for
-    by that shard unless it stands elsewhere too: its count follows from the text it stands in.
-    """
 
-    def count(table: pa.Table) -> pa.Table:
-        found = [tokens(t) for t in as_bytes(table.column("text"))]
-        training = np.repeat(table.column("training").to_numpy(), [len(w) for w, _ in found])
-        words, slot = np.unique(np.concatenate([w for w, _ in found]), return_inverse=True)
-        place = slot * CONTEXTS + np.concatenate([b for _, b in found])
-        counts = np.bincount(place, weights=training, minlength=len(words) * CONTEXTS).astype(np.int64).reshape(-1, CONTEXTS)
-        return pa.table([pa.array(words.view(np.int64)), *(pa.array(counts[:, k]) for k in range(CONTEXTS)),
-                         pa.array(np.bincount(slot)), pa.array(np.full(len(words), table.column("shard")[0].as_py(), dtype=np.int32))],
-                        names=["word", *COUNTS, "times", "shard"])
-
-    sent = shards.groupBy("shard").applyInArrow(count, f"word long, {', '.join(f'{n} long' for n in COUNTS)}, times long, shard int")
-    return sent.groupBy("word").agg(*(F.sum(n).alias(n) for n in COUNTS), F.sum("times").alias("times"), F.collect_list("shard").alias("shards"))
-
-
-def train(words: DataFrame, sweeps: int = SWEEPS) -> list[Totals]:
-    """Run the Gibbs sweeps over the stored word counts; only totals per restaurant come to the driver."""
-    trained = F.expr(" + ".join(COUNTS))
-    first = words.where(trained > 0).agg(*(F.sum(n) for n in COUNTS), F.count("*"), F.count_if(trained == 1), F.count_if(trained == 2)).first()
-    once, twice = first[CONTEXTS + 1], first[CONTEXTS + 2]
-    discount = min(max(once / (once + 2 * twice) if once else 0.5, 0.1), 0.95)
-    history = [Totals(np.array([x or 0 for x in first[:CONTEXTS]], dtype=np.float64), first[CONTEXTS], discount)]
-    for _ in range(sweeps):
-
-        def tables(batches: Iterator[pa.RecordBatch], history: list[Totals] = history) -> Iterator[pa.RecordBatch]:
-            total = np.zeros(CONTEXTS + 1)
-            for batch in batches:
-                seated, root, _, _ = sweep(*_columns(batch), history)
-                total += [*seated.sum(axis=0), root.sum()]
-            yield pa.RecordBatch.from_arrays([pa.array([x]) for x in total], [*COUNTS, "root"])
-
-        schema = ", ".join(f"{n} double" for n in [*COUNTS, "root"])
-        last = words.where(trained > 0).select("word", *COUNTS).mapInArrow(tables, schema).agg(*(F.sum(n) for n in [*COUNTS, "root"])).first()
-        totals = np.array([x or 0.0 for x in last])
-        history = [*history, Totals(history[0].customers, history[0].words, discount, totals[:CONTEXTS], float(totals[-1]))]
-    return history
+def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words that each block's pairs are made of."""
+    for batch in batches:
+        for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            state = np.frombuffer(packed, dtype=PAIR)
+            names = np.unique(np.concatenate([state["word"], state["before"]])).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), block, dtype=np.int32)), pa.array(names)], ["block", "word"])
+
+
+def with_root(tables: DataFrame, root_tables: int, uniform: float, discount: float, number: int) -> DataFrame:
+    """Seat the parent's customers: the tables that each word has below (``inside``)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            word, inside = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
+            seed = mix(word + np.uint64(number))
+            root = seat(inside, np.full(len(word), root_tables - 1), discount, np.full(len(word), uniform), seed)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(root)], ["word", "inside", "after", "root"])
+
+    return tables.select("word", "inside", "after").mapInArrow(run, "word long, inside long, after long, root long")
+
+
+def answers(discount: float, kept: int):
+    """What the shards asked of a block: a pair's own share, and a word's count, probabilities and tables by sweep."""
+
+    def run(block: pa.Table, known: pa.Table) -> pa.Table:
+        state = np.frombuffer(of_kind(block, "state")[0]["pairs"], dtype=PAIR)
+        seats = [np.frombuffer(r["pairs"], dtype=np.int32) for r in of_kind(block, "seats")]
+        own = state["n"] - discount * (sum(seats) / kept if seats else np.zeros(0))
+        own = np.append(own, [0.0, 1 - discount]).astype(np.float32)  # places -2 and -1
+        known = known.take(np.argsort(known.column("word").to_numpy().view(np.uint64)))
+        words = np.column_stack([known.column(c).to_numpy() for c in known.column_names if c not in ("block", "word")]).astype(np.float64)
+        asking = of_kind(block, "places")
+        return rows("answer", block=block.column("block")[0].as_py(), shard=[r["shard"] for r in asking],
+                    pairs=[own[np.frombuffer(r["pairs"], dtype=np.int32)].tobytes() for r in asking],
+                    words=[words[np.frombuffer(r["words"], dtype=np.int32)].tobytes() for r in asking])
+
+    return run
+
+
+def scored(discount: float, kept: int, total: int, known_words: int):
+    """Score a shard's texts from the blocks' answers, which stand in the order of its distinct pairs and words."""
+
+    def run(texts: pa.Table, answer: pa.Table) -> pa.Table:
+        words, before, sizes = stream(texts.column("text"))
+        got = sorted(answer.select(["block", "pairs", "words"]).to_pylist(), key=lambda r: r["block"])
+        own = np.frombuffer(b"".join(r["pairs"] for r in got), dtype=np.float32)[np.unique(pair_keys(before, words), return_inverse=True)[1]]
+        table = np.frombuffer(b"".join(r["words"] for r in got)).reshape(-1, 1 + 2 * kept)
+        at = np.unique(words, return_inverse=True)[1]
+        context, count = np.roll(at, 1), table[at, 0]
+        p = own.astype(np.float64)
+        for k in range(kept):
+            p += (STRENGTH + discount * table[context, 2 + 2 * k]) * table[at, 1 + 2 * k] / kept
+        p /= STRENGTH + table[context, 0]
+        starts = np.cumsum(sizes) - sizes
+        per_text = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10((count + 1) / (total + known_words + 1)), np.log10(p))]
+        return pa.table([texts.column("doc_id"), texts.column("held_out"), pa.array(sizes, pa.int64()), pa.array(per_text[0]), pa.array(np.full(len(sizes), total)),
+                         pa.array(per_text[1]), pa.array(per_text[2])], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    return run
+
+
+def discount_of(once: int | None, twice: int | None) -> float:
+    """The usual estimate of a discount from how many kinds occur once and twice."""
+    once, twice = once or 0, twice or 0
+    return min(max(once / (once + 2 * twice) if once else 0.5, 0.1), 0.95)
 
 
 def language_model_scores(docs: DataFrame, held_out: F.Column, shard_bytes: int = SHARD_BYTES, sweeps: int = SWEEPS, burn_in: int = BURN_IN) -> DataFrame:
@@ -168,57 +271,55 @@ def language_model_scores(docs: DataFrame, held_out: F.Column, shard_bytes: int
     the text's probability. A null text is empty: it has the end token only.
     """
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "language_model")
+
+    def stored(name: str, *kinds: str) -> DataFrame:
+        return spark.read.schema(ROW_TYPE).parquet(f"{folder}/{name}").where(F.col("kind").isin(*kinds))
+
     held = F.coalesce(held_out, F.lit(False))
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shard = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(size // shard_bytes + 1)).cast("int")
+    blocks = size // shard_bytes + 1
+    shard = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
     shards = docs.select("doc_id", "text", held.alias("held_out"), shard.alias("shard"))
-    word_counts(shards.select("text", "shard", (~F.col("held_out")).cast("int").alias("training"))).write.parquet(f"{folder}/words")
-    words = spark.read.parquet(f"{folder}/words")
-    history = train(words, sweeps)
-    customers, known_words = history[0].customers, history[0].words
-    kept = history[burn_in + 1 :]
-    fall_back = np.mean([(STRENGTH + DISCOUNT * h.tables) / (STRENGTH + customers) for h in kept], axis=0)
-    uniform = 1.0 / (known_words + 1)
-
-    def probabilities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys, counts = _columns(batch)
-            _, _, parent, own = sweep(keys, counts, history, burn_in)
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(CONTEXTS + 1), pa.array(counts.sum(axis=1)), pa.array(parent),
-                                              *(pa.array(own[:, k].astype(np.float32)) for k in range(CONTEXTS))], ["word", "shards", "count", "parent", *COUNTS])
-
-    schema = f"word long, shards array<int>, count long, parent double, {', '.join(f'{n} float' for n in COUNTS)}"
-    answers = words.where("times > 1").select("word", *COUNTS, "shards").mapInArrow(probabilities, schema).select(
-        F.explode("shards").alias("shard"), "word", "count", "parent", *COUNTS)
-    # Words that stand once in the whole corpus: in a training text their count is one, else none.
-    lone = [sweep(np.arange(64, dtype=np.uint64), np.eye(CONTEXTS, dtype=np.int64)[[k] * 64], history, burn_in)[2:] for k in range(CONTEXTS)]
-    lone_parent = np.array([p.mean() for p, _ in lone])
-    lone_own = np.array([o[:, k].mean() for k, (_, o) in enumerate(lone)])
-    new_parent = sweep(np.zeros(1, dtype=np.uint64), np.zeros((1, CONTEXTS), dtype=np.int64), history, burn_in)[2][0]
-    total = customers.sum()
-
-    def score(texts: pa.Table, near: pa.Table) -> pa.Table:
-        keys = near.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        keys, count, parent = keys[order], near.column("count").to_numpy()[order], near.column("parent").to_numpy()[order]
-        own = np.column_stack([near.column(n).to_numpy() for n in COUNTS])[order]
-        out = []
-        for text, held in zip(as_bytes(texts.column("text")), texts.column("held_out").to_pylist()):
-            word, before = tokens(text)
-            at = np.minimum(np.searchsorted(keys, word), max(len(keys) - 1, 0))
-            known = keys[at] == word if len(keys) else np.zeros(len(word), dtype=bool)
-            c = np.full(len(word), 0 if held else 1)
-            p = np.full(len(word), new_parent * fall_back[before]) if held else lone_own[before] + fall_back[before] * lone_parent[before]
-            c[known] = count[at[known]]
-            p[known] = own[at[known], before[known]] + fall_back[before[known]] * parent[at[known]]
-            out.append((len(word), int((c > 0).sum()), float(np.log10((c + 1) / (total + known_words + 1)).sum()), float(np.log10(np.maximum(p, uniform * 1e-9)).sum())))
-        columns = list(zip(*out)) or [()] * 4
-        return pa.table([texts.column("doc_id"), texts.column("held_out"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array([int(total)] * len(out), pa.int64()), pa.array(columns[2], pa.float64()), pa.array(columns[3], pa.float64())],
-                        names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
-
-    return shards.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    asking = shards.select("text", "shard", (~F.col("held_out")).cast("int").alias("training")).groupBy("shard").applyInArrow(asked(blocks), ROW_TYPE)
+    asking.groupBy("block").applyInArrow(merged, ROW_TYPE).write.partitionBy("kind").parquet(f"{folder}/counts")
+
+    state, words = stored("counts", "state"), stored("counts", "word").select("block", "word", F.col("a").alias("n"))
+    once, twice = state.agg(F.sum("a"), F.sum("b")).first()
+    discount = discount_of(once, twice)
+    total, known_words, once, twice = words.agg(F.sum("n"), *(F.count_if(F.expr(e)) for e in ("n > 0", "n = 1", "n = 2"))).first()
+    total, root_discount, uniform = total or 0, discount_of(once, twice), 1.0 / ((known_words or 0) + 1)
+    fixed = f"{folder}/tables"
+    stored("counts", "tables").groupBy("word").agg(*(F.sum(c).alias(c) for c in "abcd")).write.parquet(fixed)
+    fixed = spark.read.parquet(fixed)
+    state.select("block", "pairs").mapInArrow(_words_of, "block int, word long").write.parquet(f"{folder}/needed")
+    needed = spark.read.parquet(f"{folder}/needed")
+
+    tables, seats, root_tables, kept = fixed.select("word", F.col("c").alias("inside"), F.col("d").alias("after")), None, known_words or 1, []
+    for number in range(sweeps + 1):
+        with_root(tables, root_tables, uniform, root_discount, number).write.parquet(f"{folder}/words{number}")
+        root = spark.read.parquet(f"{folder}/words{number}")
+        customers, root_tables = (x or 0 for x in root.agg(F.sum("inside"), F.sum("root")).first())
+        new = (STRENGTH + root_discount * root_tables) * uniform
+        p = (F.coalesce("inside", F.lit(0)) - root_discount * F.coalesce("root", F.lit(0)) + new) / (STRENGTH + customers)
+        if number > burn_in:
+            kept.append((root, p, seats))
+        if number == sweeps:
+            break
+        known = needed.join(root, "word").select("block", "word", p.alias("p"), "after")
+        block = state if seats is None else state.unionByName(seats)
+        swept = block.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(seated_pairs(discount, number), ROW_TYPE)
+        swept.write.partitionBy("kind").parquet(f"{folder}/sweep{number}")
+        seats = stored(f"sweep{number}", "seats")
+        moved = stored(f"sweep{number}", "tables").select("word", "a", "b").unionByName(fixed.select("word", "a", "b"))
+        tables = moved.groupBy("word").agg(F.sum("a").alias("inside"), F.sum("b").alias("after"))
+
+    for k, (root, p, _) in enumerate(kept):
+        words = words.join(root, "word", "left").select(*words.columns, p.alias(f"p{k}"), F.coalesce("after", F.lit(0)).alias(f"after{k}"))
+    block = reduce(DataFrame.unionByName, [stored("counts", "state", "places"), *(s for _, _, s in kept)])
+    answer = block.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(answers(discount, len(kept)), ROW_TYPE)
+    return shards.groupBy("shard").cogroup(answer.groupBy("shard")).applyInArrow(
+        scored(discount, len(kept), total, known_words or 0),
+        "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, tables: str) -> DataFrame:
