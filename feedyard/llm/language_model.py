@@ -50,6 +50,20 @@ PAIR = [("before", "u8"), ("word", "u8"), ("n", "i8")]
 ASKED_PAIR, ASKED_WORD = [("before", "u8"), ("word", "u8"), ("n", "i4")], [("word", "u8"), ("n", "i4")]
 
 
+def packed(table: np.ndarray) -> bytes:
+    """A table's columns one after another, which compress better than its rows."""
+    return b"".join(np.ascontiguousarray(table[name]).tobytes() for name in table.dtype.names)
+
+
+def unpacked(data: bytes, columns: list[tuple[str, str]]) -> np.ndarray:
+    table = np.empty(len(data) // np.dtype(columns).itemsize, dtype=columns)
+    at = 0
+    for name, kind in columns:
+        table[name] = np.frombuffer(data, dtype=kind, count=len(table), offset=at)
+        at += table[name].nbytes
+    return table
+
+
 def rows(kind: str, **columns: object) -> pa.Table:
     """Rows of one kind; columns that aren't given are null."""
     size = next(len(c) for c in columns.values() if hasattr(c, "__len__"))
@@ -84,7 +98,7 @@ def asked(blocks: int):
     def run(table: pa.Table) -> pa.Table:
         words, before, sizes = stream(table.column("text"))
         training = np.repeat(table.column("training").to_numpy(), sizes)
-        packed = []
+        parts = []
         for keys, columns, kind in ((pair_keys(before, words), {"before": before, "word": words}, ASKED_PAIR), (words, {"word": words}, ASKED_WORD)):
             distinct, first, where = np.unique(keys, return_index=True, return_inverse=True)
             out = np.empty(len(distinct), dtype=kind)
@@ -93,9 +107,9 @@ def asked(blocks: int):
             out["n"] = np.bincount(where, weights=training)
             owner = owners(distinct, blocks)
             used = np.unique(owner)
-            packed.append({int(b): out[i:j].tobytes() for b, i, j in zip(used, np.searchsorted(owner, used), np.searchsorted(owner, used, "right"))})
-        block = sorted(packed[0].keys() | packed[1].keys())
-        return rows("asked", block=block, shard=table.column("shard")[0].as_py(), pairs=[packed[0].get(b, b"") for b in block], words=[packed[1].get(b, b"") for b in block])
+            parts.append({int(b): packed(out[i:j]) for b, i, j in zip(used, np.searchsorted(owner, used), np.searchsorted(owner, used, "right"))})
+        block = sorted(parts[0].keys() | parts[1].keys())
+        return rows("asked", block=block, shard=table.column("shard")[0].as_py(), pairs=[parts[0].get(b, b"") for b in block], words=[parts[1].get(b, b"") for b in block])
 
     return run
 
@@ -109,8 +123,8 @@ def merged(table: pa.Table) -> pa.Table:
     """
     asking = table.select(["shard", "pairs", "words"]).to_pylist()
     block = table.column("block")[0].as_py()
-    pairs = [np.frombuffer(r["pairs"], dtype=ASKED_PAIR) for r in asking]
-    words = [np.frombuffer(r["words"], dtype=ASKED_WORD) for r in asking]
+    pairs = [unpacked(r["pairs"], ASKED_PAIR) for r in asking]
+    words = [unpacked(r["words"], ASKED_WORD) for r in asking]
     every = np.concatenate(pairs)
     _, first, where = np.unique(pair_keys(every["before"], every["word"]), return_index=True, return_inverse=True)
     n = np.bincount(where, weights=every["n"], minlength=len(first)).astype(np.int64)
@@ -129,7 +143,7 @@ def merged(table: pa.Table) -> pa.Table:
     spot = spot.astype(np.int32)
     ends, word_ends = np.cumsum([len(p) for p in pairs])[:-1], np.cumsum([len(w) for w in words])[:-1]
     return pa.concat_tables([
-        rows("state", block=[block], a=[int((n == 1).sum())], b=[int((n == 2).sum())], pairs=[state.tobytes()]),
+        rows("state", block=[block], a=[int((n == 1).sum())], b=[int((n == 2).sum())], pairs=[packed(state)]),
         rows("places", block=block, shard=[r["shard"] for r in asking], pairs=[p.tobytes() for p in np.split(place, ends)], words=[p.tobytes() for p in np.split(spot, word_ends)]),
         rows("word", block=block, word=own.view(np.int64), a=count),
         rows("tables", word=names.view(np.int64), **dict(zip("abcd", tables))),
@@ -175,7 +189,7 @@ def seated_pairs(discount: float, number: int):
     """Seat a block's pairs anew: its ``state``, the last sweep's ``seats``, and what is known of its words."""
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        state = np.frombuffer(of_kind(block, "state")[0]["pairs"], dtype=PAIR)
+        state = unpacked(of_kind(block, "state")[0]["pairs"], PAIR)
         if not len(state):
             return ROW.empty_table()
         last = of_kind(block, "seats")
@@ -198,8 +212,8 @@ def seated_pairs(discount: float, number: int):
 def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The words that each block's pairs are made of."""
     for batch in batches:
-        for block, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            state = np.frombuffer(packed, dtype=PAIR)
+        for block, pairs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            state = unpacked(pairs, PAIR)
             names = np.unique(np.concatenate([state["word"], state["before"]])).view(np.int64)
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), block, dtype=np.int32)), pa.array(names)], ["block", "word"])
 
@@ -221,7 +235,7 @@ def answers(discount: float, kept: int):
     """What the shards asked of a block: a pair's own share, and a word's count, probabilities and tables by sweep."""
 
     def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        state = np.frombuffer(of_kind(block, "state")[0]["pairs"], dtype=PAIR)
+        state = unpacked(of_kind(block, "state")[0]["pairs"], PAIR)
         seats = [np.frombuffer(r["pairs"], dtype=np.int32) for r in of_kind(block, "seats")]
         own = state["n"] - discount * (sum(seats) / kept if seats else np.zeros(0))
         own = np.append(own, [0.0, 1 - discount]).astype(np.float32)  # places -2 and -1

@@ -1,5 +1,6 @@
 """Quality, mixing, personal data, language model and archives on small made-up rows."""
 
+import collections
 import hashlib
 import random
 import re
@@ -104,6 +105,84 @@ def test_language_model_counts(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_tables_are_drawn_as_if_customers_came_one_by_one():
+    rng = random.Random(1)
+    for customers, others, discount, base in ((2, 0, 0.7, 0.3), (9, 4, 0.7, 0.1), (60, 30, 0.4, 0.05)):
+        plain = []
+        for _ in range(4000):
+            tables = 1
+            for seated in range(1, customers):
+                new = (language_model.STRENGTH + discount * (others + tables)) * base
+                tables += rng.random() < new / (new + seated - discount * tables)
+            plain.append(tables)
+        drawn = language_model.seat(np.full(4000, customers), np.full(4000, others), discount, np.full(4000, base), np.arange(4000, dtype=np.uint64))
+        assert np.mean(drawn) == pytest.approx(np.mean(plain), rel=0.04) and np.std(drawn) == pytest.approx(np.std(plain), rel=0.08)
+
+
+def plain_model_score(training, text, sweeps=400, burn_in=20):
+    """The same model in one process: customers come one by one, and predictions are averaged over many sweeps."""
+    rng, end = random.Random(5), ""
+    pairs = collections.Counter(p for t in training for p in zip([end, *t.split()], [*t.split(), end]))
+    words = collections.Counter()
+    for (_, w), n in pairs.items():
+        words[w] += n
+    once = lambda counts, k: sum(n == k for n in counts.values())
+    d, top = (min(max(once(c, 1) / (once(c, 1) + 2 * once(c, 2)), 0.1), 0.95) for c in (pairs, words))
+    uniform, tables, root = 1 / (len(words) + 1), dict.fromkeys(pairs, 1), dict.fromkeys(words, 1)
+
+    def seat(customers, others, discount, base):
+        taken = 1
+        for seated in range(1, customers):
+            new = (language_model.STRENGTH + discount * (others + taken)) * base
+            taken += rng.random() < new / (new + seated - discount * taken)
+        return taken
+
+    asked = list(zip([end, *text.split()], [*text.split(), end]))
+    chance = [0.0] * len(asked)
+    for number in range(sweeps):
+        inside, after, all_root = collections.Counter(), collections.Counter(), sum(root.values())
+        for (u, w), t in tables.items():
+            inside[w] += t
+            after[u] += t
+        root = {w: seat(inside[w], all_root - root[w], top, uniform) for w in words}
+        new = (language_model.STRENGTH + top * sum(root.values())) * uniform
+        p = lambda w: (inside[w] - top * root.get(w, 0) + new) / (language_model.STRENGTH + sum(inside.values()))
+        if number >= burn_in:
+            for i, (u, w) in enumerate(asked):
+                own = pairs[u, w] - d * tables.get((u, w), 0)
+                chance[i] += (own + (language_model.STRENGTH + d * after[u]) * p(w)) / (language_model.STRENGTH + words[u]) / (sweeps - burn_in)
+        tables = {(u, w): seat(n, after[u] - tables[u, w], d, p(w)) for (u, w), n in pairs.items()}
+    return sum(np.log10(c) for c in chance)
+
+
+def test_language_model_equals_a_plain_version(spark):
+    rng = random.Random(3)
+    follows = {w: rng.sample("abcdefghij", 3) for w in "abcdefghij"}
+
+    def text():
+        words = [rng.choice("abcdefghij")]
+        while len(words) < 12:
+            words.append(rng.choice(follows[words[-1]]) if rng.random() < 0.9 else rng.choice("xy"))
+            follows.setdefault(words[-1], ["a", "b", "c"])
+        return " ".join(words)
+
+    texts = [text() for _ in range(60)]
+    for i in range(12):  # some words occur once and some twice, from which the parent's discount follows
+        texts[i] += f" once{i} twice{i // 2}"
+    rows = [*enumerate(texts), (100, texts[20][:9]), (101, "a x never b"), (102, "")]
+    got = language_model.language_model_scores(spark.createDataFrame(rows, DOCS), F.col("doc_id") >= 50, shard_bytes=500, sweeps=8).collect()
+    found = {r.doc_id: r.score for r in got}
+    for i in (50, 51, 100, 101, 102):
+        assert found[i] == pytest.approx(plain_model_score(texts[:50], dict(rows)[i]), rel=0.04)
+
+
+def test_language_model_without_texts_or_training(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None)], DOCS)
+    assert language_model.language_model_scores(docs.limit(0), F.lit(False)).count() == 0
+    got = language_model.language_model_scores(docs, F.lit(True)).collect()
+    assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.score) for r in got) == [(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)]
+
+
 def test_archives_round_trip(spark, tmp_path):
     long = "".join(chr(97 + i % 26) for i in range(100_000)) + "é"
     rows = [(1, "http://a/ b\r\n", long), (2, None, long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x" * 100), (0, "u", "x" * 100), (0, "v", "x" * 100), (None, "u", long)]
