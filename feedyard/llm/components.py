@@ -15,7 +15,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones. Both steps keep what is connected; when nothing changes, every node points to the
     smallest node of its component. The number of passes grows with the logarithm of the longest
     chain. Links are stored in the shared work folder between passes, so lost executors cost a pass
-    at most. Null nodes and links of a node to itself are left out.
+    at most, and merge joins keep them off the driver. Null nodes and links of a node to itself are left out.
     """
     spark, folder = links.sparkSession, new_work_dir(links.sparkSession, "components")
     a, b = F.col("a"), F.col("b")
@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, step = state, step + 1
         both = stored.union(stored.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
+        large = both.where("b > a").join(least.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").distinct()
         smallest = large.groupBy("a").agg(F.min("b").alias("m"))
-        turned = large.join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").union(
+        turned = large.join(smallest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("m").alias("b")).where("a != b").union(
             smallest.select("a", F.col("m").alias("b"))).distinct()

@@ -10,6 +10,8 @@
 4. Texts connected by these links are compared on their full shingle sets, again in blocks. Texts that
    are already connected through others aren't compared again.
 5. The confirmed links give the connected components.
+
+Every table here grows with the documents, so all joins are merge joins: none is gathered on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -220,23 +222,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, coordinat
     shared = least_shared(coordinates, percent)
     posts = classes.select("node", F.posexplode("signature").alias("at", "value"))
     sizes = posts.groupBy("at", "value").agg(F.count("*").alias("_n")).where("_n > 1")
-    by_size = posts.join(sizes, ["at", "value"]).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("_n", "at", "value"))).alias("_lists"))
+    by_size = posts.join(sizes.hint("merge"), ["at", "value"]).groupBy("node").agg(F.sort_array(F.collect_list(F.struct("_n", "at", "value"))).alias("_lists"))
     deciding = by_size.where(F.size("_lists") >= shared).select("node", F.explode(F.slice("_lists", 1, F.size("_lists") - (shared - 1))).alias("_l"))
     lists = _in_blocks(deciding.select("node", "_l.at", "_l.value", F.ceil(F.col("_l._n") / BLOCK_MEMBERS).cast("int").alias("blocks")), "node")
-    lists = lists.join(classes.select("node", "first_id", "short"), "node").repartition("at", "value", "one", "other")
+    lists = lists.join(classes.select("node", "first_id", "short").hint("merge"), "node").repartition("at", "value", "one", "other")
     near = connected_components(_candidates(lists.sortWithinPartitions("at", "value", "one", "other"), shared))
-    near = near.join(classes.groupBy("first_id").agg(F.sum("n_shingles").alias("n_shingles")), F.col("node") == F.col("first_id")).drop("node")
+    near = near.join(classes.groupBy("first_id").agg(F.sum("n_shingles").alias("n_shingles")).hint("merge"), F.col("node") == F.col("first_id")).drop("node")
 
     blocks = near.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = _in_blocks(near.join(blocks, "component").select("component", "first_id", "blocks"), "first_id")
-    texts = docs.select("doc_id", "text").join(members, F.col("doc_id") == F.col("first_id"))
+    members = _in_blocks(near.join(blocks.hint("merge"), "component").select("component", "first_id", "blocks"), "first_id")
+    texts = docs.select("doc_id", "text").join(members.hint("merge"), F.col("doc_id") == F.col("first_id"))
     groups = texts.repartition("component", "one", "other").sortWithinPartitions("component", "one", "other")
     components = connected_components(_compare(groups, size, percent))
 
-    whole = classes.select("class", "first_id").join(components, F.col("first_id") == F.col("node"), "left").select(
+    whole = classes.select("class", "first_id").join(components.hint("merge"), F.col("first_id") == F.col("node"), "left").select(
         "class", F.coalesce("component", "first_id").alias("component"))
-    found = named.join(whole, "class").groupBy("doc_id").agg(F.min("component").alias("component"))
-    out = sketched.select("doc_id", "n_shingles").join(found, "doc_id", "left")
+    found = named.join(whole.hint("merge"), "class").groupBy("doc_id").agg(F.min("component").alias("component"))
+    out = sketched.select("doc_id", "n_shingles").join(found.hint("merge"), "doc_id", "left")
     component = F.coalesce("component", "doc_id")
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 

@@ -35,6 +35,24 @@ def test_components_of_chains_and_stars(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 299: 299, 300: 299}
 
 
+def test_tables_of_documents_and_links_are_not_broadcast(spark, monkeypatch):
+    frame, plans = type(spark.range(0)), []
+    write = frame.write
+
+    def watched(self):
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return write.fget(self)
+
+    monkeypatch.setattr(frame, "write", property(watched))
+    pick = random.Random(3)
+    texts = [words(pick, 60) for _ in range(8)]
+    rows = [(i, " ".join(texts[i % 8] + [f"end{i // 16}"])) for i in range(32)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCS))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i % 8 for i in range(32)}
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert any("SortMergeJoin" in p for p in plans) and not any("Broadcast" in p for p in plans)
+
+
 def test_no_links_have_no_components(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
