@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from feedyard.operators import history
 from feedyard.operators import lookup as lk
 from feedyard.operators.steps import (
     Constant, Derive, Filter, Rename, apply_steps, count_steps, steps_from_mapping,
@@ -163,3 +164,22 @@ def test_as_of_carries_entries_over_range_borders(spark):
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     got = {r["id"]: r["entry_id"] for r in out.collect()}
     assert got == {i: 2 if k == "late" else int(ts >= at(50)) for i, k, ts in source if k == "hot" or ts >= at(90)}
+
+
+def test_more_rows_are_put_in_order_by_more_tasks(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"k{i % 3 if i % 5 else 0}", start + dt.timedelta(hours=7 * i), i, (i // 40) % 3 or None) for i in range(1200)]
+    want = {}
+    for key, time, _, state in rows:
+        own = want.setdefault(key, [])
+        if own and own[-1][2] == state:
+            own[-1][3] += 1
+        else:
+            if own:
+                own[-1][1] = time
+            own.append([time, None, state, 1])
+    df = spark.createDataFrame(rows, "k string, t timestamp_ntz, id int, state int")
+    monkeypatch.setattr(history, "TASK_ROWS", 50)
+    got = history.state_periods(df, "k", "t", ["state"], "id")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(((k, *p) for k, own in want.items() for p in own), key=str)
+    assert got.rdd.getNumPartitions() == 1200 // 50 + 1
