@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedyard.operators.filejobs import join_key, member_is_unsafe, open_file, store_report, write_stream
 
 BLOCK = 1 << 20
-#: Most lines that a task holds before it hands them to Spark.
+#: Lines or parts of files that a task holds before it hands them to Spark, about.
 LINE_BATCH = 65536
 
 #: What decides between files that meet on one key, most important first; the greatest wins.
@@ -105,8 +105,13 @@ def list_parts(files: DataFrame, gnupg_home: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            found: list[tuple] = []
             for row in batch.itertuples(index=False):
-                yield pd.DataFrame(listed(row), columns=columns)
+                found += listed(row)
+                if len(found) >= LINE_BATCH:
+                    yield pd.DataFrame(found, columns=columns)
+                    found = []
+            yield pd.DataFrame(found, columns=columns)
 
     schema = "path string, unzip boolean, gpg_decrypt boolean, number int, member string, base string, n_bytes bigint, sha256 string, problem string, reason string"
     return files.select("path", "name", "content", "unzip", "gpg_decrypt").mapInPandas(run, schema)
@@ -117,6 +122,7 @@ def _write_parts(files: DataFrame, root: str, gnupg_home: str | None) -> DataFra
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            written: list[str] = []
             for row in batch.itertuples(index=False):
                 keys: dict[int, list[str]] = {}
                 for one in row.chosen:
@@ -124,7 +130,8 @@ def _write_parts(files: DataFrame, root: str, gnupg_home: str | None) -> DataFra
                 for part in parts_of(row.name, bytes(row.content), row.unzip, row.gpg_decrypt, gnupg_home):
                     for key in keys.get(part.number, []):
                         write_stream(join_key(root, key), part.open())
-                yield pd.DataFrame({"landing_key": [key for of_part in keys.values() for key in of_part]})
+                written += [key for of_part in keys.values() for key in of_part]
+            yield pd.DataFrame({"landing_key": written}, dtype=object)
 
     return files.select("path", "name", "content", "unzip", "gpg_decrypt", "chosen").mapInPandas(run, "landing_key string")
 
@@ -149,8 +156,12 @@ def land_files(plan: DataFrame, fetched: DataFrame, root: str, work: str, gnupg_
     latest = store_report(latest, f"{work}/latest")
 
     def with_bytes(rows: DataFrame) -> DataFrame:
-        """Rows by path, with the path's latest bytes; repeated rows of ``fetched`` give repeated rows."""
-        return fetched.select("path", "fetched_at", "content").join(rows.join(latest, "path"), ["path", "fetched_at"])
+        """Rows by path, with the path's latest bytes; repeated rows of ``fetched`` give repeated rows.
+
+        Files cost time by their number more than by their size, so they are dealt to a fixed number of tasks, which Spark doesn't merge.
+        """
+        found = fetched.select("path", "fetched_at", "content").join(rows.join(latest, "path"), ["path", "fetched_at"])
+        return found.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "path")
 
     parts = store_report(list_parts(with_bytes(treatments), gnupg_home).distinct(), f"{work}/parts")
     routed = plan.select("interval_start", "file_time", "spec_id", "path", "landing_dir", "unzip", "gpg_decrypt").distinct()

@@ -106,3 +106,15 @@ def test_runs_in_any_order_leave_the_same_files(spark, tmp_path):
         assert {f.name: f.read_bytes() for f in (tmp_path / os.path.basename(root) / "land").iterdir()} == {"A.CSV": b"three", "B.CSV": b"b", "1.ZIP": first}
         problems = {r.path: r.problem for d in (0, 1) for r in spark.read.parquet(f"{root}-run{order.index(d)}/problems").collect()}
         assert problems == {"/1.ZIP": "rejected", "/cut.ZIP": "unreadable", "/k.gpg": "decrypt_failed", "/gone.csv": "not_fetched"}
+
+
+def test_many_small_files_are_landed_by_several_tasks(spark, tmp_path):
+    # Made-up files of a few bytes each.
+    day, root, work = dt.datetime(2024, 3, 1, 12, tzinfo=UTC), str(tmp_path / "root"), str(tmp_path / "work")
+    fetched = spark.createDataFrame([(f"/{i}.csv", day, b"%d" % i) for i in range(60)], "path string, fetched_at timestamp, content binary")
+    plan = fetched.select(F.col("fetched_at").alias("interval_start"), F.col("fetched_at").alias("file_time"), F.lit(7).cast("bigint").alias("spec_id"), "path",
+                          F.substring("path", 2, 99).alias("name"), F.lit("/land").alias("landing_dir"), F.lit(False).alias("unzip"), F.lit(False).alias("gpg_decrypt"))
+    state = landing.land_files(plan, fetched, root, work)
+    assert {r.landing_key: r.n_bytes for r in state.collect()} == {f"/land/{i}.csv": len(str(i)) for i in range(60)}
+    written = spark.read.parquet(f"{work}/written").select("landing_key", F.input_file_name().alias("file"))
+    assert written.count() == 60 and written.select("file").distinct().count() > 4
