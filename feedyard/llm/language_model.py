@@ -8,11 +8,10 @@ Predictions are averaged over sweeps.
 
 How it is spread:
 
-* Texts are dealt to shards of bounded size. A shard asks once for each of its distinct words and
-  pairs of neighbours, with their counts.
+* Texts are cut into shards of bounded size where they are read, and kept as packed numbers. A shard
+  asks once for each of its distinct words and pairs of neighbours, with their counts.
 * Words and pairs are dealt to blocks by ranges of their hash, so a frequent word's pairs lie in
-  all blocks. What a shard asks of a block is one row of packed numbers, and so is the answer, in
-  the same order.
+  all blocks. What shards and blocks tell each other is one row of packed numbers, in an order that both know.
 * A pair that occurs once has one table in every sweep, so only the other pairs are seated.
 * Random numbers follow from the pair and the sweep: a repeated task seats its customers alike.
 """
@@ -25,248 +24,368 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedyard.llm.words import as_bytes, mix, word_hashes
+from feedyard.llm.words import as_bytes, mix, small_batches, word_hashes
 from feedyard.session import new_work_dir
 from feedyard.tables import read_table
 
 #: Bytes of text in a shard, about; a shard is counted and scored in one task's memory.
 SHARD_BYTES = 16 << 20
+#: What a text adds to that besides its own bytes, so that a shard has a bounded number of empty texts.
+TEXT_BYTES = 16
 #: Strength of every restaurant. Discounts follow from the counts.
 STRENGTH = 1.0
 #: Gibbs sweeps, and how many of the first are left out of the average.
 SWEEPS, BURN_IN = 4, 2
+#: So many frequent words are sent as short numbers instead of hashes.
+SHORT_NUMBERS = 1 << 16
+#: In so many strides customers are followed one by one.
+STRIDES = 16
 
 #: The token that ends every text; the first word of a text follows it too.
 END = np.uint64(0)
 
-#: Rows that the steps exchange: numbers of a word, or packed numbers of a block.
-ROW = pa.schema([("kind", pa.string()), ("block", pa.int32()), ("shard", pa.int32()), ("word", pa.int64()), ("a", pa.int64()), ("b", pa.int64()),
-                 ("c", pa.int64()), ("d", pa.int64()), ("pairs", pa.binary()), ("words", pa.binary())])
-ROW_TYPE = "kind string, block int, shard int, word long, a long, b long, c long, d long, pairs binary, words binary"
-PAIR = [("before", "u8"), ("word", "u8"), ("n", "i8")]
-ASKED_PAIR, ASKED_WORD = [("before", "u8"), ("word", "u8"), ("n", "i4")], [("word", "u8"), ("n", "i4")]
+#: What shards and blocks send: ``block`` gets or keeps the row, ``other`` is the shard or block at the other end,
+#: ``a`` to ``d`` are totals, and ``data`` holds packed columns.
+ROW = pa.schema([("kind", pa.string()), ("block", pa.int32()), ("other", pa.int64()), *((c, pa.int64()) for c in "abcd"), ("data", pa.list_(pa.binary()))])
+ROW_TYPE = "kind string, block int, other long, a long, b long, c long, d long, data array<binary>"
 
 
-def packed(table: np.ndarray) -> bytes:
-    """A table's columns one after another, which compress better than its rows."""
-    return b"".join(np.ascontiguousarray(table[name]).tobytes() for name in table.dtype.names)
+def packed(numbers: np.ndarray, rising: bool = False) -> bytes:
+    """Compressed numbers, all their lowest bytes first; of rising ones, the steps."""
+    if rising:
+        numbers = np.diff(numbers, prepend=numbers.dtype.type(0))
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), numbers.dtype.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
 
-def unpacked(data: bytes, columns: list[tuple[str, str]]) -> np.ndarray:
-    table = np.empty(len(data) // np.dtype(columns).itemsize, dtype=columns)
-    at = 0
-    for name, kind in columns:
-        table[name] = np.frombuffer(data, dtype=kind, count=len(table), offset=at)
-        at += table[name].nbytes
-    return table
+def unpacked(data: bytes, kind: str, rising: bool = False) -> np.ndarray:
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], decompressed_size=size, codec="zstd", asbytes=True), dtype=np.uint8)
+    numbers = np.ascontiguousarray(planes.reshape(width, size // width).T).view(kind).reshape(-1)
+    return np.cumsum(numbers, dtype=kind) if rising else numbers
 
 
-def rows(kind: str, **columns: object) -> pa.Table:
-    """Rows of one kind; columns that aren't given are null."""
-    size = next(len(c) for c in columns.values() if hasattr(c, "__len__"))
-    values = {"kind": kind, **columns}
-    return pa.table([pa.nulls(size, f.type) if f.name not in values else pa.array(values[f.name], f.type) if hasattr(values[f.name], "__len__") and f.name != "kind"
-                     else pa.repeat(pa.scalar(values[f.name], f.type), size) for f in ROW], schema=ROW)
+def row(kind: str, block: int, other: int = 0, data: list[bytes] | None = None, **totals: int) -> dict:
+    return {"kind": kind, "block": int(block), "other": int(other), "data": data or [], **{c: int(totals.get(c, 0)) for c in "abcd"}}
 
 
 def of_kind(table: pa.Table, kind: str) -> list[dict]:
     return table.filter(pa.compute.equal(table.column("kind"), kind)).to_pylist()
 
 
-def stream(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All tokens of some texts in a row, the token before each, and the number of tokens of each text."""
-    found = [np.append(word_hashes(t), END) for t in as_bytes(texts)]
-    words = np.concatenate(found)
-    return words, np.roll(words, 1), np.array([len(f) for f in found])  # what stands before a text is the end of another
+def short(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """Words as they are sent: a frequent one by its place among the frequent ones, any other by its hash."""
+    order = np.argsort(frequent)
+    place = order[np.minimum(np.searchsorted(frequent[order], words), len(frequent) - 1)]
+    return np.where(frequent[place] == words, place.astype(np.uint64), words)
+
+
+def whole(sent: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The hashes of words that were sent."""
+    return np.where(sent < len(frequent), frequent[np.minimum(sent, np.uint64(len(frequent) - 1)).astype(np.int64)], sent)
 
 
 def pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + words)
 
 
-def owners(keys: np.ndarray, blocks: int) -> np.ndarray:
-    """The block of each key: equal ranges of the key's upper half."""
-    return ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.int64)
+def dealt(keys: np.ndarray, blocks: int) -> list[np.ndarray]:
+    """The places of each block's keys, in order. Blocks own equal ranges of the key's upper half."""
+    owner = ((keys >> np.uint64(32)) * np.uint64(blocks) >> np.uint64(32)).astype(np.min_scalar_type(blocks))
+    return np.split(np.argsort(owner, kind="stable"), np.cumsum(np.bincount(owner, minlength=blocks))[:-1])
+
+
+def sharded(shard_bytes: int):
+    """Cut the texts that a task reads into shards: distinct words, and each token as a place among them."""
+
+    def shard(number: int, ids: list, held: list, found: list[np.ndarray], size: int) -> pa.RecordBatch:
+        words, tokens = np.unique(np.concatenate(found), return_inverse=True)
+        known = np.array([i is not None for i in ids])
+        data = [packed(np.array([i or 0 for i in ids], dtype=np.int64)), packed(known), packed(np.array(held)), packed(np.array([len(f) for f in found])),
+                packed(words, rising=True), packed(tokens.astype(np.uint32))]
+        return pa.RecordBatch.from_pylist([row("texts", 0, (TaskContext.get().partitionId() << 32) + number, data, a=size)], schema=ROW)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, ids, held, found, size = 0, [], [], [], 0
+        for batch in small_batches(batches, "text"):
+            for i, h, text in zip(batch.column("doc_id").to_pylist(), batch.column("held_out").to_pylist(), as_bytes(batch.column("text"))):
+                ids.append(i)
+                held.append(h)
+                found.append(np.append(word_hashes(text), END))
+                size += len(text or b"") + TEXT_BYTES
+                if size >= shard_bytes:
+                    yield shard(number, ids, held, found, size)
+                    number, ids, held, found, size = number + 1, [], [], [], 0
+        if ids:
+            yield shard(number, ids, held, found, size)
+
+    return run
+
+
+def frequent_words(shard: dict | None) -> np.ndarray:
+    """The most frequent words of a shard. They only make what is sent shorter, so one shard's will do."""
+    if shard is None:
+        return np.array([END])
+    words = unpacked(shard["data"][4], "u8", rising=True)
+    top = words[np.argsort(-np.bincount(unpacked(shard["data"][5], "u4"), minlength=len(words)), kind="stable")[:SHORT_NUMBERS]]
+    return np.append(END, top[top != END])
+
+
+class Shard:
+    """A shard's distinct words and pairs in the order in which it asks for them."""
 
+    def __init__(self, data: list[bytes], frequent: np.ndarray, blocks: int) -> None:
+        self.held, self.sizes = unpacked(data[2], "?"), unpacked(data[3], "i8")
+        words = unpacked(data[4], "u8", rising=True)
+        order = np.argsort(short(words, frequent))
+        self.words, place = words[order], np.empty(len(words), dtype=np.int64)
+        place[order] = np.arange(len(words))
+        self.tokens = place[unpacked(data[5], "u4")]
+        # What stands before a text is the end of another. Each pair is sorted together with the text that it is in.
+        texts = len(self.sizes)
+        found = np.sort((np.roll(self.tokens, 1) * len(words) + self.tokens) * texts + np.repeat(np.arange(texts), self.sizes))
+        pairs, self.text = np.divmod(found, texts)
+        self.first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
+        self.before, self.word = np.divmod(pairs[self.first], len(words))
+        self.pairs_of, self.words_of = dealt(pair_keys(self.words[self.before], self.words[self.word]), blocks), dealt(self.words, blocks)
 
-def asked(blocks: int):
+
+def asked(frequent: np.ndarray, blocks: int):
     """Distinct pairs and words of a shard with their counts in training texts, packed by block."""
 
-    def run(table: pa.Table) -> pa.Table:
-        words, before, sizes = stream(table.column("text"))
-        training = np.repeat(table.column("training").to_numpy(), sizes)
-        parts = []
-        for keys, columns, kind in ((pair_keys(before, words), {"before": before, "word": words}, ASKED_PAIR), (words, {"word": words}, ASKED_WORD)):
-            distinct, first, where = np.unique(keys, return_index=True, return_inverse=True)
-            out = np.empty(len(distinct), dtype=kind)
-            for name, column in columns.items():
-                out[name] = column[first]
-            out["n"] = np.bincount(where, weights=training)
-            owner = owners(distinct, blocks)
-            used = np.unique(owner)
-            parts.append({int(b): packed(out[i:j]) for b, i, j in zip(used, np.searchsorted(owner, used), np.searchsorted(owner, used, "right"))})
-        block = sorted(parts[0].keys() | parts[1].keys())
-        return rows("asked", block=block, shard=table.column("shard")[0].as_py(), pairs=[parts[0].get(b, b"") for b in block], words=[parts[1].get(b, b"") for b in block])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                number, data = batch.column("other")[i].as_py(), batch.column("data")[i].as_py()
+                shard = Shard(data, frequent, blocks)
+                sent, training = short(shard.words, frequent), ~shard.held
+                pair_n = np.add.reduceat(training[shard.text], shard.first, dtype=np.uint32)
+                word_n = np.bincount(shard.tokens[np.repeat(training, shard.sizes)], minlength=len(sent)).astype(np.uint32)
+                for block, (p, w) in enumerate(zip(shard.pairs_of, shard.words_of)):
+                    if len(p) or len(w):
+                        columns = [packed(sent[shard.before[p]], rising=True), packed(sent[shard.word[p]]), packed(pair_n[p]), packed(sent[w], rising=True), packed(word_n[w])]
+                        yield pa.RecordBatch.from_pylist([row("asked", block, number, columns)], schema=ROW)
 
     return run
 
 
-def merged(table: pa.Table) -> pa.Table:
+def merged(frequent: np.ndarray, blocks: int):
     """Counts of a block's pairs and words over all shards.
 
-    Gives the pairs to seat (``state``), where each shard's pairs and words stand among the block's (``places``; -1
-    for a pair that occurs once, -2 for one that doesn't in training), the block's words (``word``), and per word
-    the tables it has in all restaurants and in its own if each pair has one: of pairs that occur once (a, b) and of all (c, d).
+    Gives the pairs to seat (``state``), the block's words (``words``), where each shard's pairs and words stand
+    among them (``places``), and for the owners of all words in the block's pairs the tables that these have if
+    each pair has one: of pairs that occur once, and of the others (``tables``).
     """
-    asking = table.select(["shard", "pairs", "words"]).to_pylist()
-    block = table.column("block")[0].as_py()
-    pairs = [unpacked(r["pairs"], ASKED_PAIR) for r in asking]
-    words = [unpacked(r["words"], ASKED_WORD) for r in asking]
-    every = np.concatenate(pairs)
-    _, first, where = np.unique(pair_keys(every["before"], every["word"]), return_index=True, return_inverse=True)
-    n = np.bincount(where, weights=every["n"], minlength=len(first)).astype(np.int64)
-    state = np.empty(int((n > 1).sum()), dtype=PAIR)
-    state["before"], state["word"], state["n"] = every["before"][first][n > 1], every["word"][first][n > 1], n[n > 1]
-    place = np.where(n > 1, np.cumsum(n > 1) - 1, n - 2).astype(np.int32)[where]
-
-    seen, once = every[first][n > 0], n[n > 0] == 1
-    names, slot = np.unique(np.concatenate([seen["word"], seen["before"]]), return_inverse=True)
-    inside, after = slot[: len(seen)], slot[len(seen) :]
-    tables = [np.bincount(s, weights=w, minlength=len(names)).astype(np.int64) for w in (once, np.ones(len(seen))) for s in (inside, after)]
-
-    all_words = np.concatenate(words)
-    own, spot = np.unique(all_words["word"], return_inverse=True)
-    count = np.bincount(spot, weights=all_words["n"], minlength=len(own)).astype(np.int64)
-    spot = spot.astype(np.int32)
-    ends, word_ends = np.cumsum([len(p) for p in pairs])[:-1], np.cumsum([len(w) for w in words])[:-1]
-    return pa.concat_tables([
-        rows("state", block=[block], a=[int((n == 1).sum())], b=[int((n == 2).sum())], pairs=[packed(state)]),
-        rows("places", block=block, shard=[r["shard"] for r in asking], pairs=[p.tobytes() for p in np.split(place, ends)], words=[p.tobytes() for p in np.split(spot, word_ends)]),
-        rows("word", block=block, word=own.view(np.int64), a=count),
-        rows("tables", word=names.view(np.int64), **dict(zip("abcd", tables))),
-    ])
 
+    def run(table: pa.Table) -> pa.Table:
+        block, shards = table.column("block")[0].as_py(), table.column("other").to_pylist()
+        columns = [[unpacked(data[k].as_py(), kind, rising) for data in table.column("data")] for k, (kind, rising) in enumerate((("u8", True), ("u8", False), ("u4", False), ("u8", True), ("u4", False)))]
+        ends, word_ends = (np.cumsum([len(x) for x in columns[k]])[:-1] for k in (0, 3))
+        before, word, asked_n, asked_words, words_n = map(np.concatenate, columns)
+        del columns
+        names, at = np.unique(np.concatenate([before, word]), return_inverse=True)
+        pairs, where = np.unique(at[: len(before)] * len(names) + at[len(before) :], return_inverse=True)
+        n = np.bincount(where, weights=asked_n, minlength=len(pairs)).astype(np.int64)
+        before, word = np.divmod(pairs, max(len(names), 1))
+        many = n > 1
+        tables = [np.bincount(side[some], minlength=len(names)).astype(np.uint32) for some in (n == 1, many) for side in (word, before)]
+        seated = tables[2] + tables[3] > 0
+        slot = (np.cumsum(seated) - 1).astype(np.int32)
+        out = [row("state", block, a=(n == 1).sum(), b=(n == 2).sum(), data=[
+            packed(names[seated], rising=True), packed(slot[before[many]], rising=True), packed(slot[word[many]]), packed(n[many])])]
+        for owner, mine in enumerate(dealt(whole(names, frequent), blocks)):
+            mine = mine[sum(t[mine] for t in tables) > 0]
+            if len(mine):
+                out.append(row("tables", owner, block, [packed(names[mine], rising=True), *(packed(t[mine]) for t in tables)]))
+
+        own, spot = np.unique(asked_words, return_inverse=True)
+        count = np.bincount(spot, weights=words_n, minlength=len(own)).astype(np.int64)
+        out.append(row("words", block, data=[packed(own, rising=True), packed(count)], a=count.sum(), b=(count > 0).sum(), c=(count == 1).sum(), d=(count == 2).sum()))
+        place = (np.cumsum(many) - 1).astype(np.int32)
+        for shard, p, w in zip(shards, np.split(where, ends), np.split(spot.astype(np.int32), word_ends)):
+            out.append(row("places", block, shard, [packed(np.minimum(n[p], 2).astype(np.uint8)), packed(place[p[many[p]]], rising=True), packed(w, rising=True)]))
+        return pa.Table.from_pylist(out, schema=ROW)
 
-def seat(customers: np.ndarray, others: np.ndarray, discount: float, base: np.ndarray, seed: np.ndarray) -> np.ndarray:
-    """Draw how many tables the customers of each dish take, who come one by one.
+    return run
 
-    ``others`` is the number of tables with other dishes in the restaurant, ``base`` the dish's probability in the
-    parent. Instead of asking every customer, the next one to open a table is drawn: the chance that k customers
-    in a row join old tables is a ratio of gamma functions.
+
+def owned(table: pa.Table) -> pa.Table:
+    """The tables of a block's words that never change (``fixed``), and which words each block seats (``needed``), with their first tables (``moved``)."""
+    words = of_kind(table, "words")[0]
+    own = unpacked(words["data"][0], "u8", rising=True)
+    fixed, out = np.zeros((2, len(own)), dtype=np.int64), []
+    for r in of_kind(table, "tables"):
+        at = np.searchsorted(own, unpacked(r["data"][0], "u8", rising=True)).astype(np.int32)
+        tables = [unpacked(d, "u4") for d in r["data"][1:]]
+        fixed[:, at] += tables[:2]
+        seated = tables[2] + tables[3] > 0
+        if seated.any():
+            out += [row("needed", r["block"], r["other"], [packed(at[seated], rising=True)]), row("moved", r["block"], r["other"], [packed(t[seated]) for t in tables[2:]])]
+    return pa.Table.from_pylist([row("fixed", words["block"], data=[*words["data"], *map(packed, fixed)]), *out], schema=ROW)
+
+
+class Base:
+    """A word's probability in the parent, from the tables it has below and in the parent, given the totals of both."""
+
+    def __init__(self, customers: int, root_tables: int, uniform: float, discount: float) -> None:
+        self.customers, self.discount, self.new = customers, discount, (STRENGTH + discount * root_tables) * uniform
+
+    def __call__(self, inside: np.ndarray, root: np.ndarray) -> np.ndarray:
+        return (inside - self.discount * root + self.new) / (STRENGTH + self.customers)
+
+
+def log_gamma(x: np.ndarray) -> np.ndarray:
+    """Logarithm of the gamma function by Stirling's series, which is exact enough from 8 on."""
+    low = x < 8
+    product = np.ones(int(low.sum()))
+    for i in range(8):
+        product *= x[low] + i
+    x = np.where(low, x + 8, x)
+    inverse = 1 / (x * x)
+    out = (x - 0.5) * np.log(x) - x + 0.5 * math.log(2 * math.pi) + (1 / 12 - inverse * (1 / 360 - inverse * (1 / 1260 - inverse / 1680))) / x
+    out[low] -= np.log(product)
+    return out
+
+
+def next_to_open(old: np.ndarray, new: np.ndarray, most: np.ndarray, chance: np.ndarray) -> np.ndarray:
+    """Which of the next ``most`` customers opens a table, from 1; 0 if none does.
+
+    ``old`` and ``new`` are the weights of joining and opening for the first of them. The chance that k customers
+    in a row join is a product of k ratios. It is followed over some customers, the more the fewer dishes there are;
+    for the rest it is a ratio of gamma functions.
     """
+    found, at, joined, done = np.zeros(len(most), dtype=np.int64), np.arange(len(most)), np.ones(len(most)), 0
+    o, both, c = old, old + new, chance
+    for _ in range(STRIDES):
+        if not len(at):
+            return found
+        k = done + np.arange(max(4096 // len(at), 1))
+        joins = joined[:, None] * np.cumprod((o[:, None] + k) / (both[:, None] + k), axis=1)
+        opens = joins <= c[:, None]
+        some, done = opens[:, -1], done + len(k)
+        step = done - len(k) + 1 + opens[some].argmax(axis=1)
+        found[at[some]] = np.where(step <= most[at[some]], step, 0)
+        more = ~some & (most[at] > done)
+        at, joined, o, both, c = at[more], joins[more, -1], o[more], both[more], c[more]
+    limit = np.log(c) + log_gamma(o) - log_gamma(both)
+
+    def open_by(some: np.ndarray, k: np.ndarray) -> np.ndarray:
+        return log_gamma(o[some] + k) - log_gamma(both[some] + k) <= limit[some]
+
+    some = np.flatnonzero(open_by(np.arange(len(at)), most[at]))
+    low, high = np.zeros(len(some), dtype=np.int64), most[at[some]]
+    while len(wide := np.flatnonzero(high - low > 1)):
+        middle = (low[wide] + high[wide]) // 2
+        by_then = open_by(some[wide], middle)
+        high[wide], low[wide] = np.where(by_then, middle, high[wide]), np.where(by_then, low[wide], middle)
+    found[at[some]] = high
+    return found
 
-    def log_gamma(x: np.ndarray) -> np.ndarray:
-        return np.fromiter(map(math.lgamma, x), np.float64, len(x))
 
-    def stay(k: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
-        return log_gamma(old + k) - log_gamma(old) - log_gamma(old + new + k) + log_gamma(old + new)
+def seat(customers: np.ndarray, others: np.ndarray, discount: float, base: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """Draw how many tables the customers of each dish take, who come one by one.
 
+    ``others`` is the number of tables with other dishes in the restaurant, ``base`` the dish's probability in the
+    parent. Instead of asking every customer, the next one to open a table is drawn.
+    """
     tables = np.minimum(customers, 1)
-    seated, left, seed = tables.copy(), np.flatnonzero(customers > 1), seed.copy()
+    left = np.flatnonzero(customers > 1)
+    # What is left is kept together, since a few dishes take many more tables than the others.
+    n, others, base, seed, taken, seated = customers[left], others[left], base[left], seed[left], tables[left], tables[left]
     while len(left):
-        seed[left] = mix(seed[left] + np.uint64(0x9E3779B97F4A7C15))
-        chance = np.log(((seed[left] >> np.uint64(11)) + 0.5) * 2.0**-53)
-        old = seated[left] - discount * tables[left]
-        new = (STRENGTH + discount * (others[left] + tables[left])) * base[left]
-        high = customers[left] - seated[left]
-        opens = stay(high, old, new) <= chance
-        left, chance, old, new, high = left[opens], chance[opens], old[opens], new[opens], high[opens]
-        low = np.zeros_like(high)
-        while len(wide := np.flatnonzero(high - low > 1)):
-            middle = (low[wide] + high[wide]) // 2
-            by_then = stay(middle, old[wide], new[wide]) <= chance[wide]
-            high[wide], low[wide] = np.where(by_then, middle, high[wide]), np.where(by_then, low[wide], middle)
-        seated[left] += high
-        tables[left] += 1
-        left = left[seated[left] < customers[left]]
+        seed = mix(seed + np.uint64(0x9E3779B97F4A7C15))
+        chance = ((seed >> np.uint64(11)) + 0.5) * 2.0**-53
+        step = next_to_open(seated - discount * taken, (STRENGTH + discount * (others + taken)) * base, n - seated, chance)
+        taken, seated = taken + (step > 0), seated + step
+        more = (step > 0) & (seated < n)
+        tables[left[~more]] = taken[~more]
+        left, n, others, base, seed, taken, seated = (x[more] for x in (left, n, others, base, seed, taken, seated))
     return tables
 
 
-def seated_pairs(discount: float, number: int):
-    """Seat a block's pairs anew: its ``state``, the last sweep's ``seats``, and what is known of its words."""
+def with_root(frequent: np.ndarray, root_tables: int, uniform: float, discount: float, number: int):
+    """Seat the parent's customers, the tables that each word has below, and tell the blocks that seat the word."""
 
-    def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        state = unpacked(of_kind(block, "state")[0]["pairs"], PAIR)
-        if not len(state):
-            return ROW.empty_table()
-        last = of_kind(block, "seats")
-        tables = np.frombuffer(last[0]["pairs"], dtype=np.int32) if last else np.ones(len(state), dtype=np.int32)
-        names = known.column("word").to_numpy().view(np.uint64)
-        order = np.argsort(names)
-        names, base, after = names[order], known.column("p").to_numpy()[order], known.column("after").to_numpy()[order]
-        inside, before = np.searchsorted(names, state["word"]), np.searchsorted(names, state["before"])
-        seed = mix(pair_keys(state["before"], state["word"]) + np.uint64(number))
-        new = seat(state["n"], after[before] - tables, discount, base[inside], seed)
-        return pa.concat_tables([
-            rows("seats", block=[block.column("block")[0].as_py()], pairs=[new.astype(np.int32).tobytes()]),
-            rows("tables", word=names.view(np.int64), a=np.bincount(inside, weights=new, minlength=len(names)).astype(np.int64),
-                 b=np.bincount(before, weights=new, minlength=len(names)).astype(np.int64)),
-        ])
+    def run(table: pa.Table) -> pa.Table:
+        fixed = of_kind(table, "fixed")[0]
+        words, (inside, after) = whole(unpacked(fixed["data"][0], "u8", rising=True), frequent), (unpacked(d, "i8").copy() for d in fixed["data"][2:])
+        needed = {r["other"]: unpacked(r["data"][0], "i4", rising=True) for r in of_kind(table, "needed")}
+        for r in of_kind(table, "moved"):
+            inside[needed[r["other"]]] += unpacked(r["data"][0], "u4")
+            after[needed[r["other"]]] += unpacked(r["data"][1], "u4")
+        root = seat(inside, np.full(len(words), root_tables - 1), discount, np.full(len(words), uniform), mix(words + np.uint64(number)))
+        known = [inside, root, after]
+        return pa.Table.from_pylist([row("root", fixed["block"], number, [packed(k) for k in known], a=inside.sum(), b=root.sum()),
+                                     *(row("known", block, fixed["block"], [packed(k[at]) for k in known]) for block, at in needed.items())], schema=ROW)
 
     return run
 
 
-def _words_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words that each block's pairs are made of."""
-    for batch in batches:
-        for block, pairs in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            state = unpacked(pairs, PAIR)
-            names = np.unique(np.concatenate([state["word"], state["before"]])).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(names), block, dtype=np.int32)), pa.array(names)], ["block", "word"])
-
+def seated_pairs(frequent: np.ndarray, blocks: int, discount: float, base: Base, number: int):
+    """Seat a block's pairs anew: its ``state``, the last sweep's ``seats``, and what is ``known`` of its words."""
 
-def with_root(tables: DataFrame, root_tables: int, uniform: float, discount: float, number: int) -> DataFrame:
-    """Seat the parent's customers: the tables that each word has below (``inside``)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            word, inside = batch.column(0).to_numpy().view(np.uint64), batch.column(1).to_numpy()
-            seed = mix(word + np.uint64(number))
-            root = seat(inside, np.full(len(word), root_tables - 1), discount, np.full(len(word), uniform), seed)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(root)], ["word", "inside", "after", "root"])
+    def run(table: pa.Table) -> pa.Table:
+        state = of_kind(table, "state")[0]
+        names, before, word, n = (unpacked(d, kind, rising) for d, kind, rising in zip(state["data"], ("u8", "i4", "i4", "i8"), (True, True, False, False)))
+        if not len(n):
+            return ROW.empty_table()
+        names, last = whole(names, frequent), of_kind(table, "seats")
+        tables = unpacked(last[0]["data"][0], "i4") if last else np.ones(len(n), dtype=np.int32)
+        mine, known = dealt(names, blocks), np.zeros((3, len(names)), dtype=np.int64)
+        for r in of_kind(table, "known"):
+            known[:, mine[r["other"]]] = [unpacked(d, "i8") for d in r["data"]]
+        seed = mix(pair_keys(names[before], names[word]) + np.uint64(number))
+        new = seat(n, known[2][before] - tables, discount, base(known[0], known[1])[word], seed)
+        moved = [np.bincount(side, weights=new, minlength=len(names)).astype(np.uint32) for side in (word, before)]
+        return pa.Table.from_pylist([row("seats", state["block"], number, [packed(new.astype(np.int32))]),
+                                     *(row("moved", owner, state["block"], [packed(m[at]) for m in moved]) for owner, at in enumerate(mine) if len(at))], schema=ROW)
 
-    return tables.select("word", "inside", "after").mapInArrow(run, "word long, inside long, after long, root long")
+    return run
 
 
-def answers(discount: float, kept: int):
-    """What the shards asked of a block: a pair's own share, and a word's count, probabilities and tables by sweep."""
+def answers(discount: float):
+    """What the shards asked of a block: a pair's own share, and a word's count and, by sweep, its tables."""
 
-    def run(block: pa.Table, known: pa.Table) -> pa.Table:
-        state = unpacked(of_kind(block, "state")[0]["pairs"], PAIR)
-        seats = [np.frombuffer(r["pairs"], dtype=np.int32) for r in of_kind(block, "seats")]
-        own = state["n"] - discount * (sum(seats) / kept if seats else np.zeros(0))
-        own = np.append(own, [0.0, 1 - discount]).astype(np.float32)  # places -2 and -1
-        known = known.take(np.argsort(known.column("word").to_numpy().view(np.uint64)))
-        words = np.column_stack([known.column(c).to_numpy() for c in known.column_names if c not in ("block", "word")]).astype(np.float64)
-        asking = of_kind(block, "places")
-        return rows("answer", block=block.column("block")[0].as_py(), shard=[r["shard"] for r in asking],
-                    pairs=[own[np.frombuffer(r["pairs"], dtype=np.int32)].tobytes() for r in asking],
-                    words=[words[np.frombuffer(r["words"], dtype=np.int32)].tobytes() for r in asking])
+    def run(table: pa.Table) -> pa.Table:
+        n, seats = unpacked(of_kind(table, "state")[0]["data"][3], "i8"), [unpacked(r["data"][0], "i4") for r in of_kind(table, "seats")]
+        own = (n - discount * (sum(seats) / max(len(seats), 1))).astype(np.float32)
+        roots = sorted(of_kind(table, "root"), key=lambda r: r["other"])
+        words = [unpacked(of_kind(table, "fixed")[0]["data"][1], "i8"), *(unpacked(d, "i8") for r in roots for d in r["data"])]
+        out = []
+        for r in of_kind(table, "places"):
+            times, place, spot = (unpacked(d, kind, rising) for d, kind, rising in zip(r["data"], ("u1", "i4", "i4"), (False, True, True)))
+            share = np.array([0, 1 - discount, 0], dtype=np.float32)[times]
+            share[times == 2] = own[place]
+            out.append(row("answer", r["block"], r["other"], [packed(share), *(packed(w[spot]) for w in words)]))
+        return pa.Table.from_pylist(out, schema=ROW)
 
     return run
 
 
-def scored(discount: float, kept: int, total: int, known_words: int):
-    """Score a shard's texts from the blocks' answers, which stand in the order of its distinct pairs and words."""
-
-    def run(texts: pa.Table, answer: pa.Table) -> pa.Table:
-        words, before, sizes = stream(texts.column("text"))
-        got = sorted(answer.select(["block", "pairs", "words"]).to_pylist(), key=lambda r: r["block"])
-        own = np.frombuffer(b"".join(r["pairs"] for r in got), dtype=np.float32)[np.unique(pair_keys(before, words), return_inverse=True)[1]]
-        table = np.frombuffer(b"".join(r["words"] for r in got)).reshape(-1, 1 + 2 * kept)
-        at = np.unique(words, return_inverse=True)[1]
-        context, count = np.roll(at, 1), table[at, 0]
-        p = own.astype(np.float64)
-        for k in range(kept):
-            p += (STRENGTH + discount * table[context, 2 + 2 * k]) * table[at, 1 + 2 * k] / kept
-        p /= STRENGTH + table[context, 0]
-        starts = np.cumsum(sizes) - sizes
-        per_text = [np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10((count + 1) / (total + known_words + 1)), np.log10(p))]
-        return pa.table([texts.column("doc_id"), texts.column("held_out"), pa.array(sizes, pa.int64()), pa.array(per_text[0]), pa.array(np.full(len(sizes), total)),
-                         pa.array(per_text[1]), pa.array(per_text[2])], names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+def scored(frequent: np.ndarray, blocks: int, discount: float, bases: list[Base], total: int, known_words: int):
+    """Score a shard's texts from the blocks' answers."""
+
+    def run(table: pa.Table) -> pa.Table:
+        data = of_kind(table, "texts")[0]["data"]
+        shard = Shard(data, frequent, blocks)
+        own, words = np.zeros(len(shard.before)), np.zeros((1 + 3 * len(bases), len(shard.words)), dtype=np.int64)
+        for r in of_kind(table, "answer"):
+            own[shard.pairs_of[r["block"]]] = unpacked(r["data"][0], "f4")
+            words[:, shard.words_of[r["block"]]] = [unpacked(d, "i8") for d in r["data"][1:]]
+        p = own
+        for k, base in enumerate(bases):
+            inside, root, after = words[1 + 3 * k : 4 + 3 * k]
+            p += (STRENGTH + discount * after[shard.before]) * base(inside, root)[shard.word] / len(bases)
+        p /= STRENGTH + words[0][shard.before]
+        count, starts = words[0], np.cumsum(shard.sizes) - shard.sizes
+        known, single = (np.add.reduceat(x[shard.tokens], starts) for x in ((count > 0).astype(np.int64), np.log10((count + 1) / (total + known_words + 1))))
+        score = np.bincount(shard.text, weights=np.repeat(np.log10(p), np.diff(shard.first, append=len(shard.text))))
+        return pa.table({"doc_id": pa.array(unpacked(data[0], "i8"), mask=~unpacked(data[1], "?")), "held_out": shard.held, "n_tokens": shard.sizes, "n_known": known,
+                         "train_tokens": np.full(len(known), total), "base_score": single, "score": score})
 
     return run
 
@@ -289,50 +408,39 @@ def language_model_scores(docs: DataFrame, held_out: F.Column, shard_bytes: int
     def stored(name: str, *kinds: str) -> DataFrame:
         return spark.read.schema(ROW_TYPE).parquet(f"{folder}/{name}").where(F.col("kind").isin(*kinds))
 
-    held = F.coalesce(held_out, F.lit(False))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = size // shard_bytes + 1
-    shard = F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(blocks)).cast("int")
-    shards = docs.select("doc_id", "text", held.alias("held_out"), shard.alias("shard"))
-    asking = shards.select("text", "shard", (~F.col("held_out")).cast("int").alias("training")).groupBy("shard").applyInArrow(asked(blocks), ROW_TYPE)
-    asking.groupBy("block").applyInArrow(merged, ROW_TYPE).write.partitionBy("kind").parquet(f"{folder}/counts")
-
-    state, words = stored("counts", "state"), stored("counts", "word").select("block", "word", F.col("a").alias("n"))
-    once, twice = state.agg(F.sum("a"), F.sum("b")).first()
-    discount = discount_of(once, twice)
-    total, known_words, once, twice = words.agg(F.sum("n"), *(F.count_if(F.expr(e)) for e in ("n > 0", "n = 1", "n = 2"))).first()
-    total, root_discount, uniform = total or 0, discount_of(once, twice), 1.0 / ((known_words or 0) + 1)
-    fixed = f"{folder}/tables"
-    stored("counts", "tables").groupBy("word").agg(*(F.sum(c).alias(c) for c in "abcd")).write.parquet(fixed)
-    fixed = spark.read.parquet(fixed)
-    state.select("block", "pairs").mapInArrow(_words_of, "block int, word long").write.parquet(f"{folder}/needed")
-    needed = spark.read.parquet(f"{folder}/needed")
-
-    tables, seats, root_tables, kept = fixed.select("word", F.col("c").alias("inside"), F.col("d").alias("after")), None, known_words or 1, []
+    def step(name: str, run, *parts: DataFrame) -> None:
+        """Give each block its rows, and store what it makes of them."""
+        reduce(DataFrame.unionByName, parts).groupBy("block").applyInArrow(run, ROW_TYPE).write.partitionBy("kind").parquet(f"{folder}/{name}")
+
+    shards = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out")).mapInArrow(sharded(shard_bytes), ROW_TYPE)
+    shards.write.parquet(f"{folder}/texts")
+    texts = stored("texts", "texts")
+    blocks = (texts.agg(F.sum("a")).first()[0] or 0) // shard_bytes + 1
+    frequent = frequent_words(texts.first())
+    step("counts", merged(frequent, blocks), texts.mapInArrow(asked(frequent, blocks), ROW_TYPE))
+    step("owned", owned, stored("counts", "words", "tables"))
+
+    discount = discount_of(*stored("counts", "state").agg(F.sum("a"), F.sum("b")).first())
+    total, known_words, once, twice = (x or 0 for x in stored("counts", "words").agg(*(F.sum(c) for c in "abcd")).first())
+    root_discount, uniform = discount_of(once, twice), 1.0 / (known_words + 1)
+
+    state, fixed, moved, seats, root_tables = stored("counts", "state"), stored("owned", "fixed", "needed"), stored("owned", "moved"), [], known_words or 1
+    kept, bases = [], []
     for number in range(sweeps + 1):
-        with_root(tables, root_tables, uniform, root_discount, number).write.parquet(f"{folder}/words{number}")
-        root = spark.read.parquet(f"{folder}/words{number}")
-        customers, root_tables = (x or 0 for x in root.agg(F.sum("inside"), F.sum("root")).first())
-        new = (STRENGTH + root_discount * root_tables) * uniform
-        p = (F.coalesce("inside", F.lit(0)) - root_discount * F.coalesce("root", F.lit(0)) + new) / (STRENGTH + customers)
+        step(f"words{number}", with_root(frequent, root_tables, uniform, root_discount, number), fixed, moved)
+        root = stored(f"words{number}", "root")
+        customers, root_tables = (x or 0 for x in root.agg(F.sum("a"), F.sum("b")).first())
+        base = Base(customers, root_tables, uniform, root_discount)
         if number > burn_in:
-            kept.append((root, p, seats))
-        if number == sweeps:
-            break
-        known = needed.join(root, "word").select("block", "word", p.alias("p"), "after")
-        block = state if seats is None else state.unionByName(seats)
-        swept = block.groupBy("block").cogroup(known.groupBy("block")).applyInArrow(seated_pairs(discount, number), ROW_TYPE)
-        swept.write.partitionBy("kind").parquet(f"{folder}/sweep{number}")
-        seats = stored(f"sweep{number}", "seats")
-        moved = stored(f"sweep{number}", "tables").select("word", "a", "b").unionByName(fixed.select("word", "a", "b"))
-        tables = moved.groupBy("word").agg(F.sum("a").alias("inside"), F.sum("b").alias("after"))
-
-    for k, (root, p, _) in enumerate(kept):
-        words = words.join(root, "word", "left").select(*words.columns, p.alias(f"p{k}"), F.coalesce("after", F.lit(0)).alias(f"after{k}"))
-    block = reduce(DataFrame.unionByName, [stored("counts", "state", "places"), *(s for _, _, s in kept)])
-    answer = block.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(answers(discount, len(kept)), ROW_TYPE)
-    return shards.groupBy("shard").cogroup(answer.groupBy("shard")).applyInArrow(
-        scored(discount, len(kept), total, known_words or 0),
+            kept += [root, *seats]
+            bases.append(base)
+        if number < sweeps:
+            step(f"sweep{number}", seated_pairs(frequent, blocks, discount, base, number), state, stored(f"words{number}", "known"), *seats)
+            seats, moved = [stored(f"sweep{number}", "seats")], stored(f"sweep{number}", "moved")
+
+    answer = reduce(DataFrame.unionByName, [stored("counts", "state", "places"), stored("owned", "fixed"), *kept]).groupBy("block").applyInArrow(answers(discount), ROW_TYPE)
+    return texts.unionByName(answer).groupBy("other").applyInArrow(
+        scored(frequent, blocks, discount, bases, total, known_words),
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
