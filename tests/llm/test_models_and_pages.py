@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import pathlib
 import random
 import re
 
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedyard.llm import language_model, mixing, personal_data, quality, web_archives
+from feedyard.session import checkpoint_root
 from feedyard.tables import read_table
 
 DOCS = "doc_id long, text string"
@@ -119,6 +121,16 @@ def test_tables_are_drawn_as_if_customers_came_one_by_one():
         assert np.mean(drawn) == pytest.approx(np.mean(plain), rel=0.04) and np.std(drawn) == pytest.approx(np.std(plain), rel=0.08)
 
 
+def test_language_model_keeps_less_than_the_texts(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(f"word{k}" for k in (20000 * rng.random(400) ** 3).astype(int)) for _ in range(500)]
+    folder = pathlib.Path(checkpoint_root(spark).removeprefix("file:"), "feedyard-work", "language_model")
+    before = set(folder.glob("*"))
+    assert language_model.language_model_scores(spark.createDataFrame(list(enumerate(texts)), DOCS), F.col("doc_id") % 7 == 2).count() == len(texts)
+    (run,) = set(folder.glob("*")) - before
+    assert sum(f.stat().st_size for f in run.rglob("*.parquet")) < sum(map(len, texts))
+
+
 def plain_model_score(training, text, sweeps=400, burn_in=20):
     """The same model in one process: customers come one by one, and predictions are averaged over many sweeps."""
     rng, end = random.Random(5), ""
